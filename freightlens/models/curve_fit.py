@@ -127,10 +127,12 @@ def fit_curve(
             if tried[0] < cost:
                 break
             step /= 2
+        else:
+            break
         gain = cost - tried[0]
         best = best + step
         cost, trend, lift, variance = tried
-        if 0 <= gain < MIN_GAIN:
+        if gain < MIN_GAIN:
             break
         change_sizes = np.maximum(np.abs(best[changes]), MIN_SLOPE_CHANGE)
     return best[:trend_size], best[trend_size:], trend * lift

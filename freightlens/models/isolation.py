@@ -125,7 +125,7 @@ def _grow(points: np.ndarray, settings: ForestSettings) -> _Forest:
         features.append(feature.reshape(trees, -1))
         cuts.append(cut.reshape(trees, -1))
         cuts_made += np.isfinite(cut[node])
-        node = 2 * node + (points[day, feature[node]] > cut[node])
+        node = 2 * node + (_values(points, day, feature[node]) > cut[node])
 
     path_length = np.zeros(trees << len(cuts))
     path_length[node] = cuts_made + _expected_cuts(np.bincount(node)[node])
@@ -147,7 +147,7 @@ def _choose_cuts(
         still_open = undecided[node]
         day, node = day[still_open], node[still_open]
         feature[pending] = candidates[:, 0]
-        values = points[day, feature[node]]
+        values = _values(points, day, feature[node])
         low, high = np.full(nodes, np.inf), np.full(nodes, -np.inf)
         np.minimum.at(low, node, values)
         np.maximum.at(high, node, values)
@@ -161,9 +161,14 @@ def _choose_cuts(
 
 def _score(points: np.ndarray, forest: _Forest) -> np.ndarray:
     trees, inner_nodes = forest.cut.shape
-    tree, day = np.arange(trees)[:, None], np.arange(len(points))
-    node = np.zeros((trees, len(points)), int)
-    for _ in range(inner_nodes.bit_length()):
-        goes_right = points[day, forest.feature[tree, node]] > forest.cut[tree, node]
-        node = 2 * node + 1 + goes_right
-    return 2 ** -forest.path_length[tree, node - inner_nodes].mean(axis=0)
+    day, node = np.arange(len(points)), np.arange(trees)[:, None]
+    for level in range(inner_nodes.bit_length()):
+        on_level = slice(2**level - 1, 2 ** (level + 1) - 1)
+        feature, cut = forest.feature[:, on_level].ravel(), forest.cut[:, on_level].ravel()
+        node = 2 * node + (_values(points, day, feature[node]) > cut[node])
+    return 2 ** -forest.path_length.take(node).mean(axis=0)
+
+
+def _values(points: np.ndarray, day: np.ndarray, feature: np.ndarray) -> np.ndarray:
+    """``points[day, feature]``, by the faster route of a flat index."""
+    return points.take(day * points.shape[1] + feature)

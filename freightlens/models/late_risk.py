@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from freightlens.functions.orders import DELIVERY, PROMISE, day_of, is_dated
-from freightlens.operators.frames import join_groups, with_group_stats
-from freightlens.operators.grain import distinct_items, order_grain
+from freightlens.operators.frames import with_summary
+from freightlens.operators.grain import order_grain
 from freightlens.runtime import materialize
 
 TRAINING_CUTOFF = date(2018, 4, 1)
@@ -86,16 +86,11 @@ def _order_outcomes(orders: DataFrame, cutoff: date) -> DataFrame:
 
 
 def _goods(items: DataFrame, sellers: DataFrame, products: DataFrame) -> DataFrame:
-    """What each seller has to send for each order."""
+    """The bulkiest item that each seller has to send for each order. Copies change no maximum."""
     return (
-        distinct_items(items, "seller_id", "product_id", "freight_value")
-        .join(products, "product_id", "left")
+        items.join(products, "product_id", "left")
         .groupBy("order_id", "seller_id")
-        .agg(
-            F.count("*").alias("items"),
-            F.max("product_weight_g").alias("weight"),
-            F.max("freight_value").alias("freight"),
-        )
+        .agg(F.max("product_weight_g").alias("weight"), F.max("freight_value").alias("freight"))
         .join(sellers, "seller_id", "left")
     )
 
@@ -110,35 +105,44 @@ def _with_track_records(shipments: DataFrame) -> DataFrame:
     excess_days = F.col("past_overrun") - own_overrun - others * F.col("usual_overrun")
     weeks_later = F.zeroifnull(excess_days / (others + PRIOR_SHIPMENTS) / 7)
 
-    rated = with_group_stats(shipments, keys=(), usual_overrun=F.avg("overrun"))
-    for name, keys in TRACK_RECORDS.items():
-        past = shipments.groupBy(*keys).agg(
-            F.sum("overrun").alias("past_overrun"), F.count("overrun").alias("past_shipments")
+    # All records come from one pass. Stored, they also let Spark split the join of a huge seller.
+    past = materialize(
+        shipments.where(F.col("overrun").isNotNull())
+        .unpivot("overrun", list(TRACK_RECORDS), "record", "group")
+        .groupBy("record", "group")
+        .agg(F.sum("overrun").alias("past_overrun"), F.count("*").alias("past_shipments"))
+    )
+    for name in TRACK_RECORDS:
+        record = past.where(F.col("record") == name).withColumnRenamed("group", name)
+        shipments = shipments.join(record, name, "left").select(
+            *shipments.columns, weeks_later.alias(f"{name}_record")
         )
-        rated = join_groups(rated, past, keys).select(*rated.columns, weeks_later.alias(name))
-    return rated
+    return shipments
 
 
 def _order_features(shipments: DataFrame) -> DataFrame:
     """One row per order with its ``features``. The slowest of its shipments speaks for it."""
     outcome = ["order_id", "is_scored", "was_late", "label"]
-    places = sorted({key for keys in TRACK_RECORDS.values() for key in keys})
-    known = ["promised_days", "items", "weight", "freight"]
-    shipments = materialize(shipments.select(*outcome, "overrun", *places, *known))
+    groups = [F.concat_ws(">", *keys).alias(name) for name, keys in TRACK_RECORDS.items()]
+    crosses_states = ~F.col("seller_state").eqNullSafe(F.col("customer_state"))
+    known = ["promised_days", "weight", "freight", crosses_states.alias("crosses_states")]
+    shipments = materialize(shipments.select(*outcome, "overrun", *groups, *known))
+    usual = shipments.where(~F.col("is_scored")).agg(
+        F.avg("overrun").alias("usual_overrun"), F.avg("promised_days").alias("usual_promise")
+    )
 
     def magnitude(value: Column) -> Column:
         return F.log1p(F.greatest(value, F.lit(0)))
 
-    crosses_states = ~F.col("seller_state").eqNullSafe(F.col("customer_state"))
     features = [
-        *(F.max(name) for name in TRACK_RECORDS),
-        magnitude(F.max("promised_days")),
-        magnitude(F.sum("items")),
-        magnitude(F.count("seller_id")),
+        *(F.max(f"{name}_record") for name in TRACK_RECORDS),
+        magnitude(F.max(F.coalesce("promised_days", "usual_promise"))),
+        magnitude(F.count("*")),
         magnitude(F.max("weight") / 1_000),
         magnitude(F.max("freight")),
-        F.max(crosses_states),
+        F.max("crosses_states"),
         F.max("freight").isNull(),
     ]
     vector = array_to_vector(F.array(*(feature.cast("double") for feature in features)))
-    return _with_track_records(shipments).groupBy(*outcome).agg(vector.alias("features"))
+    rated = _with_track_records(with_summary(shipments, usual))
+    return rated.groupBy(*outcome).agg(vector.alias("features"))

@@ -35,9 +35,12 @@ def category_revenue(
     orders: DataFrame, items: DataFrame, products: DataFrame, categories: DataFrame, top: int = 20
 ) -> DataFrame:
     """The categories with the most revenue from active orders; shares are of all categories."""
+    # Products and sellers are counted too, so the items cannot be reduced before the join. With
+    # the status among its keys, the order side is shuffled anew, and Spark can split a huge order.
+    active = order_grain(orders.where(is_active()), "order_status")
     return (
         categorized_items(items, products, categories)
-        .join(order_grain(orders.where(is_active())), "order_id")
+        .join(active, "order_id")
         .groupBy("category")
         .agg(
             F.count_distinct("order_id").alias("total_orders"),

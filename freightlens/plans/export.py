@@ -16,6 +16,7 @@ from freightlens.plans import publish
 from freightlens.runtime import materialize, run_concurrently
 from freightlens.sources.csv_files import is_complete, read_csv, write_csv
 from freightlens.sources.storage import Storage
+from freightlens.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -90,6 +91,17 @@ def export_anomaly_flags(
     return days
 
 
+def export_all(warehouse: Warehouse, folder: str) -> None:
+    """Write all six exports from the published marts."""
+    daily = warehouse.read(publish.CATEGORY_DAILY)
+    steps = [
+        lambda: export_marts(warehouse.spark, warehouse.read, folder),
+        lambda: export_forecast(daily, folder),
+        lambda: export_anomaly_flags(daily, folder),
+    ]
+    run_concurrently(warehouse.spark, lambda step: step(), steps)
+
+
 def read_export(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """An export as it is on storage, with all columns as text."""
     return read_csv(spark, [f"{folder}/{name}"])

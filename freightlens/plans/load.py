@@ -1,8 +1,7 @@
 """Loading a CSV delivery into the nine source tables, replacing what they held.
 
-A delivery is either a folder of files or a table of raw records. It is checked for completeness
-before anything is replaced, and afterwards every record must be found in a table or in the
-quarantine.
+A delivery is either a folder of files or a table of raw records. After a load, every record must
+be found in a table or in the quarantine.
 """
 
 from __future__ import annotations
@@ -21,9 +20,10 @@ from freightlens.sources.csv_files import find_source_files, read_source_table,
 from freightlens.sources.csv_records import (
     REJECTED_SCHEMA,
     accepted_rows,
+    diagnose,
     is_data_record,
-    parse_records,
-    rejected_rows,
+    rejected_records,
+    typed_records,
 )
 from freightlens.sources.schemas import SOURCE_TABLES
 from freightlens.sources.warehouse import Warehouse
@@ -40,17 +40,20 @@ class RowCountError(RuntimeError):
 def load_records(records: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Load every well-formed raw record, without enforcing keys.
 
-    Returns each table's ``row_count``, ``rejected_count`` and ``null_values``.
+    Returns each table's ``row_count``, ``rejected_count`` and ``null_values``. If a table has no
+    file at all, nothing is replaced.
     """
     delivered = _count_delivery(records)
+    require_all_tables(delivered)
+    diagnosed = diagnose(records)
 
-    def load_table(name: str) -> DataFrame:
-        parsed = parse_records(records, SOURCE_TABLES[name])
-        warehouse.replace(name, accepted_rows(parsed, SOURCE_TABLES[name].columns))
-        return rejected_rows(parsed)
+    def store(name: str) -> None:
+        if name == QUARANTINE:
+            warehouse.replace(name, rejected_records(diagnosed))
+        else:
+            warehouse.replace(name, accepted_rows(diagnosed, SOURCE_TABLES[name]))
 
-    rejected = run_concurrently(warehouse.spark, load_table, SOURCE_TABLES)
-    warehouse.replace(QUARANTINE, union_all(rejected.values()))
+    run_concurrently(warehouse.spark, store, [*SOURCE_TABLES, QUARANTINE])
     return _load_report(warehouse, delivered)
 
 
@@ -67,15 +70,16 @@ def load_files(input_dir: str, warehouse: Warehouse) -> DataFrame:
     unreadable = F.col("record_text").isNotNull()
 
     def load_table(name: str) -> tuple[int, DataFrame]:
-        rows = materialize(sources[name])
-        warehouse.replace(name, rows.where(~unreadable).select(*SOURCE_TABLES[name].columns))
-        rejected = rows.where(unreadable).select(
-            F.lit(name).alias("source_table"),
-            "file_name",
-            "record_text",
-            F.lit("malformed").alias("reason"),
+        rows = sources[name]
+        delivered = rows.count()
+        stored = warehouse.replace(name, rows.where(~unreadable).drop("record_text", "file_name"))
+        # The files are parsed a second time only if records are missing. That pass has to keep
+        # all columns, since Spark finds no fault in a field that it skips.
+        complete = stored.count() == delivered
+        rejected = rows.limit(0) if complete else materialize(rows.where(unreadable))
+        return delivered, rejected.select(
+            F.lit(name).alias("source_table"), "file_name", "record_text"
         )
-        return rows.count(), rejected
 
     loaded = run_concurrently(spark, load_table, SOURCE_TABLES)
     warehouse.replace(QUARANTINE, union_all(rejected for _, rejected in loaded.values()))
@@ -85,15 +89,17 @@ def load_files(input_dir: str, warehouse: Warehouse) -> DataFrame:
 def load_with_constraints(records: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Load only the raw records that keep every key and check, parents before their children.
 
-    Returns, for each table, the number ``loaded`` and the number charged to each broken rule.
+    Returns, for each table, the number ``loaded`` and the number charged to each broken rule. A
+    table that the delivery has no records for ends up empty.
     """
     delivered = _count_delivery(records)
+    diagnosed = diagnose(records)
     broken_rule = F.col("broken_rule")
 
     def load_table(name: str) -> DataFrame:
         spec = SOURCE_TABLES[name]
         parents = {parent: warehouse.read(parent) for parent in spec.foreign_keys.values()}
-        judged = with_broken_rule(parse_records(records, spec), spec, parents)
+        judged = with_broken_rule(typed_records(diagnosed, spec), spec, parents)
         warehouse.replace(name, judged.where(broken_rule.isNull()).select(*spec.columns))
         return judged.where(broken_rule.isNotNull()).select(*REJECTED_SCHEMA.names, broken_rule)
 
@@ -117,15 +123,13 @@ def load_with_constraints(records: DataFrame, warehouse: Warehouse) -> DataFrame
 
 
 def _count_delivery(records: DataFrame) -> dict[str, int]:
-    """The number of records of each source table; an error if a table has no file at all."""
+    """The number of records of each source table that has a file."""
     counts = (
         records.where(F.col("source_table").isin(*SOURCE_TABLES))
         .groupBy("source_table")
         .agg(F.count_if(is_data_record()))
     )
-    delivered = dict(counts.collect())
-    require_all_tables(delivered)
-    return delivered
+    return dict(counts.collect())
 
 
 def _load_report(warehouse: Warehouse, delivered: Mapping[str, int]) -> DataFrame:
@@ -152,10 +156,8 @@ def _verified(
     tables = report.collect()
     for table in tables:
         accounted = table[stored] + sum(table[column] for column in rejected)
-        if accounted != delivered[table.table_name]:
-            raise RowCountError(
-                f"{table.table_name}: {delivered[table.table_name]} records were delivered, "
-                f"but {accounted} are stored or rejected"
-            )
+        expected = delivered.get(table.table_name, 0)
+        if accounted != expected:
+            raise RowCountError(f"{table.table_name}: found {accounted} of {expected} records")
     log.info("Loaded %d rows into %d tables", sum(table[stored] for table in tables), len(tables))
     return report.orderBy("table_name")

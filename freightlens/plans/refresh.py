@@ -38,11 +38,7 @@ def full_refresh(
             lambda: audit.run_audit(warehouse.tables, warehouse),
             lambda: publish.publish_marts(warehouse.tables, warehouse),
         ],
-        "models and exports": [
-            lambda: export.export_forecast(warehouse.read(publish.CATEGORY_DAILY), exports),
-            lambda: export.export_anomaly_flags(warehouse.read(publish.CATEGORY_DAILY), exports),
-            lambda: export.export_marts(spark, warehouse.read, exports),
-        ],
+        "models and exports": [lambda: export.export_all(warehouse, exports)],
     }
     progress.save()
     for stage, steps in stages.items():

@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from freightlens.plans import export
-from freightlens.plans.publish import build_mart
+from freightlens.plans.publish import build_mart, publish_marts
 from freightlens.queries.presentation import plain_numbers
 from freightlens.runtime import new_work_folder
 from freightlens.sources.csv_files import read_csv, write_csv
 from freightlens.sources.schemas import REVIEWS
 from freightlens.sources.tables import Tables
+from freightlens.sources.warehouse import Warehouse
 
 
 def export_dashboard_files(
@@ -23,6 +24,25 @@ def export_dashboard_files(
     return export.export_manifest(spark, folder)
 
 
+def export_manifest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Publish the marts, run both models, write all six exports and list them as read back."""
+    folder = output_dir or new_work_folder(spark, "dashboards")
+    warehouse = Warehouse(spark, f"{folder}/warehouse")
+    publish_marts(Tables(spark, data_dir), warehouse)
+    export.export_all(warehouse, f"{folder}/exports")
+    return export.export_manifest(spark, f"{folder}/exports")
+
+
+def csv_export(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, name: str = "category_daily"
+) -> DataFrame:
+    """Write a single mart export, and return its records as the text that the files hold."""
+    t = Tables(spark, data_dir)
+    folder = output_dir or new_work_folder(spark, "exports")
+    export.export_mart(name, lambda mart: build_mart(mart, t), folder)
+    return export.read_export(spark, folder, name)
+
+
 def reviews_csv_round_trip(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from freightlens.operators.frames import row_counts
 from freightlens.plans import load
 from freightlens.queries.presentation import plain_numbers
-from freightlens.runtime import new_work_folder
-from freightlens.sources import csv_records
+from freightlens.runtime import new_work_folder, run_concurrently
+from freightlens.sources.csv_records import accepted_rows, diagnose, rejected_records
 from freightlens.sources.schemas import ORDERS, PRODUCTS, SOURCE_TABLES
 from freightlens.sources.tables import Tables
 from freightlens.sources.warehouse import Warehouse
@@ -32,23 +32,29 @@ def load_with_constraints(
 
 def conform_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The well-formed raw order records as typed rows."""
-    parsed = csv_records.parse_records(Tables(spark, data_dir).csv_records, ORDERS)
-    return csv_records.accepted_rows(parsed, ["record_id", *ORDERS.columns])
+    return accepted_rows(diagnose(Tables(spark, data_dir).csv_records), ORDERS, "record_id")
 
 
 def conform_schema(spark: SparkSession, data_dir: str, table: str = PRODUCTS.name) -> DataFrame:
     """The well-formed raw records of any source table, with its column names and types."""
-    spec = SOURCE_TABLES[table]
-    parsed = csv_records.parse_records(Tables(spark, data_dir).csv_records, spec)
-    return plain_numbers(csv_records.accepted_rows(parsed, ["record_id", *spec.columns]))
+    diagnosed = diagnose(Tables(spark, data_dir).csv_records)
+    return plain_numbers(accepted_rows(diagnosed, SOURCE_TABLES[table], "record_id"))
 
 
 def rejected_csv_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw records that cannot be loaded, with their place and the reason, for repair."""
-    rejected = csv_records.rejected_records(Tables(spark, data_dir).csv_records)
+    rejected = rejected_records(diagnose(Tables(spark, data_dir).csv_records))
     return plain_numbers(rejected.drop("record_text"))
 
 
+def table_overwrite(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Replace a warehouse's source tables with those of the data folder, and count their rows."""
+    warehouse = Warehouse(spark, output_dir or new_work_folder(spark, "warehouse"))
+    sources = Tables(spark, data_dir).source_tables()
+    stored = run_concurrently(spark, lambda name: warehouse.replace(name, sources[name]), sources)
+    return row_counts(stored)
+
+
 def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of rows in each of the nine source tables."""
     return row_counts(Tables(spark, data_dir).source_tables())

@@ -10,9 +10,21 @@ WITH keys AS (
     UNION ALL SELECT 'order_payments', [order_id, payment_sequential::TEXT], '' FROM order_payments
     UNION ALL SELECT 'order_reviews', [review_id, order_id], '' FROM order_reviews
 ),
-checked AS (SELECT *, list_count(parts) = len(parts) AS filled FROM keys)
-SELECT table_name, 'not_null' AS rule, count(*) FILTER (NOT filled OR also_required IS NULL)
-    AS violations
+tables AS (
+    SELECT unnest([
+        'customers', 'sellers', 'product_categories', 'products',
+        'shop_orders', 'order_items', 'order_payments', 'order_reviews'
+    ]) AS table_name
+),
+checked AS (
+    SELECT *, list_count(parts) = len(parts) AS filled
+    FROM tables
+    LEFT JOIN keys USING (table_name)
+)
+SELECT
+    table_name,
+    'not_null' AS rule,
+    count(parts) FILTER (NOT filled OR also_required IS NULL) AS violations
 FROM checked GROUP BY 1
 UNION ALL
 SELECT table_name, 'primary_key', count(*) FILTER (filled) - count(DISTINCT parts) FILTER (filled)

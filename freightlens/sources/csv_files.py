@@ -17,8 +17,8 @@ COMPLETION_MARKER = "_SUCCESS"
 
 #: A file whose records span lines is read by one task, so written files are kept to this length.
 MAX_RECORDS_PER_FILE = 1_000_000
-#: Input up to this size is not worth searching for records that span lines.
-SMALL_INPUT_BYTES = 64 * 2**20
+#: A file up to this size is not worth splitting between tasks.
+SMALL_FILE_BYTES = 128 * 2**20
 
 # What the shop system calls a table in its file names, where that is not the table's name.
 FILE_STEMS = {ORDERS.name: "orders", CATEGORIES.name: "product_category_name_translation"}
@@ -43,6 +43,7 @@ def write_csv(rows: DataFrame, folder: str) -> None:
 
     Each file has a header, and sorted rows keep their order from one file to the next.
     """
+    Storage(rows.sparkSession).require_replaceable(folder)
     # As text, a time shows fractions of a second only if it has any.
     times = {
         name: F.col(name).cast("string") for name, kind in rows.dtypes if kind == "timestamp_ntz"
@@ -80,7 +81,10 @@ def read_csv(
 def _may_span_lines(spark: SparkSession, paths: Sequence[str]) -> bool:
     """Spark can split a large file between tasks only if every record is a single line."""
     storage = Storage(spark)
-    if sum(storage.size(path) for path in paths) <= SMALL_INPUT_BYTES:
+    if sum(storage.size(path) for path in paths) <= SMALL_FILE_BYTES:
+        return True
+    files = spark.read.format("binaryFile").load(list(paths))
+    if files.where(F.col("length") > SMALL_FILE_BYTES).count() == 0:
         return True
     leaves_quote_open = F.regexp_count("value", F.lit('"')) % 2 == 1
     return not spark.read.text(list(paths)).where(leaves_quote_open).isEmpty()

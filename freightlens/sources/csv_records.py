@@ -6,15 +6,22 @@ has to be told about those, so records are checked here with built-in column fun
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import json
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from freightlens.functions.bands import first_match
-from freightlens.operators.frames import union_all
-from freightlens.sources.schemas import CSV_RECORDS, SOURCE_TABLES, TableSpec
+from freightlens.sources.schemas import (
+    AMOUNT,
+    CSV_RECORDS,
+    DEGREES,
+    INTEGER,
+    SOURCE_TABLES,
+    TIME,
+    TableSpec,
+)
 
 HEADER_RECORD_NO = 0
 
@@ -28,40 +35,114 @@ REJECTED_SCHEMA = (
 _FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
 _WELL_QUOTED = rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
 
+_WHOLE = r"-?[0-9]+"
+_FRACTIONAL = rf"{_WHOLE}(?:\.[0-9]+)?"
 _DAY = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _CLOCK = r" [0-9]{2}:[0-9]{2}:[0-9]{2}"
 # How a value of each type has to be written.
 _FORMATS = {
-    T.ShortType: r"-?[0-9]+",
-    T.IntegerType: r"-?[0-9]+",
-    T.DecimalType: r"-?[0-9]+(?:\.[0-9]+)?",
-    T.TimestampNTZType: _DAY + _CLOCK,
-    T.DateType: rf"{_DAY}(?:{_CLOCK})?",
+    T.ShortType(): _WHOLE,
+    INTEGER: _WHOLE,
+    AMOUNT: _FRACTIONAL,
+    DEGREES: _FRACTIONAL,
+    TIME: _DAY + _CLOCK,
+    T.DateType(): rf"{_DAY}(?:{_CLOCK})?",
 }
 
 
-def _typed(text: Column, data_type: T.DataType) -> Column:
-    """The text as a value of the type; null if it is empty, badly written or out of range."""
-    if isinstance(data_type, T.StringType):
-        return F.nullif(text, F.lit(""))
-    well_written = F.when(text.rlike(rf"\A{_FORMATS[type(data_type)]}\z"), text)
-    if isinstance(data_type, T.DateType):
-        # A direct cast to a date would ignore an impossible time of day.
-        well_written = well_written.try_cast(T.TimestampNTZType())
-    return well_written.try_cast(data_type)
+def is_data_record() -> Column:
+    return F.col("record_no") != HEADER_RECORD_NO
+
+
+def diagnose(records: DataFrame) -> DataFrame:
+    """The source tables' records with their ``fields``, and a ``reason`` if they cannot be loaded.
+
+    The reason is ``bad_quoting``, ``field_count`` or ``bad_value``; for the last, ``bad_column``
+    names the leftmost offender. Fields are taken by position, whatever the header calls them. All
+    tables are checked in the same pass.
+    """
+    layout = F.try_element_at(_layouts(), F.col("source_table"))
+    offenders = F.filter(
+        layout.typed, lambda column: ~_is_valid(F.get("fields", column.position), column.type)
+    )
+    complete = F.size("fields") == layout.width
+    reason = first_match(
+        [
+            (F.col("fields").isNull(), "bad_quoting"),
+            (~complete, "field_count"),
+            (F.col("bad_column").isNotNull(), "bad_value"),
+        ]
+    )
+    return (
+        records.where(F.col("source_table").isin(*SOURCE_TABLES) & is_data_record())
+        .withColumn("fields", _computed_once(_split_fields(F.col("record_text"))))
+        .withColumn("bad_column", _computed_once(F.when(complete, F.get(offenders, 0)["name"])))
+        .select(*records.columns, "fields", reason.alias("reason"), "bad_column")
+    )
+
+
+def typed_records(diagnosed: DataFrame, spec: TableSpec) -> DataFrame:
+    """One table's diagnosed records, with its typed columns in place of the fields."""
+    texts = {name: F.get("fields", position) for position, name in enumerate(spec.columns)}
+    own = diagnosed.where(F.col("source_table") == spec.name)
+    return conform_schema(own.withColumns(texts).drop("fields"), spec)
+
+
+def accepted_rows(diagnosed: DataFrame, spec: TableSpec, *origin: str) -> DataFrame:
+    """One table's loadable records as its rows, after the ``origin`` columns of the record."""
+    loadable = diagnosed.where(F.col("reason").isNull())
+    return typed_records(loadable, spec).select(*origin, *spec.columns)
+
+
+def rejected_records(diagnosed: DataFrame) -> DataFrame:
+    """The records that cannot be loaded, with their text and the reason."""
+    return diagnosed.where(F.col("reason").isNotNull()).select(*REJECTED_SCHEMA.names)
 
 
 def conform_schema(texts: DataFrame, spec: TableSpec) -> DataFrame:
-    """Give text columns the table's names and types. Invalid values become null.
+    """Give text columns the table's names and types. Empty and unreadable values become null.
 
     Headers may have either spelling; columns that the table does not know are left alone.
     """
     renamed = texts.toDF(*map(spec.column_for, texts.columns))
     return renamed.withColumns(
-        {column.name: _typed(F.col(column.name), column.dataType) for column in spec.schema}
+        {c.name: F.nullif(c.name, F.lit("")).try_cast(c.dataType) for c in spec.schema}
     )
 
 
+def _computed_once(value: Column) -> Column:
+    """Spark copies a plain column into every filter that uses it, but not an exploded one."""
+    return F.explode(F.array(value))
+
+
+def _layouts() -> Column:
+    """A constant map from each table to its width and those of its columns that are not text."""
+    layouts = {
+        name: {
+            "width": len(spec.columns),
+            "typed": [
+                {"name": column.name, "position": position, "type": column.dataType.simpleString()}
+                for position, column in enumerate(spec.schema)
+                if column.dataType in _FORMATS
+            ],
+        }
+        for name, spec in SOURCE_TABLES.items()
+    }
+    typed = "array<struct<name: string, position: int, type: string>>"
+    return F.from_json(F.lit(json.dumps(layouts)), f"map<string, struct<width: int, typed: {typed}>>")
+
+
+def _is_valid(text: Column, type_name: Column) -> Column:
+    """Whether a field is empty, or written the way its type demands and within its range."""
+    rules = [(text == "", True)]
+    for data_type, pattern in _FORMATS.items():
+        # A cast to a date would ignore an impossible time of day after it.
+        value = text.try_cast(TIME if data_type == T.DateType() else data_type)
+        is_valid = text.rlike(rf"\A{pattern}\z") & value.isNotNull()
+        rules.append((type_name == data_type.simpleString(), is_valid))
+    return first_match(rules)
+
+
 def _split_fields(record: Column) -> Column:
     """The unquoted fields of a record; null if it is badly quoted."""
 
@@ -77,50 +158,3 @@ def _split_fields(record: Column) -> Column:
             (record.rlike(_WELL_QUOTED), F.transform(as_written, unquote)),
         ]
     )
-
-
-def is_data_record() -> Column:
-    return F.col("record_no") != HEADER_RECORD_NO
-
-
-def parse_records(records: DataFrame, spec: TableSpec) -> DataFrame:
-    """One table's records with their typed columns, and a ``reason`` if they cannot be loaded.
-
-    The reason is ``bad_quoting``, ``field_count`` or ``bad_value``; for the last, ``bad_column``
-    names the leftmost offender. Fields are taken by position, whatever the header calls them.
-    """
-    own = records.where((F.col("source_table") == spec.name) & is_data_record())
-    # Exploding a single element splits each record once. A plain column would be copied into
-    # every filter that mentions it.
-    split = own.withColumn("fields", F.explode(F.array(_split_fields(F.col("record_text")))))
-    texts = {name: F.get("fields", position) for position, name in enumerate(spec.columns)}
-    complete = F.size("fields") == len(spec.columns)
-    invalid = [
-        ((texts[column.name] != "") & F.col(column.name).isNull(), column.name)
-        for column in spec.schema
-        if not isinstance(column.dataType, T.StringType)
-    ]
-    bad_column = F.when(complete, first_match(invalid)).cast("string")
-    reason = first_match(
-        [
-            (F.col("fields").isNull(), "bad_quoting"),
-            (~complete, "field_count"),
-            (bad_column.isNotNull(), "bad_value"),
-        ]
-    )
-    return conform_schema(split.withColumns(texts), spec).select(
-        *records.columns, *spec.columns, reason.alias("reason"), bad_column.alias("bad_column")
-    )
-
-
-def accepted_rows(parsed: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return parsed.where(F.col("reason").isNull()).select(*columns)
-
-
-def rejected_rows(parsed: DataFrame) -> DataFrame:
-    return parsed.where(F.col("reason").isNotNull()).select(*REJECTED_SCHEMA.fieldNames())
-
-
-def rejected_records(records: DataFrame) -> DataFrame:
-    """Every record of the nine source tables that cannot be loaded, with its text and reason."""
-    return union_all(rejected_rows(parse_records(records, spec)) for spec in SOURCE_TABLES.values())

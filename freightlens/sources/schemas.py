@@ -200,6 +200,7 @@ ORDER_UPDATES = TableSpec(
         received_at=TIME,
     ),
     primary_key=("update_id",),
+    also_required=("order_id", "changed_at", "received_at"),
 )
 
 #: A CSV delivery cut into records but not yet parsed; record 0 of a file is its header.

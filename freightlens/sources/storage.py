@@ -51,6 +51,14 @@ class Storage:
         files, location = self._resolve(path)
         return files.getContentSummary(location).getLength()
 
+    def require_replaceable(self, folder: str) -> None:
+        """Guard an overwrite: fail if ``folder`` holds anything but an earlier output of Spark."""
+        files, location = self._resolve(folder)
+        if files.exists(location):
+            spark_files = files.globStatus(self._resolve(f"{folder}/{{part-*,_*,.*}}")[1])
+            if len(spark_files) < len(files.listStatus(location)):
+                raise FileExistsError(f"{folder} holds other files and will not be replaced")
+
     def read_text(self, path: str) -> str:
         files, location = self._resolve(path)
         stream = files.open(location)

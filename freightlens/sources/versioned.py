@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from freightlens.sources.storage import Storage
+from freightlens.sources.storage import Entry, Storage
 
 PERIOD = "period"
 WHOLE_TABLE = "all"
@@ -114,6 +114,23 @@ class VersionedTable:
         version = Version(number, rows.schema.jsonValue(), kept | written, notes)
         self._storage.create_atomically(self._version_file(number), json.dumps(asdict(version)))
 
+    def unused_folders(self, keep_versions: int = 2) -> list[str]:
+        """The data that none of the last versions needs, for a retention job to clear away.
+
+        The table itself never removes anything. Ask only while no write is under way.
+        """
+        current = self.latest()
+        last = current.number if current else 0
+        recent = map(self.version, range(max(last - keep_versions, 0) + 1, last + 1))
+        needed = {f"{self.folder}/{path}" for kept in recent for path in kept.folders.values()}
+        stored = [entry.path for entry in self._storage.entries(f"{self.folder}/data")]
+        if self.period is not None:
+            stored = [entry.path for path in stored for entry in self._period_folders(path)]
+        return [path for path in stored if path not in needed]
+
+    def _period_folders(self, path: str) -> list[Entry]:
+        return [entry for entry in self._storage.entries(path) if entry.name.startswith(PERIOD)]
+
     def _write(self, rows: DataFrame) -> dict[str, str]:
         fresh = f"data/{uuid.uuid4().hex}"
         path = f"{self.folder}/{fresh}"
@@ -125,8 +142,7 @@ class VersionedTable:
         by_period.write.partitionBy(PERIOD).parquet(path)
         return {
             entry.name.removeprefix(f"{PERIOD}="): f"{fresh}/{entry.name}"
-            for entry in self._storage.entries(path)
-            if entry.name.startswith(f"{PERIOD}=")
+            for entry in self._period_folders(path)
         }
 
 

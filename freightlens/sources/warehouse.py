@@ -19,7 +19,8 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, folder: str, namespace: str | None = None) -> None:
         self.spark = spark
-        self.folder = Storage(spark).absolute(folder)
+        self._storage = Storage(spark)
+        self.folder = self._storage.absolute(folder)
         self.namespace = namespace or f"marketplace_{_digest(self.folder)}"
         self.tables = Tables(spark, self.folder)
 
@@ -28,13 +29,12 @@ class Warehouse:
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Store ``rows`` in place of the table's earlier contents, and return the stored table."""
-        self.spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?)", [self.namespace])
-        rows.write.saveAsTable(
-            self.qualified_name(name),
-            format="parquet",
-            mode="overwrite",
-            path=table_path(self.folder, name),
+        path = table_path(self.folder, name)
+        self._storage.require_replaceable(path)
+        self.spark.sql(
+            "CREATE DATABASE IF NOT EXISTS IDENTIFIER(?) LOCATION ?", [self.namespace, self.folder]
         )
+        rows.write.saveAsTable(self.qualified_name(name), "parquet", mode="overwrite", path=path)
         return self.spark.table(self.qualified_name(name))
 
     def read(self, name: str, *columns: str) -> DataFrame:

@@ -49,14 +49,16 @@ class CategoryDailyStream(MicroBatchJob):
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         # Picking out the batch's orders first spares a small batch a shuffle of all orders.
-        placed = dated_demand(self._orders.join(batch, "order_id", "left_semi"))
+        order_ids = batch.select("order_id").distinct()
+        placed = dated_demand(self._orders.join(order_ids, "order_id", "left_semi"))
         items = distinct_items(batch, "product_id", "price")
         sales = placed.join(categorized_items(items, self._products, self._categories), "order_id")
         logged = self._sales.write(sales.sortWithinPartitions("order_date"), batch_id)
 
         month_of_day = dict(logged.select("order_date", self.mart.period).distinct().collect())
         if month_of_day:
-            is_touched = F.col("order_date").isin(*month_of_day)
+            days = ", ".join(f"DATE '{day}'" for day in month_of_day)
+            is_touched = F.expr(f"order_date IN ({days})")
             months = set(month_of_day.values())
             recounted = _count_days(self._sales.read().where(is_touched))
             self.mart.replace(self.mart.read(months).where(~is_touched).union(recounted), months)

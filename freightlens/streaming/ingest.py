@@ -11,14 +11,15 @@ from freightlens.runtime import run_concurrently
 from freightlens.sources.csv_records import (
     REJECTED_SCHEMA,
     accepted_rows,
+    diagnose,
     is_data_record,
-    parse_records,
-    rejected_rows,
+    rejected_records,
 )
 from freightlens.sources.schemas import SOURCE_TABLES
 from freightlens.sources.versioned import BatchLog
 from freightlens.streaming.base import MicroBatchJob
 
+QUARANTINE = "quarantine"
 FILE = ("source_table", "file_name")
 _FILE_LOG_COLUMNS = "source_table string, file_name string, loaded_rows long, rejected_rows long"
 
@@ -38,7 +39,7 @@ class CsvIngest(MicroBatchJob):
             )
             for name, spec in SOURCE_TABLES.items()
         }
-        self.quarantine = BatchLog(spark, f"{folder}/quarantine", REJECTED_SCHEMA)
+        self.quarantine = BatchLog(spark, f"{folder}/{QUARANTINE}", REJECTED_SCHEMA)
         self.file_log = BatchLog(spark, f"{folder}/file_log", StructType.fromDDL(_FILE_LOG_COLUMNS))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -48,21 +49,20 @@ class CsvIngest(MicroBatchJob):
         present = [row.source_table for row in batch.select("source_table").distinct().collect()]
         if not present:
             return
+        diagnosed = diagnose(batch)
 
-        def append(name: str) -> tuple[DataFrame, DataFrame]:
-            table, parsed = self.tables[name], parse_records(batch, SOURCE_TABLES[name])
-            stored = table.write(accepted_rows(parsed, table.schema.names), batch_id)
-            return stored.withColumn("source_table", F.lit(name)), rejected_rows(parsed)
+        def append(name: str) -> DataFrame:
+            """Store the batch's share of one table, and tell which files the rows came from."""
+            if name == QUARANTINE:
+                stored = self.quarantine.write(rejected_records(diagnosed), batch_id)
+                return stored.select(*FILE, F.lit(1).alias("rejected"))
+            rows = accepted_rows(diagnosed, SOURCE_TABLES[name], "file_name")
+            stored = self.tables[name].write(rows, batch_id).withColumn("source_table", F.lit(name))
+            return stored.select(*FILE, F.lit(1).alias("loaded"))
 
-        stored, rejected = zip(*run_concurrently(self.spark, append, present).values())
-        quarantined = self.quarantine.write(union_all(rejected), batch_id)
-        outcomes = union_all(
-            [
-                *(rows.select(*FILE, F.lit(1).alias("loaded")) for rows in stored),
-                quarantined.select(*FILE, F.lit(1).alias("rejected")),
-                batch.where(~is_data_record()).select(*FILE),
-            ]
-        )
+        appended = run_concurrently(self.spark, append, [*present, QUARANTINE])
+        headers = batch.where(~is_data_record()).select(*FILE)
+        outcomes = union_all([*appended.values(), headers])
         counts = outcomes.groupBy(*FILE).agg(
             F.count("loaded").alias("loaded_rows"), F.count("rejected").alias("rejected_rows")
         )
