@@ -14,7 +14,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 
 from freightlens.runtime import ship_with_tasks
 
@@ -42,49 +42,67 @@ MIN_SLOPE_CHANGE = 1e-7
 MODEL_COLUMNS = """
     first_date date, last_date date, history_days long, history_orders long,
     level double, slope double, changepoint_days array<long>, slope_changes array<double>,
-    seasonal_effects array<double>, holiday_terms array<string>, holiday_effects array<double>,
+    weekly_weights array<double>, yearly_weights array<double>,
+    holiday_terms array<string>, holiday_effects array<double>,
     noise_variance double, trend_drift double
 """
 
 
 def fit_series(
-    history: pd.DataFrame, seasonal_scales: Mapping[str, float], changepoint_scale: float
+    history: pa.Table,
+    weekly_scales: Mapping[str, float],
+    yearly_scales: Mapping[str, float],
+    changepoint_scale: float,
 ) -> dict[str, object]:
     """The ``MODEL_COLUMNS`` for the gap-free days of one series.
 
-    ``seasonal_scales`` names the seasonal feature columns and gives the prior scale of each.
+    The two mappings name the seasonal feature columns and give the prior scale of each.
     """
-    history = history.sort_values("order_date")
-    orders = history["actual_orders"].to_numpy(float)
-    peak, span = max(orders.max(), 1.0), max(len(orders) - 1, 1)
+    seasonal_scales = {**weekly_scales, **yearly_scales}
+    history = history.sort_by("order_date")
+    orders = history["actual_orders"].to_numpy()
+    peak, span = max(orders.max(), 1), max(len(orders) - 1, 1)
     knots = np.linspace(0, CHANGEPOINT_RANGE * span, CHANGEPOINTS + 1)[1:].round().astype(int)
-    term_of_day, holiday_terms = pd.factorize(history["holiday_term"], sort=True)
-    holidays = term_of_day[:, None] == np.arange(len(holiday_terms))
+    encoded = history["holiday_term"].combine_chunks().dictionary_encode()
+    holiday_terms = encoded.dictionary.to_pylist()
+    holidays = encoded.indices.fill_null(-1).to_numpy()[:, None] == np.arange(len(holiday_terms))
     trend, effects, fitted = fit_curve(
-        orders / peak,
-        np.hstack([history[list(seasonal_scales)].to_numpy(), holidays]),
+        _discount_ends(orders) / peak,
+        np.column_stack([*(history[name].to_numpy() for name in seasonal_scales), holidays]),
         np.array([*seasonal_scales.values(), *[HOLIDAY_PRIOR_SCALE] * len(holiday_terms)]),
         knots / span,
         changepoint_scale,
     )
     slopes = trend[1:] * peak / span
     return {
-        "first_date": history["order_date"].iloc[0],
-        "last_date": history["order_date"].iloc[-1],
+        "first_date": history["order_date"][0].as_py(),
+        "last_date": history["order_date"][-1].as_py(),
         "history_days": len(orders),
-        "history_orders": int(history["actual_orders"].sum()),
+        "history_orders": orders.sum(),
         "level": trend[0] * peak,
         "slope": slopes[0],
         "changepoint_days": knots,
         "slope_changes": slopes[1:],
-        "seasonal_effects": effects[: len(seasonal_scales)],
-        "holiday_terms": list(holiday_terms),
+        "weekly_weights": effects[: len(weekly_scales)],
+        "yearly_weights": effects[len(weekly_scales) : len(seasonal_scales)],
+        "holiday_terms": holiday_terms,
         "holiday_effects": effects[len(seasonal_scales) :],
         "noise_variance": np.mean((orders - fitted * peak)[-NOISE_DAYS:] ** 2),
         "trend_drift": 2 * np.abs(slopes[1:]).mean() ** 2 * CHANGEPOINTS / span / 3,
     }
 
 
+def _discount_ends(orders: np.ndarray) -> np.ndarray:
+    """A series begins and ends with a sale by construction, which is no sign of a trend.
+
+    That one order is discounted by the share of days without sales, so busy series are unchanged
+    and the trend of a sparse one does not turn upwards at its end.
+    """
+    demand = orders.astype(float)
+    demand[[0, -1]] = np.maximum(demand[[0, -1]] - np.mean(orders == 0), 0)
+    return demand
+
+
 def fit_curve(
     demand: np.ndarray,
     features: np.ndarray,

@@ -11,9 +11,10 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from statistics import NormalDist
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from freightlens.functions.calendars import holiday_calendar
@@ -127,22 +128,24 @@ def fit_models(
     history: DataFrame, keys: Sequence[str], settings: ForecastSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """One row of coefficients for each gap-free series. The table can be stored like any other."""
-    seasonal_scales = dict.fromkeys(WEEKLY.terms(), settings.weekly_prior_scale)
-    for position, term in enumerate(YEARLY.terms()):
-        harmonic = position // 2 + 1
-        seasonal_scales[term] = settings.yearly_prior_scale / harmonic
+    weekly_scales = dict.fromkeys(WEEKLY.terms, settings.weekly_prior_scale)
+    yearly_scales = {
+        term: settings.yearly_prior_scale / harmonic for term, (_, harmonic) in YEARLY.terms.items()
+    }
     changepoint_scale = settings.changepoint_prior_scale
+    schema = StructType([*history.select(*keys).schema, *StructType.fromDDL(MODEL_COLUMNS)])
+    arrow_schema = to_arrow_schema(schema)
 
-    def fit(series: pd.DataFrame) -> pd.DataFrame:
-        name = {key: series[key].iloc[0] for key in keys}
-        return pd.DataFrame([name | fit_series(series, seasonal_scales, changepoint_scale)])
+    def fit(series: pa.Table) -> pa.Table:
+        name = {key: series[key][0].as_py() for key in keys}
+        model = fit_series(series, weekly_scales, yearly_scales, changepoint_scale)
+        return pa.Table.from_pylist([name | model], arrow_schema)
 
-    schema = StructType([*history.select(*keys).schema, *StructType.fromDDL(MODEL_COLUMNS)])
     return (
         _with_features(history, settings)
-        .select(*keys, DAY, "actual_orders", "holiday_term", *seasonal_scales)
+        .select(*keys, DAY, "actual_orders", "holiday_term", *WEEKLY.terms, *YEARLY.terms)
         .groupBy(*keys)
-        .applyInPandas(fit, schema)
+        .applyInArrow(fit, schema)
     )
 
 
@@ -150,21 +153,18 @@ def _with_components(model_days: DataFrame, settings: ForecastSettings) -> DataF
     """Evaluate the model in each row for that row's day."""
     elapsed = F.datediff(DAY, "first_date")
     bends = F.zip_with(
-        "changepoint_days", "slope_changes", lambda day, by: by * F.greatest(elapsed - day, F.lit(0))
+        "changepoint_days",
+        "slope_changes",
+        lambda day, change: change * F.greatest(elapsed - day, F.lit(0)),
     )
     trend = F.aggregate(bends, F.col("level") + F.col("slope") * elapsed, lambda a, b: a + b)
-    terms = [*WEEKLY.terms(), *YEARLY.terms()]
+    holidays = F.map_from_arrays("holiday_terms", "holiday_effects")
     effects = {
-        f"{season.name}_effect": sum(
-            F.col(term) * F.col("seasonal_effects")[position]
-            for position, term in enumerate(terms)
-            if term.startswith(season.name)
-        )
-        for season in (WEEKLY, YEARLY)
+        "weekly_effect": WEEKLY.effect("weekly_weights"),
+        "yearly_effect": YEARLY.effect("yearly_weights"),
+        # A holiday that the history never saw has no effect.
+        "holiday_effect": F.zeroifnull(F.try_element_at(holidays, F.col("holiday_term"))),
     }
-    # A holiday that the history never saw has no effect.
-    holidays = F.map_from_arrays("holiday_terms", "holiday_effects")
-    effects["holiday_effect"] = F.zeroifnull(F.try_element_at(holidays, F.col("holiday_term")))
     return (
         _with_features(model_days, settings)
         .withColumns({"trend": trend, **effects})

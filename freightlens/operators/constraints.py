@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -34,26 +34,32 @@ def _out_of_range(spec: TableSpec) -> Column:
 def constraint_violations(tables: Mapping[str, DataFrame]) -> DataFrame:
     """How many rows break each rule of each source table. A row can break several."""
     return union_all(
-        count.select(F.lit(spec.name).alias("table_name"), F.lit(rule).alias("rule"), "violations")
+        counts.withColumn("table_name", F.lit(spec.name)).unpivot(
+            "table_name", None, "rule", "violations"
+        )
         for spec in SOURCE_TABLES.values()
         if spec.primary_key
-        for rule, count in _violations_by_rule(spec, tables).items()
+        for counts in _violation_counts(spec, tables)
     )
 
 
-def _violations_by_rule(spec: TableSpec, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+def _violation_counts(spec: TableSpec, tables: Mapping[str, DataFrame]) -> Iterator[DataFrame]:
+    """One-row summaries with a column per rule. The rules within the table share one scan."""
     rows = tables[spec.name]
-    keys = rows.dropna(subset=spec.primary_key).groupBy(*spec.primary_key).count()
-    counts = {
-        "not_null": rows.where(_lacks_required_value(spec)).agg(F.count("*").alias("violations")),
-        "primary_key": keys.agg(F.zeroifnull(F.sum(F.col("count") - 1)).alias("violations")),
+    has_key = ~_any_of(F.col(name).isNull() for name in spec.primary_key)
+    per_key = {
+        "not_null": F.count_if(_lacks_required_value(spec)),
+        "primary_key": F.when(has_key, F.count("*") - 1),
     }
-    for key, parent in spec.foreign_keys.items():
-        filled = rows.where(F.col(key).isNotNull())
-        counts[f"fk_{key}"] = unmatched_count(filled, tables[parent], key, "violations")
     if spec.ranges:
-        counts["score_range"] = rows.agg(F.count_if(_out_of_range(spec)).alias("violations"))
-    return counts
+        per_key["score_range"] = F.count_if(_out_of_range(spec))
+    yield (
+        rows.groupBy(*spec.primary_key)
+        .agg(*(count.alias(rule) for rule, count in per_key.items()))
+        .agg(*(F.zeroifnull(F.sum(rule)).alias(rule) for rule in per_key))
+    )
+    for key, parent in spec.foreign_keys.items():
+        yield unmatched_count(rows.where(F.col(key).isNotNull()), tables[parent], key, f"fk_{key}")
 
 
 def with_broken_rule(

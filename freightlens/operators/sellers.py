@@ -20,7 +20,6 @@ from freightlens.functions.orders import (
     mean_days,
     seconds_between,
 )
-from freightlens.operators.frames import join_groups
 from freightlens.operators.grain import (
     items_per_order,
     order_grain,
@@ -232,25 +231,26 @@ def seller_state_performance(
 
     An order's revenue counts once for each of its reviews.
     """
-    sales = items.join(sellers, "seller_id")
-    seller_counts = (
-        seller_order_counts(sellers, items, orders, min_orders=1)
-        .groupBy("seller_state")
-        .agg(F.count("*").alias("seller_count"))
+    # Several sellers of a state may share an order; the first of them counts it for the state.
+    same_order_and_state = Window.partitionBy("order_id", "seller_state").orderBy("seller_id")
+    counts = F.col("counts_order")
+    on_time_rate = percentage(
+        F.count_if(counts & F.col("is_on_time")), F.count_if(counts & F.col("is_delivered"))
     )
-    performance = (
-        items_per_order(sales, "seller_state", gross=gross_amount())
+    sales = items.join(sellers, "seller_id")
+    return (
+        items_per_order(sales, "seller_state", "seller_id", gross=gross_amount())
         .join(_reviewed_orders(orders, reviews), "order_id")
+        .withColumn("counts_order", F.row_number().over(same_order_and_state) == 1)
         .groupBy("seller_state")
         .agg(
-            F.count("*").alias("total_orders"),
+            F.count_distinct("seller_id").alias("seller_count"),
+            F.count_if(counts).alias("total_orders"),
             weighted_sum("gross_sum", "repeats").alias("total_revenue"),
             pooled_mean("score", 2, F.col("copies") * F.col("item_rows")).alias("avg_review_score"),
-            _on_time_rate().alias("state_on_time_rate_pct"),
+            on_time_rate.alias("state_on_time_rate_pct"),
         )
-    )
-    return join_groups(seller_counts, performance, ["seller_state"]).orderBy(
-        F.desc_nulls_first("total_revenue"), F.asc_nulls_last("seller_state")
+        .orderBy(F.desc_nulls_first("total_revenue"), F.asc_nulls_last("seller_state"))
     )
 
 

@@ -7,7 +7,6 @@ sold. All steps partition by the keys alone, and a chain of them shares one shuf
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -34,9 +33,8 @@ def spread_series(daily: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     Series are small but costly to fit. Going by size alone, Spark would pack them into few tasks.
     """
-    if not keys:
-        return daily
-    return daily.repartition(int(daily.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    partitions = int(daily.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return daily.repartition(partitions, *keys) if keys else daily
 
 
 def daily_totals(daily: DataFrame) -> DataFrame:
@@ -109,14 +107,24 @@ class Seasonality:
     period_days: float
     harmonics: int
 
-    def terms(self) -> dict[str, Column]:
-        angle = F.pmod(F.unix_date(DAY), F.lit(self.period_days)) * (math.tau / self.period_days)
+    @property
+    def terms(self) -> dict[str, tuple[str, int]]:
+        """The name of each feature column, with its wave and its harmonic."""
         return {
-            f"{self.name}_{wave.__name__}_{harmonic}": wave(angle * harmonic)
+            f"{self.name}_{wave}_{harmonic}": (wave, harmonic)
             for harmonic in range(1, self.harmonics + 1)
-            for wave in (F.sin, F.cos)
+            for wave in ("sin", "cos")
         }
 
+    def features(self) -> dict[str, Column]:
+        angle = f"2 * pi() * pmod(unix_date({DAY}), {self.period_days}D) / {self.period_days}D"
+        return {name: F.expr(f"{wave}({n} * {angle})") for name, (wave, n) in self.terms.items()}
+
+    def effect(self, coefficients: str) -> Column:
+        """The pattern's value, from the features and an array column with one weight for each."""
+        products = (f"{name} * {coefficients}[{index}]" for index, name in enumerate(self.terms))
+        return F.expr(" + ".join(products))
+
 
 WEEKLY = Seasonality("weekly", 7, harmonics=3)
 YEARLY = Seasonality("yearly", 365.25, harmonics=10)
@@ -124,7 +132,7 @@ YEARLY = Seasonality("yearly", 365.25, harmonics=10)
 
 def seasonality_features(days: DataFrame) -> DataFrame:
     """Add the weekly and yearly Fourier terms of each day."""
-    return days.withColumns(WEEKLY.terms() | YEARLY.terms())
+    return days.withColumns(WEEKLY.features() | YEARLY.features())
 
 
 def calendar_features(days: DataFrame) -> DataFrame:

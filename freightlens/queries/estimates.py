@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from freightlens.operators import estimates
-from freightlens.queries.presentation import plain_numbers
 from freightlens.runtime import new_work_folder
 from freightlens.sources.tables import Tables
 from freightlens.sources.warehouse import Warehouse

@@ -28,5 +28,6 @@ SELECT
         AS with_seller,
     count(order_id) FILTER (order_estimated_delivery_date < open_on) AS overdue_orders
 FROM calendar
-LEFT JOIN open_days ON open_on = backlog_date AND open_days.state IS NOT DISTINCT FROM calendar.state
+LEFT JOIN open_days
+    ON open_on = backlog_date AND open_days.state IS NOT DISTINCT FROM calendar.state
 GROUP BY 1, 2

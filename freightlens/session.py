@@ -12,6 +12,10 @@ TUNING = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even if that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Join by hashing instead of sorting once every partition is known to be small enough.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # The reports share building blocks, whose generated code is worth keeping.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Checkpoint files go away together with the DataFrames that use them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.checkpoint.compress": "true",

@@ -128,8 +128,8 @@ def _layouts() -> Column:
         }
         for name, spec in SOURCE_TABLES.items()
     }
-    typed = "array<struct<name: string, position: int, type: string>>"
-    return F.from_json(F.lit(json.dumps(layouts)), f"map<string, struct<width: int, typed: {typed}>>")
+    layout = "struct<width: int, typed: array<struct<name: string, position: int, type: string>>>"
+    return F.from_json(F.lit(json.dumps(layouts)), f"map<string, {layout}>")
 
 
 def _is_valid(text: Column, type_name: Column) -> Column:

@@ -17,7 +17,7 @@ def resumable(stream: DataFrame, folder: str, every: str | None) -> DataStreamWr
     what has arrived and ends, which suits a job that is started on a schedule.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return stream.writeStream.option("checkpointLocation", f"{folder}/checkpoint").trigger(**trigger)
+    return stream.writeStream.options(checkpointLocation=f"{folder}/checkpoint").trigger(**trigger)
 
 
 def has_applied(table: VersionedTable, batch_id: int) -> bool:
@@ -37,9 +37,8 @@ class MicroBatchJob(ABC):
         self.folder = folder
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        return (
-            resumable(self.prepare(stream), self.folder, every).foreachBatch(self.apply_batch).start()
-        )
+        writer = resumable(self.prepare(stream), self.folder, every)
+        return writer.foreachBatch(self.apply_batch).start()
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """Store what has to exist before the first batch, and shape the stream."""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from freightlens.models.anomalies import (
 )
 from freightlens.operators.grain import categorized_items, distinct_items
 from freightlens.operators.marts import dated_demand
+from freightlens.runtime import materialize
 from freightlens.sources.versioned import BatchLog, VersionedTable, month_period
 from freightlens.streaming.base import MicroBatchJob
 
@@ -42,17 +44,19 @@ class CategoryDailyStream(MicroBatchJob):
         self._sales = BatchLog(self.spark, f"{folder}/sales", StructType.fromDDL(_SALE_COLUMNS))
         self.mart = VersionedTable(self.spark, f"{folder}/mart", month_period("order_date"))
 
+    @cached_property
+    def _dated_orders(self) -> DataFrame:
+        """The purchase day of each active order, worked out once for all batches of this run."""
+        return materialize(dated_demand(self._orders).drop("copies"))
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         if self.mart.latest() is None:
             self.mart.replace(_count_days(self._sales.read()))
         return stream.select("order_id", "order_item_id", "product_id", "price")
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        # Picking out the batch's orders first spares a small batch a shuffle of all orders.
-        order_ids = batch.select("order_id").distinct()
-        placed = dated_demand(self._orders.join(order_ids, "order_id", "left_semi"))
-        items = distinct_items(batch, "product_id", "price")
-        sales = placed.join(categorized_items(items, self._products, self._categories), "order_id")
+        placed = self._dated_orders.join(distinct_items(batch, "product_id", "price"), "order_id")
+        sales = categorized_items(placed, self._products, self._categories)
         logged = self._sales.write(sales.sortWithinPartitions("order_date"), batch_id)
 
         month_of_day = dict(logged.select("order_date", self.mart.period).distinct().collect())

@@ -1,7 +1,7 @@
 """Reports on the latest version of each order, kept current from the change feed.
 
-The snapshot of the orders is never rewritten. Changes go to a log, and for each batch only the
-orders in it are looked up, to learn what they were before and what they are now.
+The snapshot of the orders is stored once and never rewritten. Changes are appended to it, and for
+each batch only its own orders are looked up, to learn what they were before and are now.
 """
 
 from __future__ import annotations
@@ -31,24 +31,30 @@ from freightlens.sources.versioned import BatchLog, VersionedTable
 from freightlens.streaming.base import MicroBatchJob, has_applied
 
 TRACKED = ("order_status", PURCHASE, DELIVERY, PROMISE)
+SNAPSHOT_BATCH = -1
 
 
 class OrderVersions:
-    """The versions of all orders: a snapshot, and the log of the batches since."""
+    """The versions of all orders, as a log that begins with the snapshot."""
 
     def __init__(self, orders: DataFrame, folder: str) -> None:
-        self.snapshot = as_first_versions(orders.select("order_id", *TRACKED))
-        self._log = BatchLog(orders.sparkSession, folder, self.snapshot.schema)
+        self._snapshot = as_first_versions(orders.select("order_id", *TRACKED))
+        self._log = BatchLog(orders.sparkSession, folder, self._snapshot.schema)
+
+    def record_snapshot(self) -> DataFrame:
+        """Log and return each order once. Reloading the source later cannot upset the figures."""
+        return self._log.write(self._snapshot.distinct(), SNAPSHOT_BATCH)
 
     def record(self, updates: DataFrame, batch_id: int) -> DataFrame:
         """Log a batch, and return the orders that it changes as structs ``before`` and ``after``.
 
         ``before`` is null for a new order. Repeated and outdated updates change nothing.
         """
-        incoming = self._log.write(latest_versions(updates.select(self.snapshot.columns)), batch_id)
-        earlier = self.snapshot.unionByName(self._log.read(before=batch_id))
+        newest = latest_versions(updates.select(self._snapshot.columns))
+        incoming = self._log.write(newest, batch_id)
         versions = (
-            earlier.join(incoming, "order_id", "left_semi")
+            self._log.read(before=batch_id)
+            .join(incoming, "order_id", "left_semi")
             .withColumn("is_earlier", F.lit(True))
             .unionByName(incoming, allowMissingColumns=True)
         )
@@ -73,7 +79,7 @@ class MonthlyFulfillmentStream(MicroBatchJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         if self.months.latest() is None:
-            orders = self._versions.snapshot.distinct()
+            orders = self._versions.record_snapshot()
             self.months.replace(_monthly_figures(_contributions(orders, F.lit(1))))
         return stream
 
@@ -138,7 +144,7 @@ class OverdueOrdersStream(MicroBatchJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         if self.overdue.latest() is None:
-            self._watched.replace(_awaiting_delivery(self._versions.snapshot).distinct())
+            self._watched.replace(_awaiting_delivery(self._versions.record_snapshot()))
             self._list_overdue()
         return stream
 

@@ -79,6 +79,7 @@ def test_flat_falling_sparse_and_short_series_give_sane_forecasts(spark):
         assert list(rows.order_date) == horizon
     assert by_series["flat"][["forecast", "lower_bound", "upper_bound"]].eq(7).all(axis=None)
     assert by_series["falling"].forecast.iloc[5:].eq(0).all()
+    assert by_series["sparse"].forecast.max() <= 0.01
     assert by_series["short"].forecast.between(12, 30).all()
 
 

@@ -76,7 +76,8 @@ def test_lead_time_band_edges(spark):
 def test_statuses_are_listed_in_funnel_order_with_unknown_ones_last(spark):
     statuses = [None, "on_hold", "canceled", "delivered", "created", "shipped"]
     rows = [order(str(n), status) for n, status in enumerate(statuses)]
-    listed = [row.order_status for row in fulfillment.status_funnel(table(spark, ORDERS, rows)).collect()]
+    funnel = fulfillment.status_funnel(table(spark, ORDERS, rows))
+    listed = [row.order_status for row in funnel.collect()]
     assert listed == ["created", "shipped", "delivered", "canceled", "on_hold", None]
 
 
