@@ -31,7 +31,8 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load a folder of CSV files into the nine source tables."""
-    return load.load_files(args.input_dir, _warehouse(spark, args))
+    job = load.load_files_with_constraints if args.constraints else load.load_files
+    return job(args.input_dir, _warehouse(spark, args))
 
 
 def _audit(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -75,6 +76,10 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--csv", metavar="DIR", help="write the result to DIR/<name> instead")
         if run is not _query:
             command.add_argument("--namespace", help="the catalog database that lists the tables")
+        if run is _load:
+            command.add_argument(
+                "--constraints", action="store_true", help="set aside records that break a rule"
+            )
     return parser
 
 

@@ -50,7 +50,7 @@ class ForecastSettings:
     weekly_prior_scale: float = 10.0
     #: The expected size of the slowest yearly wave; faster ones are expected to be smaller. With
     #: under two years of history, a wide prior lets yearly waves and trend trade off wildly.
-    yearly_prior_scale: float = 0.1
+    yearly_prior_scale: float = 0.05
     #: A table like ``calendars.holiday_calendar``, to be used in its place.
     holidays: DataFrame | None = None
 

@@ -16,9 +16,8 @@ from pyspark.sql import functions as F
 from freightlens.operators.constraints import BROKEN_RULES, with_broken_rule
 from freightlens.operators.frames import row_counts, union_all
 from freightlens.runtime import materialize, run_concurrently
-from freightlens.sources.csv_files import find_source_files, read_source_table, require_all_tables
+from freightlens.sources.csv_files import as_csv_record, read_delivery, require_all_tables
 from freightlens.sources.csv_records import (
-    REJECTED_SCHEMA,
     accepted_rows,
     diagnose,
     is_data_record,
@@ -59,49 +58,57 @@ def load_records(records: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 def load_files(input_dir: str, warehouse: Warehouse) -> DataFrame:
     """Load a folder of CSV files, without enforcing keys. Reports like ``load_records``."""
-    spark = warehouse.spark
-    files = find_source_files(spark, input_dir)
-
-    def open_table(name: str) -> DataFrame:
-        return read_source_table(spark, [entry.path for entry in files[name]], SOURCE_TABLES[name])
-
-    # Opening checks the headers, so all tables are opened before the first is replaced.
-    sources = run_concurrently(spark, open_table, SOURCE_TABLES)
-    unreadable = F.col("record_text").isNotNull()
+    sources = read_delivery(warehouse.spark, input_dir)
+    unreadable = F.col("reason").isNotNull()
 
     def load_table(name: str) -> tuple[int, DataFrame]:
-        rows = sources[name]
+        rows, columns = sources[name], SOURCE_TABLES[name].columns
         delivered = rows.count()
-        stored = warehouse.replace(name, rows.where(~unreadable).drop("record_text", "file_name"))
+        stored = warehouse.replace(name, rows.where(~unreadable).select(*columns))
         # The files are parsed a second time only if records are missing. That pass has to keep
         # all columns, since Spark finds no fault in a field that it skips.
         complete = stored.count() == delivered
         rejected = rows.limit(0) if complete else materialize(rows.where(unreadable))
-        return delivered, rejected.select(
-            F.lit(name).alias("source_table"), "file_name", "record_text"
-        )
+        return delivered, rejected.drop(*columns)
 
-    loaded = run_concurrently(spark, load_table, SOURCE_TABLES)
+    loaded = run_concurrently(warehouse.spark, load_table, SOURCE_TABLES)
     warehouse.replace(QUARANTINE, union_all(rejected for _, rejected in loaded.values()))
     return _load_report(warehouse, {name: count for name, (count, _) in loaded.items()})
 
 
-def load_with_constraints(records: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Load only the raw records that keep every key and check, parents before their children.
+def load_records_with_constraints(records: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Load only the raw records that keep every key and check.
 
     Returns, for each table, the number ``loaded`` and the number charged to each broken rule. A
     table that the delivery has no records for ends up empty.
     """
-    delivered = _count_delivery(records)
     diagnosed = diagnose(records)
+    parsed = {name: typed_records(diagnosed, spec) for name, spec in SOURCE_TABLES.items()}
+    return _enforce_constraints(parsed, _count_delivery(records), warehouse)
+
+
+def load_files_with_constraints(input_dir: str, warehouse: Warehouse) -> DataFrame:
+    """Load a folder of CSV files the way of ``load_records_with_constraints``."""
+    sources = read_delivery(warehouse.spark, input_dir)
+    delivered = run_concurrently(warehouse.spark, lambda name: sources[name].count(), sources)
+    return _enforce_constraints(sources, delivered, warehouse)
+
+
+def _enforce_constraints(
+    parsed: Mapping[str, DataFrame], delivered: Mapping[str, int], warehouse: Warehouse
+) -> DataFrame:
+    """Load the tables in waves, parents before their children."""
     broken_rule = F.col("broken_rule")
 
     def load_table(name: str) -> DataFrame:
         spec = SOURCE_TABLES[name]
         parents = {parent: warehouse.read(parent) for parent in spec.foreign_keys.values()}
-        judged = with_broken_rule(typed_records(diagnosed, spec), spec, parents)
+        judged = with_broken_rule(parsed[name], spec, parents)
         warehouse.replace(name, judged.where(broken_rule.isNull()).select(*spec.columns))
-        return judged.where(broken_rule.isNotNull()).select(*REJECTED_SCHEMA.names, broken_rule)
+        # Spark's CSV reader keeps the text of unreadable records only.
+        text = F.coalesce("record_text", as_csv_record(spec.columns))
+        rejected = judged.where(broken_rule.isNotNull()).withColumn("record_text", text)
+        return rejected.drop(*spec.columns)
 
     pending = TopologicalSorter(
         {name: spec.foreign_keys.values() for name, spec in SOURCE_TABLES.items()}

@@ -27,7 +27,7 @@ def load_with_constraints(
 ) -> DataFrame:
     """Load only the raw records that keep every constraint, and count the rest by broken rule."""
     warehouse = Warehouse(spark, output_dir or new_work_folder(spark, "warehouse"))
-    return load.load_with_constraints(Tables(spark, data_dir).csv_records, warehouse)
+    return load.load_records_with_constraints(Tables(spark, data_dir).csv_records, warehouse)
 
 
 def conform_orders(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,14 +5,16 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from freightlens.runtime import run_concurrently
 from freightlens.sources.schemas import CATEGORIES, ORDERS, SOURCE_TABLES, TableSpec
 from freightlens.sources.storage import Entry, Storage
 
 DIALECT = {"header": True, "encoding": "UTF-8", "escape": '"'}
+_KEEP_SPACES = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 COMPLETION_MARKER = "_SUCCESS"
 
 #: A file whose records span lines is read by one task, so written files are kept to this length.
@@ -52,13 +54,7 @@ def write_csv(rows: DataFrame, folder: str) -> None:
         rows.withColumns(times)
         .write.option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
         .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        .csv(
-            folder,
-            mode="overwrite",
-            ignoreLeadingWhiteSpace=False,
-            ignoreTrailingWhiteSpace=False,
-            **DIALECT,
-        )
+        .csv(folder, mode="overwrite", **DIALECT, **_KEEP_SPACES)
     )
 
 
@@ -106,11 +102,21 @@ def find_source_files(spark: SparkSession, folder: str) -> dict[str, list[Entry]
     return found
 
 
+def read_delivery(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The records of each source table in a folder, once all files and headers are found right."""
+    files = find_source_files(spark, folder)
+
+    def open_table(name: str) -> DataFrame:
+        return read_source_table(spark, [entry.path for entry in files[name]], SOURCE_TABLES[name])
+
+    return run_concurrently(spark, open_table, SOURCE_TABLES)
+
+
 def read_source_table(spark: SparkSession, paths: Sequence[str], spec: TableSpec) -> DataFrame:
-    """A source table's files as typed rows, with their ``file_name``.
+    """A source table's records as typed rows, with a ``record_id`` that sorts in file order.
 
-    ``record_text`` holds the text of a record that does not fit the schema, and is null otherwise.
-    The header may use either spelling, but has to list the table's columns in order.
+    A record that does not fit the schema has a ``reason`` and its ``record_text``. The header may
+    use either spelling, but has to list the table's columns in order.
     """
     header = spark.read.csv(list(paths), **DIALECT).columns
     if [spec.column_for(name) for name in header] != spec.columns:
@@ -119,7 +125,21 @@ def read_source_table(spark: SparkSession, paths: Sequence[str], spec: TableSpec
     rows = read_csv(
         spark, paths, schema, mode="PERMISSIVE", columnNameOfCorruptRecord="record_text"
     )
-    return rows.withColumn("file_name", F.col("_metadata.file_name"))
+    position = F.monotonically_increasing_id().alias("position")
+    return rows.select(
+        *spec.columns,
+        F.struct("_metadata.file_path", "_metadata.file_block_start", position).alias("record_id"),
+        F.lit(spec.name).alias("source_table"),
+        "_metadata.file_name",
+        "record_text",
+        F.when(F.col("record_text").isNotNull(), "unreadable").alias("reason"),
+    )
+
+
+def as_csv_record(columns: Sequence[str]) -> Column:
+    """The columns as the text of one CSV record."""
+    fields = F.struct(*(F.col(name).cast("string") for name in columns))
+    return F.to_csv(fields, DIALECT | _KEEP_SPACES)
 
 
 def write_source_table(rows: DataFrame, spec: TableSpec, folder: str) -> None:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import threading
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,6 +24,7 @@ class Warehouse:
         self.folder = self._storage.absolute(folder)
         self.namespace = namespace or f"marketplace_{_digest(self.folder)}"
         self.tables = Tables(spark, self.folder)
+        self._namespace_lock = threading.Lock()
 
     def qualified_name(self, name: str) -> str:
         return f"`{self.namespace}`.`{name}`"
@@ -31,9 +33,9 @@ class Warehouse:
         """Store ``rows`` in place of the table's earlier contents, and return the stored table."""
         path = table_path(self.folder, name)
         self._storage.require_replaceable(path)
-        self.spark.sql(
-            "CREATE DATABASE IF NOT EXISTS IDENTIFIER(?) LOCATION ?", [self.namespace, self.folder]
-        )
+        with self._namespace_lock:
+            statement = "CREATE DATABASE IF NOT EXISTS IDENTIFIER(?) LOCATION ?"
+            self.spark.sql(statement, [self.namespace, self.folder])
         rows.write.saveAsTable(self.qualified_name(name), "parquet", mode="overwrite", path=path)
         return self.spark.table(self.qualified_name(name))
 

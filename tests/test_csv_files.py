@@ -114,6 +114,29 @@ def test_files_load_with_either_header_and_bad_records_are_set_aside(spark, deli
     assert sorted(rejected) == [("o2,one,card,1,1",), ("o3,1",)]
 
 
+def test_constraints_on_files_keep_the_first_record_of_a_key(spark, delivery, tmp_path):
+    # Made up for the test: repeated keys, an orphan and a corrupted record.
+    header = "seller_id,seller_zip_code,seller_city,seller_state\n"
+    (delivery / "sellers_1.csv").write_text(header + 's,1,first,\ns,2," ""second"", ",\n')
+    (delivery / "sellers_2.csv").write_text(header + "s,3,third,\n" * 20 + "t,4\n")
+    with (delivery / "myshop_order_payments_dataset.csv").open("a") as file:
+        file.write("unknown,1,card,1,10.50\n")
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    report = load.load_files_with_constraints(str(delivery), warehouse)
+
+    assert [row for row in rows_of(report) if any(row[1:])] == [
+        ("order_payments", 0, 0, 0, 0, 1, 0),
+        ("sellers", 1, 1, 0, 0, 0, 21),
+    ]
+    assert rows_of(warehouse.tables.sellers) == [("s", "1", "first", None)]
+    assert dict(rows_of(warehouse.read(load.QUARANTINE), "record_text", "broken_rule")) == {
+        's,2," ""second"", ",': "duplicate_key",
+        "s,3,third,": "duplicate_key",
+        "t,4": "malformed",
+        "unknown,1,card,1,10.50": "orphaned",
+    }
+
+
 def test_a_wrong_header_stops_the_load_before_anything_is_written(spark, delivery, tmp_path):
     (delivery / "myshop_sellers_dataset.csv").write_text("seller_id,seller_state\n")
     with pytest.raises(ValueError, match="header of sellers"):

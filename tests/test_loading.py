@@ -99,7 +99,7 @@ def test_loading_stores_and_rejects_what_brute_force_does(spark, records, tmp_pa
 
 def test_constraints_are_enforced_as_brute_force_does(spark, records, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path))
-    report = load.load_with_constraints(records, warehouse)
+    report = load.load_records_with_constraints(records, warehouse)
 
     loaded, fates = csv_by_hand.load_with_constraints(records.collect())
     assert rows_of(report) == sorted(
