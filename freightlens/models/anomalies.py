@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from freightlens.functions.arithmetic import ratio_half_even
@@ -216,6 +216,39 @@ def anomaly_type_summary(
     )
 
 
+def anomaly_contributors(
+    category_daily: DataFrame, top: int = 3, settings: AnomalySettings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """The categories that moved each flagged day furthest from its 7-day mean, in its direction.
+
+    Over all categories, ``excess_orders`` adds up to the day's own distance from that mean.
+    """
+    daily = materialize(category_daily)
+    week_orders, week_days = rolling_total((), 7)
+    direction = F.when(F.col("daily_orders") * week_days < week_orders, -1).otherwise(1)
+    days = total_demand_features(daily).withColumns({"week_days": week_days, "sign": direction})
+    weeks = (
+        flag_anomalies(with_raw_scores(days, (), settings), (), settings)
+        .where("is_anomaly")
+        .select(F.col(DAY).alias("flagged_day"), "week_days", "sign")
+        .withColumn(DAY, F.explode(F.sequence(F.date_sub("flagged_day", 6), "flagged_day")))
+    )
+    on_the_day = F.sum(F.when(F.col(DAY) == F.col("flagged_day"), F.col("orders")).otherwise(0))
+    excess = (on_the_day * F.col("week_days") - F.sum("orders")) / F.col("week_days")
+    pull = F.col("sign") * F.col("excess_orders")
+    strongest_first = Window.partitionBy("flagged_day").orderBy(pull.desc(), "category")
+    return (
+        daily.withColumnRenamed("daily_orders", "orders")
+        .join(weeks, DAY)
+        .groupBy("flagged_day", "week_days", "sign", "category")
+        .agg(on_the_day.alias("daily_orders"), excess.alias("excess_orders"))
+        .withColumn("contribution_rank", F.row_number().over(strongest_first))
+        .where(F.col("contribution_rank") <= top)
+        .drop("week_days", "sign")
+        .withColumnRenamed("flagged_day", DAY)
+    )
+
+
 @dataclass(frozen=True)
 class AnomalyModel:
     """A fitted model of one series, as two tables, for scoring days that it has not seen."""

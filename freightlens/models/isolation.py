@@ -26,6 +26,8 @@ ship_with_tasks(__name__)
 
 #: A standardized feature that varies less than this within a node is taken to be constant there.
 MIN_FEATURE_RANGE = 1e-9
+#: Days descend all trees in blocks of this size, which keeps the work within the processor's cache.
+DAYS_PER_BLOCK = 64
 
 
 @dataclass(frozen=True)
@@ -161,12 +163,15 @@ def _choose_cuts(
 
 def _score(points: np.ndarray, forest: _Forest) -> np.ndarray:
     trees, inner_nodes = forest.cut.shape
-    day, node = np.arange(len(points)), np.arange(trees)[:, None]
-    for level in range(inner_nodes.bit_length()):
-        on_level = slice(2**level - 1, 2 ** (level + 1) - 1)
-        feature, cut = forest.feature[:, on_level].ravel(), forest.cut[:, on_level].ravel()
-        node = 2 * node + (_values(points, day, feature[node]) > cut[node])
-    return 2 ** -forest.path_length.take(node).mean(axis=0)
+    levels = [slice(2**n - 1, 2 ** (n + 1) - 1) for n in range(inner_nodes.bit_length())]
+    tests = [(forest.feature[:, level].ravel(), forest.cut[:, level].ravel()) for level in levels]
+    scores = np.empty(len(points))
+    for day in np.array_split(np.arange(len(points)), math.ceil(len(points) / DAYS_PER_BLOCK)):
+        node = np.arange(trees)
+        for feature, cut in tests:
+            node = 2 * node + (_values(points, day[:, None], feature[node]) > cut[node])
+        scores[day] = 2 ** -forest.path_length.take(node).mean(axis=1)
+    return scores
 
 
 def _values(points: np.ndarray, day: np.ndarray, feature: np.ndarray) -> np.ndarray:

@@ -173,3 +173,31 @@ def top_category_trend(
         .join(leaders, "category", "left_semi")
         .orderBy("category", F.asc_nulls_last("order_month"))
     )
+
+
+def seller_concentration(
+    orders: DataFrame, items: DataFrame, products: DataFrame, categories: DataFrame
+) -> DataFrame:
+    """How much each category's supply depends on a few sellers, most dependent first.
+
+    A seller's share is of the category's shipments for active orders. ``effective_sellers`` is the
+    number of equally large sellers that would be as concentrated: the inverse Herfindahl index.
+    """
+    sold = categorized_items(items.dropna(subset="seller_id"), products, categories)
+    total = F.sum("shipments")
+    squares = F.sum(F.pow("shipments", 2))
+    return (
+        items_per_order(sold, "category", "seller_id")
+        .join(order_grain(orders.where(is_active())), "order_id")
+        .groupBy("category", "seller_id")
+        .agg(F.count("*").alias("shipments"))
+        .groupBy("category")
+        .agg(
+            total.alias("total_shipments"),
+            F.count("*").alias("seller_count"),
+            F.min_by("seller_id", F.struct(-F.col("shipments"), "seller_id")).alias("top_seller"),
+            percentage(F.max("shipments"), total).alias("top_seller_pct"),
+            (F.pow(total, 2) / squares).alias("effective_sellers"),
+        )
+        .orderBy("effective_sellers", "category")
+    )

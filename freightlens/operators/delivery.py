@@ -5,10 +5,10 @@ An order is late if it arrives on a day after its promised date. One without a p
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from freightlens.functions.arithmetic import float_ratio, percentage, rounded_mean
+from freightlens.functions.arithmetic import exact, float_ratio, percentage, rounded_mean
 from freightlens.functions.bands import Bands
 from freightlens.functions.orders import (
     DELIVERY,
@@ -17,15 +17,19 @@ from freightlens.functions.orders import (
     PROMISE,
     PURCHASE,
     days_late,
+    is_active,
     is_completed,
+    is_dated,
     is_delivered,
     is_late,
     is_on_time,
     lead_seconds,
     mean_days,
+    order_columns,
     seconds_between,
     unrounded_mean_days,
 )
+from freightlens.operators.frames import with_group_stats
 from freightlens.operators.grain import (
     categorized_items,
     distinct_reviews,
@@ -33,6 +37,7 @@ from freightlens.operators.grain import (
     order_grain,
     pooled_mean,
 )
+from freightlens.runtime import materialize
 from freightlens.sources.schemas import HIGHEST_SCORE, LOWEST_SCORE
 
 # Product weight classes, by the weight in grams that they stay below.
@@ -200,3 +205,66 @@ def review_score_by_delay(orders: DataFrame, reviews: DataFrame) -> DataFrame:
         )
         .orderBy("days_late")
     )
+
+
+def promise_calibration(
+    orders: DataFrame, customers: DataFrame, target_on_time_pct: float = 95
+) -> DataFrame:
+    """By how many days each state's promises would have to move to just reach the on-time target.
+
+    A negative ``days_to_add`` means that customers could be promised an earlier date. Copies of an
+    order count once. Orders are first counted per day of delay, so little is left to sort.
+    """
+    promised = orders.where(is_completed() & F.col(PROMISE).isNotNull())
+    state = Window.partitionBy("customer_state")
+    arrived_by_then = F.sum("orders").over(state.orderBy("days_late"))
+    meets_target = 100 * arrived_by_then >= exact(target_on_time_pct) * F.sum("orders").over(state)
+    on_time = F.sum(F.when(F.col("days_late") <= 0, F.col("orders")).otherwise(0))
+    return (
+        order_grain(promised, "customer_id", "days_late")
+        .join(customers, "customer_id")
+        .groupBy("customer_state", "days_late")
+        .agg(F.count("*").alias("orders"))
+        .withColumn("sufficient_shift", F.when(meets_target, F.col("days_late")))
+        .groupBy("customer_state")
+        .agg(
+            F.sum("orders").alias("total_orders"),
+            percentage(on_time, F.sum("orders")).alias("on_time_rate_pct"),
+            F.min("sufficient_shift").alias("days_to_add"),
+        )
+    )
+
+
+def repeat_rate_by_first_delivery(
+    orders: DataFrame, customers: DataFrame, within_days: int = 180
+) -> DataFrame:
+    """Whether a late first delivery keeps buyers from coming back, by month of first purchase.
+
+    A buyer returns by placing an active order on a later day, within ``within_days`` of the first.
+    Buyers who have not yet had that long are left out. The first delivery was late if any order of
+    the first day was, and ``first_was_late`` is null if none of them has a known outcome.
+    """
+    # One row per buyer and day, so that the calendar bounds the rows of even the largest reseller.
+    shopping_days = materialize(
+        orders.where(is_active() & is_dated())
+        .join(customers, "customer_id")
+        .groupBy("customer_unique_id", *order_columns("order_date"))
+        .agg(F.max(F.when(is_delivered(), is_late())).alias("was_late"))
+    )
+    history = Window.partitionBy("customer_unique_id").orderBy("order_date")
+    days_to_next = F.datediff(F.lead("order_date").over(history), "order_date")
+    returned = F.count_if(F.col("days_to_next") <= within_days)
+    return (
+        with_group_stats(shopping_days, keys=(), last_day=F.max("order_date"))
+        .withColumns({"visit": F.row_number().over(history), "days_to_next": days_to_next})
+        .where((F.col("visit") == 1) & (F.datediff("last_day", "order_date") >= within_days))
+        .groupBy(
+            F.trunc("order_date", "month").alias("first_month"),
+            F.col("was_late").alias("first_was_late"),
+        )
+        .agg(
+            F.count("*").alias("buyers"),
+            returned.alias("returning_buyers"),
+            percentage(returned, F.count("*")).alias("repeat_rate_pct"),
+        )
+    )

@@ -96,6 +96,11 @@ def anomaly_type_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return anomalies.anomaly_type_summary(_category_daily(spark, data_dir))
 
 
+def anomaly_contributors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three categories that did most to make each flagged day unusual."""
+    return plain_numbers(anomalies.anomaly_contributors(_category_daily(spark, data_dir)))
+
+
 def anomaly_flags_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unusual days in each category's own demand, which the total can hide."""
     days = anomalies.series_anomalies(_category_daily(spark, data_dir), ["category"])

@@ -43,3 +43,11 @@ def top_category_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders and revenue of the five best-selling categories, month by month."""
     t = Tables(spark, data_dir)
     return plain_numbers(categories.top_category_trend(t.orders, t.items, t.products, t.categories))
+
+
+def category_seller_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each category's supply rests on its largest sellers."""
+    t = Tables(spark, data_dir)
+    return plain_numbers(
+        categories.seller_concentration(t.orders, t.items, t.products, t.categories)
+    )

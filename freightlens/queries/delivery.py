@@ -48,6 +48,18 @@ def review_score_by_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     return plain_numbers(delivery.review_score_by_delay(t.orders, t.reviews))
 
 
+def repeat_rate_by_first_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many buyers order again within 180 days, after a late and after a punctual start."""
+    t = Tables(spark, data_dir)
+    return plain_numbers(delivery.repeat_rate_by_first_delivery(t.orders, t.customers))
+
+
+def delivery_promise_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days to add to, or take from, each state's promises to keep 95% of them."""
+    t = Tables(spark, data_dir)
+    return plain_numbers(delivery.promise_calibration(t.orders, t.customers))
+
+
 def shipping_lane_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume, lateness and lead time percentiles from each seller state to each buyer state."""
     t = Tables(spark, data_dir)

@@ -10,17 +10,21 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from freightlens.runtime import run_concurrently
-from freightlens.sources.schemas import CATEGORIES, ORDERS, SOURCE_TABLES, TableSpec
+from freightlens.sources.csv_splitting import has_multiline_records, split_records
+from freightlens.sources.schemas import CATEGORIES, ORDERS, SOURCE_TABLES, TEXT, TableSpec
 from freightlens.sources.storage import Entry, Storage
 
 DIALECT = {"header": True, "encoding": "UTF-8", "escape": '"'}
 _KEEP_SPACES = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_ORIGIN = "_origin"
 COMPLETION_MARKER = "_SUCCESS"
 
-#: A file whose records span lines is read by one task, so written files are kept to this length.
+#: Written files are kept to this length, so that any reader can share them out between tasks.
 MAX_RECORDS_PER_FILE = 1_000_000
 #: A file up to this size is not worth splitting between tasks.
 SMALL_FILE_BYTES = 128 * 2**20
+#: Cutting multi-line records across tasks takes about this many times the work of a plain read.
+SPLITTING_COST = 12
 
 # What the shop system calls a table in its file names, where that is not the table's name.
 FILE_STEMS = {ORDERS.name: "orders", CATEGORIES.name: "product_category_name_translation"}
@@ -63,27 +67,58 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return Storage(spark).exists(f"{folder}/{COMPLETION_MARKER}")
 
 
+def read_header(spark: SparkSession, paths: Sequence[str]) -> list[str]:
+    return spark.read.csv(list(paths), **DIALECT).columns
+
+
 def read_csv(
-    spark: SparkSession, paths: Sequence[str], schema: T.StructType | None = None, **options: str
+    spark: SparkSession, paths: Sequence[str], schema: T.StructType | None = None
 ) -> DataFrame:
     """Read files or folders by position with ``schema``, or as text columns without one.
 
-    A record that does not fit fails the read, unless ``options`` name another ``mode``.
+    A record that does not fit fails the read.
     """
-    settings = {"mode": "FAILFAST", "multiLine": _may_span_lines(spark, paths), **options}
-    return spark.read.csv(list(paths), schema, **DIALECT, **settings)
+    if schema is None:
+        schema = T.StructType([T.StructField(name, TEXT) for name in read_header(spark, paths)])
+    return _read_records(spark, paths, schema, mode="FAILFAST").drop(_ORIGIN)
 
 
-def _may_span_lines(spark: SparkSession, paths: Sequence[str]) -> bool:
-    """Spark can split a large file between tasks only if every record is a single line."""
-    storage = Storage(spark)
-    if sum(storage.size(path) for path in paths) <= SMALL_FILE_BYTES:
-        return True
+def _read_records(
+    spark: SparkSession, paths: Sequence[str], schema: T.StructType, **options: str
+) -> DataFrame:
+    """Typed rows with their ``_ORIGIN``, a struct that has the file's path and sorts in file order.
+
+    Spark's reader splits a file between tasks only if every record is one line. A file with longer
+    records is cut up by ``split_records`` instead, where one task would hold up the whole cluster.
+    """
+    options = DIALECT | options
+    largest, total = _file_sizes(spark, paths)
+    is_large = largest > SMALL_FILE_BYTES
+    multiline = not is_large or has_multiline_records(spark, paths)
+    fair_share = total / spark.sparkContext.defaultParallelism
+    if is_large and multiline and largest > SPLITTING_COST * fair_share:
+        records = split_records(spark, paths).where("record_no > 0 AND record_text != ''")
+        return records.select(
+            F.inline(F.array(F.from_csv("record_text", schema.toDDL(), options))),
+            _origin(F.col("file_path"), F.lit(0), F.col("record_no")),
+        )
+    rows = spark.read.csv(list(paths), schema, multiLine=multiline, **options)
+    file, position = rows.metadataColumn("_metadata"), F.monotonically_increasing_id()
+    return rows.select("*", _origin(file.file_path, file.file_block_start, position))
+
+
+def _origin(path: Column, block: Column, position: Column) -> Column:
+    parts = [path.alias("file_path"), block.cast("bigint").alias("block"), position.alias("number")]
+    return F.struct(*parts).alias(_ORIGIN)
+
+
+def _file_sizes(spark: SparkSession, paths: Sequence[str]) -> tuple[int, int]:
+    """The bytes of the largest file and of all files. A small total stands in for both."""
+    total = sum(map(Storage(spark).size, paths))
+    if total <= SMALL_FILE_BYTES:
+        return total, total
     files = spark.read.format("binaryFile").load(list(paths))
-    if files.where(F.col("length") > SMALL_FILE_BYTES).count() == 0:
-        return True
-    leaves_quote_open = F.regexp_count("value", F.lit('"')) % 2 == 1
-    return not spark.read.text(list(paths)).where(leaves_quote_open).isEmpty()
+    return files.agg(F.max("length")).first()[0], total
 
 
 def find_source_files(spark: SparkSession, folder: str) -> dict[str, list[Entry]]:
@@ -118,19 +153,18 @@ def read_source_table(spark: SparkSession, paths: Sequence[str], spec: TableSpec
     A record that does not fit the schema has a ``reason`` and its ``record_text``. The header may
     use either spelling, but has to list the table's columns in order.
     """
-    header = spark.read.csv(list(paths), **DIALECT).columns
+    header = read_header(spark, paths)
     if [spec.column_for(name) for name in header] != spec.columns:
         raise ValueError(f"The header of {spec.name} is {header}, but should be {spec.columns}")
     schema = T.StructType(list(spec.schema)).add("record_text", "string")
-    rows = read_csv(
+    rows = _read_records(
         spark, paths, schema, mode="PERMISSIVE", columnNameOfCorruptRecord="record_text"
     )
-    position = F.monotonically_increasing_id().alias("position")
     return rows.select(
         *spec.columns,
-        F.struct("_metadata.file_path", "_metadata.file_block_start", position).alias("record_id"),
+        F.col(_ORIGIN).alias("record_id"),
         F.lit(spec.name).alias("source_table"),
-        "_metadata.file_name",
+        F.substring_index(f"{_ORIGIN}.file_path", "/", -1).alias("file_name"),
         "record_text",
         F.when(F.col("record_text").isNotNull(), "unreadable").alias("reason"),
     )

@@ -46,6 +46,14 @@ class CsvIngest(MicroBatchJob):
         return stream.where(F.col("source_table").isin(*SOURCE_TABLES))
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
+        # Every table takes its share from the same batch, which is read from its source once.
+        batch.persist()
+        try:
+            self._append(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    def _append(self, batch: DataFrame, batch_id: int) -> None:
         present = [row.source_table for row in batch.select("source_table").distinct().collect()]
         if not present:
             return

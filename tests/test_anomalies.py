@@ -2,7 +2,7 @@
 
 import math
 from collections import Counter
-from datetime import date
+from datetime import date, timedelta
 
 import numpy as np
 import pytest
@@ -100,6 +100,20 @@ def test_each_series_is_judged_alone_whatever_the_row_order(spark):
     assert too_short == [(False, None, "Normal")] * 3
 
 
+def test_the_category_behind_a_spike_or_an_outage_is_named_first(spark):
+    surging, failing = noisy_days([100]), noisy_days(seed=1) * 2
+    surging[100], failing[300] = 900, 0
+    series = {"surging": surging, "failing": failing, "steady": [1] * 400}
+    ranked = anomalies.anomaly_contributors(daily_series(spark, series), top=1)
+
+    leaders = {row.order_date: row[1:4] for row in ranked.collect()}
+    assert len(leaders) == 20
+    for name, day in (("surging", 100), ("failing", 300)):
+        orders = series[name]
+        excess = pytest.approx(orders[day] - orders[day - 6 : day + 1].mean())
+        assert leaders[date(2016, 9, 1) + timedelta(day)] == (name, orders[day], excess)
+
+
 def test_shown_means_round_halves_to_even(spark):
     flags = anomalies.anomaly_flags(daily_series(spark, {"a": [1, 1, 1, 2]}))
     assert rows_of(flags.orderBy("order_date"), "rolling_7d_avg")[-1] == (1.2,)

@@ -1,6 +1,7 @@
 """Writing CSV files and reading them back."""
 
 import csv
+import random
 
 import pytest
 
@@ -8,6 +9,7 @@ from freightlens import Tables
 from freightlens.plans import load
 from freightlens.queries.exports import reviews_csv_round_trip
 from freightlens.sources import csv_files
+from freightlens.sources.csv_splitting import split_records
 from freightlens.sources.schemas import REVIEWS, SOURCE_TABLES
 from freightlens.sources.warehouse import Warehouse
 from tests.builders import review, rows_of, table
@@ -34,16 +36,46 @@ def with_empty_as_null(rows):
     return [tuple(None if value == "" else value for value in row) for row in rows.collect()]
 
 
-@pytest.mark.parametrize("small_file_bytes", [0, 2**30])
+@pytest.fixture(params=["small files", "large files"])
+def reader(request, spark, monkeypatch):
+    """A session, to which in one of the two cases even the files of a test seem large."""
+    if request.param == "small files":
+        return spark
+    monkeypatch.setattr(csv_files, "SMALL_FILE_BYTES", 0)
+    monkeypatch.setattr(csv_files, "SPLITTING_COST", 0)
+    return session_with_blocks(spark, 20_000)
+
+
+def session_with_blocks(spark, size):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", size)
+    return session
+
+
 @pytest.mark.parametrize("files", [1, 5])
-def test_awkward_text_survives_a_round_trip(spark, tmp_path, monkeypatch, files, small_file_bytes):
-    monkeypatch.setattr(csv_files, "SMALL_FILE_BYTES", small_file_bytes)
+def test_awkward_text_survives_a_round_trip(spark, reader, tmp_path, files):
     reviews, folder = awkward_reviews(spark), str(tmp_path / "reviews")
     csv_files.write_csv(reviews.repartition(files), folder)
-    read_back = csv_files.read_csv(spark, [folder], REVIEWS.schema)
+    read_back = csv_files.read_csv(reader, [folder], REVIEWS.schema)
     assert_same_rows(read_back.collect(), with_empty_as_null(reviews))
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_records_are_found_wherever_the_blocks_of_a_file_are_cut(spark, tmp_path, line_end):
+    # Made up for the test: quoted text that looks like records, and stray quotes.
+    fields = ["a", "", '""', '"\n"', '"x,y\r\nz"', '"""\n"",""\n,"', '12" pizza', '"a"b"c']
+    fields.append('"' + "1,2,3\n" * 30 + '"')
+    rng = random.Random(4)
+    files = {name: [",".join(rng.choices(fields, k=3)) for _ in range(40)] for name in "ab"}
+    for name, records in files.items():
+        (tmp_path / name).write_bytes(line_end.join(records).encode())
+
+    found = split_records(session_with_blocks(spark, 61), [str(tmp_path)]).collect()
+    assert sorted((path[-1], number, text) for path, number, text in found) == [
+        (name, *record) for name, records in files.items() for record in enumerate(records)
+    ]
+
+
 def test_a_standard_reader_accepts_the_files(spark, tmp_path):
     csv_files.write_csv(awkward_reviews(spark), str(tmp_path / "reviews"))
     csv.field_size_limit(10**6)
@@ -62,9 +94,7 @@ def test_all_reviews_come_back_from_their_files(spark, small_dir):
 def test_a_large_file_of_single_lines_is_split_between_tasks(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(csv_files, "SMALL_FILE_BYTES", 0)
     (tmp_path / "large.csv").write_text("a,b\n" + '1,"x, ""y"""\n' * 1_000)
-    session = spark.newSession()
-    session.conf.set("spark.sql.files.maxPartitionBytes", "4096")
-    rows = csv_files.read_csv(session, [str(tmp_path / "large.csv")])
+    rows = csv_files.read_csv(session_with_blocks(spark, 4_096), [str(tmp_path / "large.csv")])
     assert rows.selectExpr("spark_partition_id()").distinct().count() > 1
     assert rows.collect() == [("1", 'x, "y"')] * 1_000
 
@@ -91,16 +121,16 @@ def delivery(tmp_path):
     return folder
 
 
-def test_files_load_with_either_header_and_bad_records_are_set_aside(spark, delivery, tmp_path):
+def test_files_load_with_either_header_and_bad_records_are_set_aside(reader, delivery, tmp_path):
     # Made up for the test: the last two payments are corrupted on purpose.
     with (delivery / "myshop_order_payments_dataset.csv").open("a") as file:
-        file.write('"007",1,card,,10.50\no2,one,card,1,1\no3,1\n')
+        file.write('"007",1,"gift\ncard",,10.50\no2,one,card,1,1\no3,1\n')
     with (delivery / "myshop_orders_dataset.csv").open("a") as file:
         file.write("007,c,created,2017-10-15 00:30:00,,,,2017-10-20 00:00:00\n")
     (delivery / "sellers_00001.csv").write_bytes(
         "﻿seller_id,seller_zip_code,seller_city,seller_state\r\ns,01037,São Paulo,SP\r\n".encode()
     )
-    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    warehouse = Warehouse(reader, str(tmp_path / "warehouse"))
     report = load.load_files(str(delivery), warehouse)
 
     assert rows_of(report.where("row_count > 0")) == [
@@ -109,7 +139,7 @@ def test_files_load_with_either_header_and_bad_records_are_set_aside(spark, deli
         ("shop_orders", 1, 0, 3),
     ]
     assert rows_of(warehouse.tables.sellers) == [("s", "01037", "São Paulo", "SP")]
-    assert rows_of(warehouse.tables.payments) == [("007", 1, "card", None, 10.5)]
+    assert rows_of(warehouse.tables.payments) == [("007", 1, "gift\ncard", None, 10.5)]
     rejected = rows_of(warehouse.read(load.QUARANTINE), "record_text")
     assert sorted(rejected) == [("o2,one,card,1,1",), ("o3,1",)]
 

@@ -33,6 +33,16 @@ def assert_ordered_bounds(rows):
     assert np.isfinite(rows.upper_bound).all()
 
 
+def test_fourier_terms_are_waves_over_the_days_since_1970(spark, messy_dir):
+    rows = forecasts.seasonality_features(spark, messy_dir).toPandas()
+    days = np.array([(day - date(1970, 1, 1)).days for day in rows.order_date])
+    for name, period, harmonics in (("weekly", 7, 3), ("yearly", 365.25, 10)):
+        for harmonic in range(1, harmonics + 1):
+            angle = 2 * np.pi * harmonic * days / period
+            assert np.allclose(rows[f"{name}_sin_{harmonic}"], np.sin(angle))
+            assert np.allclose(rows[f"{name}_cos_{harmonic}"], np.cos(angle))
+
+
 def test_planted_effects_are_recovered(spark):
     orders, trend = planted_demand()
     parts = forecast.decompose(daily_series(spark, {"a": orders}), KEYS).toPandas()

@@ -1,5 +1,7 @@
 """Every query that has a plain SQL statement returns what that statement returns."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from freightlens.queries.catalog import named_queries
@@ -17,11 +19,23 @@ WITHOUT_DATA = {
 }
 
 
+@pytest.fixture(scope="module", params=["small_dir", "messy_dir", "empty_dir"])
+def comparisons(spark, request):
+    """The running comparison of each selected query; small jobs leave room for several at once."""
+    data_dir = request.getfixturevalue(request.param)
+    selected = [test for test in request.session.items if "comparisons" in test.fixturenames]
+
+    def compare(name):
+        assert_matches_sql(QUERIES[name](spark, data_dir), plain_sql(name), data_dir)
+
+    with ThreadPoolExecutor(4) as pool:
+        names = sorted({test.callspec.params["name"] for test in selected})
+        yield {name: pool.submit(compare, name) for name in names}
+
+
 @pytest.mark.parametrize("name", STATED)
-@pytest.mark.parametrize("data", ["small_dir", "messy_dir", "empty_dir"])
-def test_query_matches_its_statement(spark, request, name, data):
-    data_dir = request.getfixturevalue(data)
-    assert_matches_sql(QUERIES[name](spark, data_dir), plain_sql(name), data_dir)
+def test_query_matches_its_statement(comparisons, name):
+    comparisons[name].result()
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - {*STATED, "load_source_files"}))
