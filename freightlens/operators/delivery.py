@@ -25,7 +25,6 @@ from freightlens.functions.orders import (
     is_on_time,
     lead_seconds,
     mean_days,
-    order_columns,
     seconds_between,
     unrounded_mean_days,
 )
@@ -244,12 +243,13 @@ def repeat_rate_by_first_delivery(
     Buyers who have not yet had that long are left out. The first delivery was late if any order of
     the first day was, and ``first_was_late`` is null if none of them has a known outcome.
     """
+    placed = orders.where(is_active() & is_dated())
     # One row per buyer and day, so that the calendar bounds the rows of even the largest reseller.
     shopping_days = materialize(
-        orders.where(is_active() & is_dated())
+        order_grain(placed, "customer_id", "order_date", "is_delivered", "is_late")
         .join(customers, "customer_id")
-        .groupBy("customer_unique_id", *order_columns("order_date"))
-        .agg(F.max(F.when(is_delivered(), is_late())).alias("was_late"))
+        .groupBy("customer_unique_id", "order_date")
+        .agg(F.max(F.when(F.col("is_delivered"), F.col("is_late"))).alias("was_late"))
     )
     history = Window.partitionBy("customer_unique_id").orderBy("order_date")
     days_to_next = F.datediff(F.lead("order_date").over(history), "order_date")

@@ -237,9 +237,9 @@ def seller_state_performance(
     on_time_rate = percentage(
         F.count_if(counts & F.col("is_on_time")), F.count_if(counts & F.col("is_delivered"))
     )
-    sales = items.join(sellers, "seller_id")
     return (
-        items_per_order(sales, "seller_state", "seller_id", gross=gross_amount())
+        _shipments(items)
+        .join(sellers, "seller_id")
         .join(_reviewed_orders(orders, reviews), "order_id")
         .withColumn("counts_order", F.row_number().over(same_order_and_state) == 1)
         .groupBy("seller_state")
