@@ -47,7 +47,8 @@ class ForecastSettings:
     interval_width: float = 0.80
     #: How freely the trend may bend.
     changepoint_prior_scale: float = 0.1
-    weekly_prior_scale: float = 10.0
+    #: The expected size of a weekly wave, as a share of the trend. It only binds sparse series.
+    weekly_prior_scale: float = 0.5
     #: The expected size of the slowest yearly wave; faster ones are expected to be smaller. With
     #: under two years of history, a wide prior lets yearly waves and trend trade off wildly.
     yearly_prior_scale: float = 0.05

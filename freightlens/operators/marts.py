@@ -2,7 +2,7 @@
 
 In the executive, seller and regional marts, an order's money counts once for each of its reviews.
 To count it once, pass ``grain.latest_reviews(reviews)``, or see ``facts.exec_kpis_per_order``.
-Marts are not sorted; the exports put them in order.
+Marts are not sorted; the named queries and the exports put them in order.
 """
 
 from __future__ import annotations

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from freightlens.operators import facts, marts
 from freightlens.operators.frames import row_counts
@@ -16,32 +17,33 @@ from freightlens.sources.warehouse import Warehouse
 def mart_exec_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The executive mart: orders, service, revenue, reviews and customers per month."""
     t = Tables(spark, data_dir)
-    return plain_numbers(marts.exec_kpis(t.orders, t.payments, t.reviews))
+    return plain_numbers(marts.exec_kpis(t.orders, t.payments, t.reviews).orderBy("order_month"))
 
 
 def mart_seller_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seller mart: sales, service, score, tier and rank per seller."""
     t = Tables(spark, data_dir)
-    return plain_numbers(marts.seller_scorecard(t.sellers, t.items, t.orders, t.reviews))
+    mart = marts.seller_scorecard(t.sellers, t.items, t.orders, t.reviews)
+    return plain_numbers(mart.orderBy("performance_rank", "seller_id"))
 
 
 def mart_regional_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """The regional mart: demand, revenue, lateness and reviews per state."""
     t = Tables(spark, data_dir)
-    return plain_numbers(marts.regional_demand(t.orders, t.customers, t.payments, t.reviews))
+    mart = marts.regional_demand(t.orders, t.customers, t.payments, t.reviews)
+    return plain_numbers(mart.orderBy(F.desc_nulls_first("total_revenue"), "state"))
 
 
 def mart_category_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily mart that both models read: orders and revenue per day and category."""
     t = Tables(spark, data_dir)
-    return plain_numbers(marts.category_daily(t.orders, t.items, t.products, t.categories))
+    mart = marts.category_daily(t.orders, t.items, t.products, t.categories)
+    return plain_numbers(mart.orderBy("order_date", "category"))
 
 
 def regional_state_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The regional mart with the full name of each state."""
-    t = Tables(spark, data_dir)
-    regional = marts.regional_demand(t.orders, t.customers, t.payments, t.reviews)
-    return plain_numbers(marts.with_state_names(regional))
+    return marts.with_state_names(mart_regional_demand(spark, data_dir))
 
 
 def build_reporting_marts(

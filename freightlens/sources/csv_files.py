@@ -26,8 +26,11 @@ SMALL_FILE_BYTES = 128 * 2**20
 #: Cutting multi-line records across tasks takes about this many times the work of a plain read.
 SPLITTING_COST = 12
 
-# What the shop system calls a table in its file names, where that is not the table's name.
-FILE_STEMS = {ORDERS.name: "orders", CATEGORIES.name: "product_category_name_translation"}
+# What the shop system calls each table's file, after a prefix with the name of the shop.
+SHOP_FILE_NAMES = {table: f"{table}_dataset" for table in SOURCE_TABLES} | {
+    ORDERS.name: "orders_dataset",
+    CATEGORIES.name: "product_category_name_translation",
+}
 
 
 class MissingTablesError(FileNotFoundError):
@@ -129,9 +132,8 @@ def find_source_files(spark: SparkSession, folder: str) -> dict[str, list[Entry]
     """
     entries = Storage(spark).entries(folder)
     found = {}
-    for table in SOURCE_TABLES:
-        stem = FILE_STEMS.get(table, table)
-        file_name = re.compile(rf"([^_.].*_)?({table}|{stem})(_dataset|_\d+)?\.csv(\.gz)?")
+    for table, shop_name in SHOP_FILE_NAMES.items():
+        file_name = re.compile(rf"({table}|([^_.].*_)?{shop_name})(_\d+)?\.csv(\.gz)?")
         found[table] = [entry for entry in entries if file_name.fullmatch(entry.name)]
     require_all_tables(table for table, files in found.items() if files)
     return found

@@ -116,8 +116,8 @@ def delivery(tmp_path):
     folder.mkdir()
     for name, spec in SOURCE_TABLES.items():
         header = ",".join(spec.source_headers.get(column, column) for column in spec.columns)
-        stem = csv_files.FILE_STEMS.get(name, name)
-        (folder / f"myshop_{stem}_dataset.csv").write_text(f"{header}\n")
+        (folder / f"myshop_{csv_files.SHOP_FILE_NAMES[name]}.csv").write_text(f"{header}\n")
+    (folder / "former_sellers.csv").write_text("not,part\nof,it\n")
     return folder
 
 
