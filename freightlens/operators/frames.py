@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+MAX_BROADCAST_BYTES = 32 * 2**20
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack DataFrames by column name; a column that one of them lacks is null there."""
@@ -30,6 +32,15 @@ def row_counts(
     ).orderBy(name)
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Measure whether materialized rows are small enough to send to every executor.
+
+    Spark cannot tell their size in advance, and would shuffle the other side of a join to find out.
+    """
+    (size,) = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
+    return (size or 0) <= MAX_BROADCAST_BYTES
+
+
 def join_groups(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -18,7 +18,7 @@ from freightlens.functions.orders import (
     is_dated,
     unrounded_mean_days,
 )
-from freightlens.operators.frames import join_groups
+from freightlens.operators.frames import fits_broadcast, join_groups
 from freightlens.operators.grain import distinct_items, items_per_order, order_grain
 from freightlens.operators.ordering import exact_quantiles
 from freightlens.runtime import materialize
@@ -88,6 +88,8 @@ def delay_by_distance(
     A shipment is what one seller sends for one order.
     """
     positions = materialize(zip_code_positions(geolocation))
+    if fits_broadcast(positions):
+        positions = F.broadcast(positions)
 
     def located(parties: DataFrame, role: str, name: str) -> DataFrame:
         known = positions.toDF(f"{role}_zip_code", name)

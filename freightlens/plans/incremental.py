@@ -12,6 +12,7 @@ from freightlens.operators.changes import (
     latest_versions,
     version_struct,
 )
+from freightlens.operators.frames import fits_broadcast
 from freightlens.operators.grain import categorized_items, order_grain
 from freightlens.operators.marts import daily_sales
 from freightlens.runtime import materialize
@@ -50,18 +51,25 @@ class OrderStore:
         )
         is_newer = F.col("stored_version").isNull() | (version_struct() > F.col("stored_version"))
         # The semi join lets Spark filter the stored orders as it scans them if the batch is small.
-        winners = materialize(
-            incoming.join(known.join(incoming, "order_id", "left_semi"), "order_id", "left").where(
-                is_newer
-            )
-        )
+        affected = known.join(incoming, "order_id", "left_semi")
+        winners = materialize(incoming.join(affected, "order_id", "left").where(is_newer))
         old_and_new = F.explode(F.array_compact(F.array("stored_month", self.table.period)))
         months = periods_of(winners, old_and_new)
         if months:
-            untouched = self.table.read(months).join(winners, "order_id", "left_anti")
-            self.table.replace(untouched.unionByName(winners.select(*stored.columns)), months)
+            self._rewrite(months, winners.select(*stored.columns))
         return months
 
+    def _rewrite(self, months: set[str], winners: DataFrame) -> None:
+        stored, replaced = self.table.read(months), winners.select("order_id")
+        if fits_broadcast(replaced):
+            # The other orders go straight from their old files to the new ones, without a shuffle.
+            others = stored.join(F.broadcast(replaced), "order_id", "left_anti")
+            rows = others.unionByName(self.table.by_period(winners))
+            self.table.replace(rows, months, arranged=True)
+        else:
+            others = stored.join(replaced, "order_id", "left_anti")
+            self.table.replace(others.unionByName(winners), months)
+
     def catch_up(self, updates: DataFrame) -> None:
         """Merge a long feed one month of receipt at a time, so that a stop loses little work."""
         received = month_period(day_of("received_at"))

@@ -95,15 +95,25 @@ class VersionedTable:
         ]
         return self.spark.read.schema(StructType.fromJson(current.schema)).parquet(*paths)
 
+    def by_period(self, rows: DataFrame) -> DataFrame:
+        """Arrange rows for writing: small periods in few tasks, large ones split over many."""
+        return rows.withColumn(PERIOD, self.period).hint("rebalance", PERIOD).drop(PERIOD)
+
     def replace(
-        self, rows: DataFrame, periods: Collection[str] | None = None, **notes: Any
+        self,
+        rows: DataFrame,
+        periods: Collection[str] | None = None,
+        *,
+        arranged: bool = False,
+        **notes: Any,
     ) -> None:
         """Make ``rows`` the contents of the table, or of the given periods.
 
         A period that is named but gets no rows is emptied. ``notes`` are saved in the same step as
-        the data, so they can record exactly which input the table reflects.
+        the data, so they can record exactly which input the table reflects. Rows are first put
+        through ``by_period``, unless they come ``arranged``.
         """
-        written = self._write(rows)
+        written = self._write(rows if arranged or self.period is None else self.by_period(rows))
         if periods is not None and not written.keys() <= set(periods):
             raise ValueError(f"Rows lie outside the periods to replace: {sorted(written)}")
         current = self.latest()
@@ -137,9 +147,7 @@ class VersionedTable:
         if self.period is None:
             rows.write.parquet(path)
             return {WHOLE_TABLE: fresh}
-        # Rebalancing gathers small periods into few files and splits large ones over many tasks.
-        by_period = rows.withColumn(PERIOD, self.period).hint("rebalance", PERIOD)
-        by_period.write.partitionBy(PERIOD).parquet(path)
+        rows.withColumn(PERIOD, self.period).write.partitionBy(PERIOD).parquet(path)
         return {
             entry.name.removeprefix(f"{PERIOD}="): f"{fresh}/{entry.name}"
             for entry in self._period_folders(path)

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from freightlens import Tables
+from freightlens.operators import frames
 from freightlens.plans.incremental import CategoryDailyMart, OrderStore
 from freightlens.queries.plain_sql import plain_sql
 from freightlens.runtime import shared_folder
@@ -46,7 +47,11 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
-def test_merging_in_any_order_and_twice_gives_the_same_table(spark, messy_dir, tmp_path):
+@pytest.mark.parametrize("broadcast_bytes", [0, 2**20], ids=["large batches", "small batches"])
+def test_merging_in_any_order_and_twice_gives_the_same_table(
+    spark, messy_dir, tmp_path, monkeypatch, broadcast_bytes
+):
+    monkeypatch.setattr(frames, "MAX_BROADCAST_BYTES", broadcast_bytes)
     tables, store = Tables(spark, messy_dir), OrderStore(spark, str(tmp_path))
     store.load_snapshot(tables.orders)
     for remainder in (2, 0, 1):
