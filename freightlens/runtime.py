@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import posixpath
 import sys
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
+from urllib.parse import urlparse
 
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -30,7 +32,8 @@ def shared_folder(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder shared by the whole cluster")
         folder = tempfile.mkdtemp(prefix="freightlens-")
-    if not context.getCheckpointDir():
+    # The context takes up the setting by itself only if it was made before Spark started.
+    if posixpath.normpath(urlparse(folder).path) not in (context.getCheckpointDir() or ""):
         context.setCheckpointDir(folder)
     return folder
 

@@ -9,7 +9,7 @@ from freightlens.functions.orders import SECONDS_PER_HOUR, day_of, hour_of, seco
 from freightlens.runtime import materialize
 from freightlens.sources.schemas import ORDER_UPDATES
 from freightlens.sources.versioned import BatchLog, VersionedTable, month_period, periods_of
-from freightlens.streaming.base import MicroBatchJob, has_applied
+from freightlens.streaming.base import MicroBatchJob, has_applied, thin_copies
 
 SLOT = ("hour_start", "order_status")
 
@@ -42,7 +42,8 @@ class StatusActivityStream(MicroBatchJob):
         # A watermark needs an instant. Wall-clock times are read as UTC, which has no gaps.
         epoch = F.lit("1970-01-01").cast("timestamp_ntz")
         return (
-            stream.withColumn("receipt", F.timestamp_seconds(seconds_between(epoch, "received_at")))
+            thin_copies(stream)
+            .withColumn("receipt", F.timestamp_seconds(seconds_between(epoch, "received_at")))
             .withWatermark("receipt", self._receipt_slack)
             .dropDuplicatesWithinWatermark(["update_id"])
         )

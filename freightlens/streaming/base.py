@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -20,6 +22,21 @@ def resumable(stream: DataFrame, folder: str, every: str | None) -> DataStreamWr
     return stream.writeStream.options(checkpointLocation=f"{folder}/checkpoint").trigger(**trigger)
 
 
+def thin_copies(stream: DataFrame) -> DataFrame:
+    """Drop copies of a row that are read together, ahead of a stateful deduplication.
+
+    That step does not combine rows before its shuffle, so a flood of copies would all reach the
+    one task that holds their key.
+    """
+
+    def distinct_rows(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks:
+            groups = pa.table(chunk).group_by(chunk.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return stream.mapInArrow(distinct_rows, stream.schema)
+
+
 def has_applied(table: VersionedTable, batch_id: int) -> bool:
     """Whether ``table`` already reflects the batch, going by the ``batch_id`` noted with it."""
     return table.note("batch_id", default=-1) >= batch_id

@@ -15,7 +15,7 @@ from freightlens.functions.orders import (
     order_columns,
     seconds_between,
 )
-from freightlens.streaming.base import resumable
+from freightlens.streaming.base import resumable, thin_copies
 
 ANSWER = "review_answer_timestamp"
 #: An order's reviews are spread over this many join keys, in case it has very many.
@@ -35,12 +35,14 @@ def late_order_reviews(orders: DataFrame, reviews: DataFrame, within_days: int =
     late = (
         orders.where(is_delivered() & is_late())
         .select("order_id", *order_columns(DELIVERY, "days_late"))
+        .transform(thin_copies)
         .distinct()
         .withColumn("salt", F.explode(F.lit(list(range(SALTS)))))
     )
     poor = (
         reviews.where(F.col("review_score").isin(*POOR_SCORES) & F.col(ANSWER).isNotNull())
         .select("order_id", "review_id", "review_score", ANSWER)
+        .transform(thin_copies)
         .distinct()
         .withColumn("salt", F.pmod(F.hash("review_id"), F.lit(SALTS)))
     )

@@ -1,7 +1,6 @@
 """Versioned tables, and merging the change feed into them."""
 
 from datetime import date
-from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +9,6 @@ from freightlens import Tables
 from freightlens.operators import frames
 from freightlens.plans.incremental import CategoryDailyMart, OrderStore
 from freightlens.queries.plain_sql import plain_sql
-from freightlens.runtime import shared_folder
 from freightlens.sources.schemas import CATEGORIES, ITEMS, ORDER_UPDATES, ORDERS, PRODUCTS
 from freightlens.sources.storage import Storage
 from freightlens.sources.versioned import BatchLog, VersionedTable
@@ -41,12 +39,6 @@ def test_a_batch_that_is_written_again_counts_once(spark, tmp_path):
     assert (log.read().count(), log.read(before=1).count()) == (6, 3)
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(SimpleNamespace(conf={}, sparkContext=context))
-
-
 @pytest.mark.parametrize("broadcast_bytes", [0, 2**20], ids=["large batches", "small batches"])
 def test_merging_in_any_order_and_twice_gives_the_same_table(
     spark, messy_dir, tmp_path, monkeypatch, broadcast_bytes

@@ -21,6 +21,7 @@ from freightlens.sources.schemas import (
     REVIEWS,
 )
 from freightlens.streaming.activity import StatusActivityStream
+from freightlens.streaming.base import thin_copies
 from freightlens.streaming.demand import AnomalyScoringStream, CategoryDailyStream
 from freightlens.streaming.follow_ups import LateOrderReviewsStream
 from freightlens.streaming.ingest import CsvIngest
@@ -169,6 +170,12 @@ def test_orders_fall_overdue_with_time_and_leave_with_a_newer_version(spark, lan
     assert rows_of(job.read(), "order_id", "days_overdue") == [("later", 2)]
 
 
+def test_a_flood_of_copies_is_thinned_before_the_shuffle(spark):
+    rows = [order("a", None, "2017-10-15 00:30"), order("b", "", promised="2017-10-15")]
+    flood = table(spark, ORDERS, rows * 2_000).coalesce(1)
+    assert sorted(thin_copies(flood).collect()) == table(spark, ORDERS, rows).collect()
+
+
 def test_updates_count_once_and_late_ones_are_set_aside(spark, landing, folder):
     changed, version = "2017-10-15 00:30", order("a", None)
     timely = update(1, changed, version, received_at="2017-10-16 00:30")
