@@ -1,8 +1,8 @@
 """Parquet tables for jobs that change stored data and may be stopped at any moment.
 
 Spark's own overwrite removes the old files before the new ones are complete, and cannot write to
-a path that it is reading. These two tables avoid that by only ever writing to fresh folders. Each
-expects one writer at a time.
+a path that it is reading. These two tables avoid that by giving each version or batch a folder of
+its own. Each expects one writer at a time.
 """
 
 from __future__ import annotations
