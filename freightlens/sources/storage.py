@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -59,6 +61,17 @@ class Storage:
             if len(spark_files) < len(files.listStatus(location)):
                 raise FileExistsError(f"{folder} holds other files and will not be replaced")
 
+    @contextmanager
+    def temporary_folder(self, parent: str) -> Iterator[str]:
+        """Make a new folder below ``parent``, and remove that folder again after use."""
+        folder = f"{parent}/scratch-{uuid.uuid4().hex}"
+        files, location = self._resolve(folder)
+        files.mkdirs(location)
+        try:
+            yield folder
+        finally:
+            files.delete(location, True)
+
     def read_text(self, path: str) -> str:
         files, location = self._resolve(path)
         stream = files.open(location)
