@@ -34,12 +34,13 @@ from freightlens.sources.staging import Staging
 
 ship_with_tasks(__name__)
 
+HOT_OCCURRENCES = 50_000
 MAX_HOT_PHRASES = 1_000_000
 SLICE_BYTES = 2 << 20
 
 
 def find_repeats(
-    documents: DataFrame, min_bytes: int = 100, hot_occurrences: int = 50_000
+    documents: DataFrame, min_bytes: int = 100, hot_occurrences: int = HOT_OCCURRENCES
 ) -> DataFrame:
     """``doc_id`` and ``spans`` of the documents that repeat something.
 
@@ -65,14 +66,16 @@ def find_repeats(
         return staging.result(_merge_spans(spans))
 
 
-def cut_repeats(documents: DataFrame, min_bytes: int = 100) -> DataFrame:
+def cut_repeats(
+    documents: DataFrame, min_bytes: int = 100, hot_occurrences: int = HOT_OCCURRENCES
+) -> DataFrame:
     """Per input row: ``doc_id``, ``n_bytes``, the ``spans`` of ``find_repeats`` and ``kept_bytes``.
 
     A null text counts as empty. The kept bytes may hold parts of characters.
     """
     rows = documents.select("doc_id", text_or_empty().cast("binary").alias("bytes"))
     spans = F.coalesce("spans", F.array())
-    return rows.join(find_repeats(documents, min_bytes), "doc_id", "left").select(
+    return rows.join(find_repeats(documents, min_bytes, hot_occurrences), "doc_id", "left").select(
         "doc_id",
         F.length("bytes").cast("long").alias("n_bytes"),
         spans.alias("spans"),
