@@ -31,8 +31,7 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load a folder of CSV files into the nine source tables."""
-    job = load.load_files_with_constraints if args.constraints else load.load_files
-    return job(args.input_dir, _warehouse(spark, args))
+    return load.load_files(args.input_dir, _warehouse(spark, args), args.constraints)
 
 
 def _audit(spark: SparkSession, args: argparse.Namespace) -> DataFrame:

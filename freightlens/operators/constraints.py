@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from freightlens.functions.bands import first_match
 from freightlens.operators.frames import union_all
 from freightlens.operators.quality import unmatched_count
-from freightlens.runtime import materialize
 from freightlens.sources.schemas import SOURCE_TABLES, TableSpec
+from freightlens.sources.staging import Staging
 
 #: Why a record can be kept out of its table, in the order in which the rules are applied.
 BROKEN_RULES = ("malformed", "null_key", "bad_score", "orphaned", "duplicate_key")
@@ -62,14 +62,16 @@ def _violation_counts(spec: TableSpec, tables: Mapping[str, DataFrame]) -> Itera
         yield unmatched_count(rows.where(F.col(key).isNotNull()), tables[parent], key, f"fk_{key}")
 
 
-def with_broken_rule(
-    records: DataFrame, spec: TableSpec, parents: Mapping[str, DataFrame]
-) -> DataFrame:
-    """Add ``broken_rule`` to parsed records: the first of ``BROKEN_RULES`` that applies, or null.
+def enforce_constraints(
+    records: DataFrame, spec: TableSpec, parents: Mapping[str, DataFrame], staging: Staging
+) -> tuple[DataFrame, DataFrame]:
+    """The table's rows, and the other records with their ``broken_rule``, the first that applies.
 
     ``records`` has the table's columns, a ``record_id`` and the ``reason`` why parsing failed, if
     it did. ``parents`` holds the tables already loaded, so rejections cascade. Of the otherwise
     sound records that share a key, the one with the least ``record_id`` is kept.
+
+    Only keys are joined and only the verdicts on faulty records are stored, not the records' text.
     """
     checked, orphaned = records, []
     for key, parent in spec.foreign_keys.items():
@@ -84,21 +86,15 @@ def with_broken_rule(
             (_any_of(orphaned), "orphaned"),
         ]
     )
-    judged = materialize(checked.select(*records.columns, broken_rule.alias("broken_rule")))
-    if not spec.primary_key:
-        return judged
-
-    # The winners are joined back by record id, which stays evenly spread however often a key
-    # is repeated.
-    winners = (
-        judged.where(F.col("broken_rule").isNull())
-        .groupBy(*spec.primary_key)
-        .agg(F.min("record_id").alias("record_id"))
-        .select("record_id", F.lit(True).alias("is_first"))
-    )
-    duplicate = F.when(F.col("is_first").isNull(), "duplicate_key")
-    return materialize(
-        judged.join(winners, "record_id", "left")
-        .withColumn("broken_rule", F.coalesce("broken_rule", duplicate))
-        .drop("is_first")
-    )
+    faults = checked.select("record_id", *spec.primary_key, broken_rule.alias("broken_rule"))
+    if spec.primary_key:
+        judged = staging.scratch(faults)
+        candidates = judged.where(F.col("broken_rule").isNull())
+        # The winners are matched by record id, which stays evenly spread however often a key is
+        # repeated.
+        winners = candidates.groupBy(*spec.primary_key).agg(F.min("record_id").alias("record_id"))
+        losers = candidates.join(winners, "record_id", "left_anti")
+        faults = judged.unionByName(losers.withColumn("broken_rule", F.lit("duplicate_key")))
+    faults = staging.scratch(faults.select("record_id", "broken_rule").dropna(subset="broken_rule"))
+    sound = records.join(faults, "record_id", "left_anti").select(*spec.columns)
+    return sound, records.drop(*spec.columns).join(faults, "record_id")

@@ -1,4 +1,4 @@
-"""Exact ranks and quantiles that never sort a whole group in one task."""
+"""Exact ranks, running totals and quantiles that never sort a whole group in one task."""
 
 from __future__ import annotations
 
@@ -25,6 +25,27 @@ def with_rank(rows: DataFrame, score: str, name: str, keys: Sequence[str] = ())
     return join_groups(rows, ties.select(*keys, score, rank.alias(name)), [*keys, score])
 
 
+def with_total_before(
+    rows: DataFrame, keys: Sequence[str], zone: Column, order: Column, amount: Column
+) -> DataFrame:
+    """Add ``total_before``: the ``amount`` of the rows earlier in ``order``, which has no ties.
+
+    ``zone`` rises with the order and cuts each group into pieces. Only a piece, or the totals of
+    a group's pieces, is ever sorted in one task. ``rows`` is read twice.
+    """
+    zoned = rows.withColumns({"_zone": zone, "_amount": amount})
+    in_group = Window.partitionBy(*keys).orderBy("_zone")
+    starts = (
+        zoned.groupBy(*keys, "_zone")
+        .agg(F.sum("_amount").alias("_size"))
+        .select(*keys, "_zone", (F.sum("_size").over(in_group) - F.col("_size")).alias("_start"))
+    )
+    in_zone = F.sum("_amount").over(Window.partitionBy(*keys, "_zone").orderBy(order))
+    placed = zoned.withColumn("_before", in_zone - F.col("_amount"))
+    total = (F.col("_start") + F.col("_before")).alias("total_before")
+    return join_groups(placed, starts, [*keys, "_zone"]).select(*rows.columns, total)
+
+
 def exact_quantiles(
     rows: DataFrame,
     keys: Sequence[str],

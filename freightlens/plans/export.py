@@ -104,7 +104,7 @@ def export_all(warehouse: Warehouse, folder: str) -> None:
 
 def read_export(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """An export as it is on storage, with all columns as text."""
-    return read_csv(spark, [f"{folder}/{name}"])
+    return read_csv(spark, f"{folder}/{name}")
 
 
 def export_manifest(
@@ -112,7 +112,7 @@ def export_manifest(
 ) -> DataFrame:
     """Whether each expected export is there, and its rows, columns and bytes as read back.
 
-    An export that was stopped halfway counts as missing.
+    A folder without the mark of a finished write counts as missing.
     """
 
     def describe(name: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """Loading a CSV delivery into the nine source tables, replacing what they held.
 
-A delivery is either a folder of files or a table of raw records. After a load, every record must
-be found in a table or in the quarantine.
+A delivery is a folder of files, a table of text blocks or a table of raw records. All go through
+the same strict parser, once, and are staged by table and outcome. After a load, every line must be
+found in a record, and every record in a table or in the quarantine.
 """
 
 from __future__ import annotations
@@ -10,21 +11,28 @@ import logging
 from collections.abc import Mapping, Sequence
 from graphlib import TopologicalSorter
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from freightlens.operators.constraints import BROKEN_RULES, with_broken_rule
+from freightlens.operators.constraints import BROKEN_RULES, enforce_constraints
 from freightlens.operators.frames import row_counts, union_all
-from freightlens.runtime import materialize, run_concurrently
-from freightlens.sources.csv_files import as_csv_record, read_delivery, require_all_tables
+from freightlens.runtime import run_concurrently
+from freightlens.sources.csv_files import find_source_files, require_all_tables
+from freightlens.sources.csv_headers import diagnose_lines
+from freightlens.sources.csv_lines import lines_of_blocks, lines_of_files
 from freightlens.sources.csv_records import (
+    SKIPPED,
     accepted_rows,
     diagnose,
     is_data_record,
     rejected_records,
+    stage_records,
+    tables_in,
     typed_records,
 )
 from freightlens.sources.schemas import SOURCE_TABLES
+from freightlens.sources.staging import Staging
 from freightlens.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -36,79 +44,103 @@ class RowCountError(RuntimeError):
     """The stored and the rejected rows do not add up to the delivery."""
 
 
-def load_records(records: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Load every well-formed raw record, without enforcing keys.
+def load_records(records: DataFrame, warehouse: Warehouse, constraints: bool = False) -> DataFrame:
+    """Load every well-formed raw record.
 
     Returns each table's ``row_count``, ``rejected_count`` and ``null_values``. If a table has no
     file at all, nothing is replaced.
-    """
-    delivered = _count_delivery(records)
-    require_all_tables(delivered)
-    diagnosed = diagnose(records)
-
-    def store(name: str) -> None:
-        if name == QUARANTINE:
-            warehouse.replace(name, rejected_records(diagnosed))
-        else:
-            warehouse.replace(name, accepted_rows(diagnosed, SOURCE_TABLES[name]))
-
-    run_concurrently(warehouse.spark, store, [*SOURCE_TABLES, QUARANTINE])
-    return _load_report(warehouse, delivered)
-
-
-def load_files(input_dir: str, warehouse: Warehouse) -> DataFrame:
-    """Load a folder of CSV files, without enforcing keys. Reports like ``load_records``."""
-    sources = read_delivery(warehouse.spark, input_dir)
-    unreadable = F.col("reason").isNotNull()
 
-    def load_table(name: str) -> tuple[int, DataFrame]:
-        rows, columns = sources[name], SOURCE_TABLES[name].columns
-        delivered = rows.count()
-        stored = warehouse.replace(name, rows.where(~unreadable).select(*columns))
-        # The files are parsed a second time only if records are missing. That pass has to keep
-        # all columns, since Spark finds no fault in a field that it skips.
-        complete = stored.count() == delivered
-        rejected = rows.limit(0) if complete else materialize(rows.where(unreadable))
-        return delivered, rejected.drop(*columns)
-
-    loaded = run_concurrently(warehouse.spark, load_table, SOURCE_TABLES)
-    warehouse.replace(QUARANTINE, union_all(rejected for _, rejected in loaded.values()))
-    return _load_report(warehouse, {name: count for name, (count, _) in loaded.items()})
-
-
-def load_records_with_constraints(records: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Load only the raw records that keep every key and check.
-
-    Returns, for each table, the number ``loaded`` and the number charged to each broken rule. A
-    table that the delivery has no records for ends up empty.
+    With ``constraints``, only the records that keep every key and check are loaded, and a table
+    without a file ends up empty. The report then has the number ``loaded`` and the number charged
+    to each broken rule.
     """
-    diagnosed = diagnose(records)
-    parsed = {name: typed_records(diagnosed, spec) for name, spec in SOURCE_TABLES.items()}
-    return _enforce_constraints(parsed, _count_delivery(records), warehouse)
+    known = records.where(F.col("source_table").isin(*SOURCE_TABLES))
+    delivered = dict(known.groupBy("source_table").agg(F.count_if(is_data_record())).collect())
+    if not constraints:
+        require_all_tables(delivered)
+    with Staging(warehouse.spark, "load") as staging:
+        staged = stage_records(diagnose(records), staging, keep_text=constraints)
+        return _store(staged, delivered, warehouse, staging, constraints)
+
+
+def load_files(input_dir: str, warehouse: Warehouse, constraints: bool = False) -> DataFrame:
+    """Load a folder of CSV files like ``load_records``. A missing file or column stops the load."""
+    files = find_source_files(warehouse.spark, input_dir)
+    paths = {table: [entry.path for entry in entries] for table, entries in files.items()}
+    with Staging(warehouse.spark, "load") as staging:
+        lines = lines_of_files(warehouse.spark, paths, staging)
+        return _load_lines(lines, diagnose_lines(lines, staging), warehouse, staging, constraints)
+
+
+def load_blocks(blocks: DataFrame, warehouse: Warehouse, constraints: bool = False) -> DataFrame:
+    """Load files that come as blocks of text. A file with a faulty header is quarantined whole."""
+    blocks = blocks.where(F.col("source_table").isin(*SOURCE_TABLES))
+    require_all_tables(tables_in(blocks))
+    with Staging(warehouse.spark, "load") as staging:
+        lines = lines_of_blocks(blocks, staging)
+        diagnosed = diagnose_lines(lines, staging, stop_at_bad_header=False)
+        return _load_lines(lines, diagnosed, warehouse, staging, constraints)
+
+
+def _load_lines(
+    lines: DataFrame,
+    diagnosed: DataFrame,
+    warehouse: Warehouse,
+    staging: Staging,
+    constraints: bool,
+) -> DataFrame:
+    staged = stage_records(diagnosed, staging, keep_text=constraints)
+    records = F.count_if(F.col("outcome") != SKIPPED)
+    counts = staged.groupBy("source_table").agg(F.sum("n_lines"), records).collect()
+    in_records, physical = sum(spanned for _, spanned, _ in counts), lines.count()
+    if in_records != physical:
+        raise RowCountError(f"The records hold {in_records} of the delivery's {physical} lines")
+    delivered = {table: count for table, _, count in counts}
+    return _store(staged, delivered, warehouse, staging, constraints)
+
+
+def _store(
+    staged: DataFrame,
+    delivered: Mapping[str, int],
+    warehouse: Warehouse,
+    staging: Staging,
+    constraints: bool,
+) -> DataFrame:
+    if constraints:
+        report = _store_sound(staged, warehouse, staging)
+        return _verified(report, delivered, "loaded", BROKEN_RULES)
+    return _verified(_store_all(staged, warehouse), delivered, "row_count", ["rejected_count"])
 
 
-def load_files_with_constraints(input_dir: str, warehouse: Warehouse) -> DataFrame:
-    """Load a folder of CSV files the way of ``load_records_with_constraints``."""
-    sources = read_delivery(warehouse.spark, input_dir)
-    delivered = run_concurrently(warehouse.spark, lambda name: sources[name].count(), sources)
-    return _enforce_constraints(sources, delivered, warehouse)
+def _store_all(staged: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Store every accepted record, and count what the tables and the quarantine then hold."""
 
+    def store(name: str) -> DataFrame:
+        if name == QUARANTINE:
+            stored = warehouse.replace(name, rejected_records(staged))
+            return stored.select(F.col("source_table").alias("table_name"))
+        stored = warehouse.replace(name, accepted_rows(staged, SOURCE_TABLES[name]))
+        nulls = sum(F.col(column).isNull().cast("int") for column in stored.columns)
+        return stored.select(F.lit(name).alias("table_name"), nulls.alias("nulls"))
+
+    tables = run_concurrently(warehouse.spark, store, [*SOURCE_TABLES, QUARANTINE])
+    rows = union_all(tables.values())
+    return rows.groupBy("table_name").agg(
+        F.count("nulls").alias("row_count"),
+        F.count_if(F.col("nulls").isNull()).alias("rejected_count"),
+        F.zeroifnull(F.sum("nulls")).alias("null_values"),
+    )
 
-def _enforce_constraints(
-    parsed: Mapping[str, DataFrame], delivered: Mapping[str, int], warehouse: Warehouse
-) -> DataFrame:
-    """Load the tables in waves, parents before their children."""
-    broken_rule = F.col("broken_rule")
+
+def _store_sound(staged: DataFrame, warehouse: Warehouse, staging: Staging) -> DataFrame:
+    """Store the records that keep every constraint, in waves, parents before their children."""
 
     def load_table(name: str) -> DataFrame:
         spec = SOURCE_TABLES[name]
         parents = {parent: warehouse.read(parent) for parent in spec.foreign_keys.values()}
-        judged = with_broken_rule(parsed[name], spec, parents)
-        warehouse.replace(name, judged.where(broken_rule.isNull()).select(*spec.columns))
-        # Spark's CSV reader keeps the text of unreadable records only.
-        text = F.coalesce("record_text", as_csv_record(spec.columns))
-        rejected = judged.where(broken_rule.isNotNull()).withColumn("record_text", text)
-        return rejected.drop(*spec.columns)
+        sound, broken = enforce_constraints(typed_records(staged, spec), spec, parents, staging)
+        warehouse.replace(name, sound)
+        return broken
 
     pending = TopologicalSorter(
         {name: spec.foreign_keys.values() for name, spec in SOURCE_TABLES.items()}
@@ -122,49 +154,23 @@ def _enforce_constraints(
     charges = (
         warehouse.replace(QUARANTINE, union_all(rejected))
         .groupBy(F.col("source_table").alias("table_name"))
-        .agg(*(F.count_if(broken_rule == rule).alias(rule) for rule in BROKEN_RULES))
+        .agg(*(F.count_if(F.col("broken_rule") == rule).alias(rule) for rule in BROKEN_RULES))
     )
     loaded = row_counts(warehouse.tables.source_tables(), count="loaded")
-    report = loaded.join(charges, "table_name", "left").fillna(0)
-    return _verified(report, delivered, "loaded", BROKEN_RULES)
-
-
-def _count_delivery(records: DataFrame) -> dict[str, int]:
-    """The number of records of each source table that has a file."""
-    counts = (
-        records.where(F.col("source_table").isin(*SOURCE_TABLES))
-        .groupBy("source_table")
-        .agg(F.count_if(is_data_record()))
-    )
-    return dict(counts.collect())
-
-
-def _load_report(warehouse: Warehouse, delivered: Mapping[str, int]) -> DataFrame:
-    stored = union_all(
-        rows.agg(
-            F.lit(name).alias("table_name"),
-            F.count("*").alias("row_count"),
-            sum(F.count("*") - F.count(column) for column in rows.columns).alias("null_values"),
-        )
-        for name, rows in warehouse.tables.source_tables().items()
-    )
-    rejected = warehouse.read(QUARANTINE).groupBy(F.col("source_table").alias("table_name")).count()
-    report = stored.join(rejected, "table_name", "left").select(
-        "table_name", "row_count", F.zeroifnull("count").alias("rejected_count"), "null_values"
-    )
-    return _verified(report, delivered, "row_count", ["rejected_count"])
+    return loaded.join(charges, "table_name", "left").fillna(0)
 
 
 def _verified(
     report: DataFrame, delivered: Mapping[str, int], stored: str, rejected: Sequence[str]
 ) -> DataFrame:
-    """Check the nine rows of a report against the delivery, and log the total."""
-    report = materialize(report)
-    tables = report.collect()
+    """A report with a row for each of the nine tables, checked against the delivery."""
+    found = {row.table_name: row.asDict() for row in report.collect()}
+    zeros = dict.fromkeys(report.columns, 0)
+    tables = [found.get(name, zeros | {"table_name": name}) for name in sorted(SOURCE_TABLES)]
     for table in tables:
         accounted = table[stored] + sum(table[column] for column in rejected)
-        expected = delivered.get(table.table_name, 0)
+        expected = delivered.get(table["table_name"], 0)
         if accounted != expected:
-            raise RowCountError(f"{table.table_name}: found {accounted} of {expected} records")
+            raise RowCountError(f"{table['table_name']}: found {accounted} of {expected} records")
     log.info("Loaded %d rows into %d tables", sum(table[stored] for table in tables), len(tables))
-    return report.orderBy("table_name")
+    return report.sparkSession.createDataFrame(pa.Table.from_pylist(tables))

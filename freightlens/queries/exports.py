@@ -8,7 +8,7 @@ from freightlens.plans import export
 from freightlens.plans.publish import build_mart, publish_marts
 from freightlens.queries.presentation import plain_numbers
 from freightlens.runtime import new_work_folder
-from freightlens.sources.csv_files import read_csv, write_csv
+from freightlens.sources.csv_files import read_source_table, write_csv
 from freightlens.sources.schemas import REVIEWS
 from freightlens.sources.tables import Tables
 from freightlens.sources.warehouse import Warehouse
@@ -50,4 +50,4 @@ def reviews_csv_round_trip(
     folder = output_dir or new_work_folder(spark, "reviews")
     path = f"{folder}/{REVIEWS.name}.csv"
     write_csv(Tables(spark, data_dir).reviews, path)
-    return plain_numbers(read_csv(spark, [path], REVIEWS.schema))
+    return plain_numbers(read_source_table(spark, [path], REVIEWS))

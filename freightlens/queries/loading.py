@@ -8,8 +8,13 @@ from freightlens.operators.frames import row_counts
 from freightlens.plans import load
 from freightlens.queries.presentation import plain_numbers
 from freightlens.runtime import new_work_folder, run_concurrently
-from freightlens.sources.csv_records import accepted_rows, diagnose, rejected_records
-from freightlens.sources.schemas import ORDERS, PRODUCTS, SOURCE_TABLES
+from freightlens.sources.csv_records import (
+    accepted_rows,
+    accepted_rows_of_all_tables,
+    diagnose,
+    rejected_records,
+)
+from freightlens.sources.schemas import ORDERS, SOURCE_TABLES
 from freightlens.sources.tables import Tables
 from freightlens.sources.warehouse import Warehouse
 
@@ -27,7 +32,13 @@ def load_with_constraints(
 ) -> DataFrame:
     """Load only the raw records that keep every constraint, and count the rest by broken rule."""
     warehouse = Warehouse(spark, output_dir or new_work_folder(spark, "warehouse"))
-    return load.load_records_with_constraints(Tables(spark, data_dir).csv_records, warehouse)
+    return load.load_records(Tables(spark, data_dir).csv_records, warehouse, constraints=True)
+
+
+def load_csv_blocks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load whole CSV files from another system, stored as blocks of text, and verify the counts."""
+    warehouse = Warehouse(spark, output_dir or new_work_folder(spark, "warehouse"))
+    return load.load_blocks(Tables(spark, data_dir).csv_blocks, warehouse)
 
 
 def conform_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,10 +46,10 @@ def conform_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return accepted_rows(diagnose(Tables(spark, data_dir).csv_records), ORDERS, "record_id")
 
 
-def conform_schema(spark: SparkSession, data_dir: str, table: str = PRODUCTS.name) -> DataFrame:
-    """The well-formed raw records of any source table, with its column names and types."""
+def conform_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The well-formed raw records of all nine tables, each under its own typed columns."""
     diagnosed = diagnose(Tables(spark, data_dir).csv_records)
-    return plain_numbers(accepted_rows(diagnosed, SOURCE_TABLES[table], "record_id"))
+    return plain_numbers(accepted_rows_of_all_tables(diagnosed, "record_id", "source_table"))
 
 
 def rejected_csv_records(spark: SparkSession, data_dir: str) -> DataFrame:

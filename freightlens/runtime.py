@@ -80,7 +80,7 @@ def ship_with_tasks(module_name: str) -> None:
 
 
 def broadcast_model(spark: SparkSession, model: Item) -> Callable[[], Item]:
-    """Send a model of bounded size, with its code, once to each executor. Call the result in a task."""
+    """Send a bounded model, with its code, once to each executor. A task calls the result."""
     shipped = spark.sparkContext.broadcast(cloudpickle.dumps(model))
     return lambda: cloudpickle.loads(shipped.value)
 

@@ -5,26 +5,22 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from freightlens.runtime import run_concurrently
-from freightlens.sources.csv_splitting import has_multiline_records, split_records
-from freightlens.sources.schemas import CATEGORIES, ORDERS, SOURCE_TABLES, TEXT, TableSpec
+from freightlens.sources.csv_headers import diagnose_lines
+from freightlens.sources.csv_lines import lines_of_files
+from freightlens.sources.csv_records import accepted_rows, rejected_records, stage_records
+from freightlens.sources.schemas import CATEGORIES, ORDERS, SOURCE_TABLES, TableSpec
+from freightlens.sources.staging import Staging
 from freightlens.sources.storage import Entry, Storage
 
 DIALECT = {"header": True, "encoding": "UTF-8", "escape": '"'}
 _KEEP_SPACES = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-_ORIGIN = "_origin"
 COMPLETION_MARKER = "_SUCCESS"
 
 #: Written files are kept to this length, so that any reader can share them out between tasks.
 MAX_RECORDS_PER_FILE = 1_000_000
-#: A file up to this size is not worth splitting between tasks.
-SMALL_FILE_BYTES = 128 * 2**20
-#: Cutting multi-line records across tasks takes about this many times the work of a plain read.
-SPLITTING_COST = 12
 
 # What the shop system calls each table's file, after a prefix with the name of the shop.
 SHOP_FILE_NAMES = {table: f"{table}_dataset" for table in SOURCE_TABLES} | {
@@ -50,19 +46,20 @@ def require_all_tables(delivered: Iterable[str]) -> None:
 def write_csv(rows: DataFrame, folder: str) -> None:
     """Write ``rows`` as the part files of ``folder``, in place of any earlier ones.
 
-    Each file has a header, and sorted rows keep their order from one file to the next.
+    Each file has a header, and sorted rows keep their order from one file to the next. If the
+    write fails, the earlier files stay as they are.
     """
-    Storage(rows.sparkSession).require_replaceable(folder)
     # As text, a time shows fractions of a second only if it has any.
     times = {
         name: F.col(name).cast("string") for name, kind in rows.dtypes if kind == "timestamp_ntz"
     }
-    (
-        rows.withColumns(times)
-        .write.option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
-        .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        .csv(folder, mode="overwrite", **DIALECT, **_KEEP_SPACES)
-    )
+    with Storage(rows.sparkSession).replacing(folder) as draft:
+        (
+            rows.withColumns(times)
+            .write.option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
+            .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+            .csv(draft, lineSep="\n", **DIALECT, **_KEEP_SPACES)
+        )
 
 
 def is_complete(spark: SparkSession, folder: str) -> bool:
@@ -70,58 +67,13 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return Storage(spark).exists(f"{folder}/{COMPLETION_MARKER}")
 
 
-def read_header(spark: SparkSession, paths: Sequence[str]) -> list[str]:
-    return spark.read.csv(list(paths), **DIALECT).columns
-
-
-def read_csv(
-    spark: SparkSession, paths: Sequence[str], schema: T.StructType | None = None
-) -> DataFrame:
-    """Read files or folders by position with ``schema``, or as text columns without one.
+def read_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """What ``write_csv`` has written, with all columns as text.
 
-    A record that does not fit fails the read.
+    Its part files are of bounded length and well formed, so Spark's own reader takes one per task.
+    Files from anywhere else belong to the strict loader.
     """
-    if schema is None:
-        schema = T.StructType([T.StructField(name, TEXT) for name in read_header(spark, paths)])
-    return _read_records(spark, paths, schema, mode="FAILFAST").drop(_ORIGIN)
-
-
-def _read_records(
-    spark: SparkSession, paths: Sequence[str], schema: T.StructType, **options: str
-) -> DataFrame:
-    """Typed rows with their ``_ORIGIN``, a struct that has the file's path and sorts in file order.
-
-    Spark's reader splits a file between tasks only if every record is one line. A file with longer
-    records is cut up by ``split_records`` instead, where one task would hold up the whole cluster.
-    """
-    options = DIALECT | options
-    largest, total = _file_sizes(spark, paths)
-    is_large = largest > SMALL_FILE_BYTES
-    multiline = not is_large or has_multiline_records(spark, paths)
-    fair_share = total / spark.sparkContext.defaultParallelism
-    if is_large and multiline and largest > SPLITTING_COST * fair_share:
-        records = split_records(spark, paths).where("record_no > 0 AND record_text != ''")
-        return records.select(
-            F.inline(F.array(F.from_csv("record_text", schema.toDDL(), options))),
-            _origin(F.col("file_path"), F.lit(0), F.col("record_no")),
-        )
-    rows = spark.read.csv(list(paths), schema, multiLine=multiline, **options)
-    file, position = rows.metadataColumn("_metadata"), F.monotonically_increasing_id()
-    return rows.select("*", _origin(file.file_path, file.file_block_start, position))
-
-
-def _origin(path: Column, block: Column, position: Column) -> Column:
-    parts = [path.alias("file_path"), block.cast("bigint").alias("block"), position.alias("number")]
-    return F.struct(*parts).alias(_ORIGIN)
-
-
-def _file_sizes(spark: SparkSession, paths: Sequence[str]) -> tuple[int, int]:
-    """The bytes of the largest file and of all files. A small total stands in for both."""
-    total = sum(map(Storage(spark).size, paths))
-    if total <= SMALL_FILE_BYTES:
-        return total, total
-    files = spark.read.format("binaryFile").load(list(paths))
-    return files.agg(F.max("length")).first()[0], total
+    return spark.read.csv(folder, multiLine=True, lineSep="\n", mode="FAILFAST", **DIALECT)
 
 
 def find_source_files(spark: SparkSession, folder: str) -> dict[str, list[Entry]]:
@@ -139,43 +91,14 @@ def find_source_files(spark: SparkSession, folder: str) -> dict[str, list[Entry]
     return found
 
 
-def read_delivery(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """The records of each source table in a folder, once all files and headers are found right."""
-    files = find_source_files(spark, folder)
-
-    def open_table(name: str) -> DataFrame:
-        return read_source_table(spark, [entry.path for entry in files[name]], SOURCE_TABLES[name])
-
-    return run_concurrently(spark, open_table, SOURCE_TABLES)
-
-
 def read_source_table(spark: SparkSession, paths: Sequence[str], spec: TableSpec) -> DataFrame:
-    """A source table's records as typed rows, with a ``record_id`` that sorts in file order.
-
-    A record that does not fit the schema has a ``reason`` and its ``record_text``. The header may
-    use either spelling, but has to list the table's columns in order.
-    """
-    header = read_header(spark, paths)
-    if [spec.column_for(name) for name in header] != spec.columns:
-        raise ValueError(f"The header of {spec.name} is {header}, but should be {spec.columns}")
-    schema = T.StructType(list(spec.schema)).add("record_text", "string")
-    rows = _read_records(
-        spark, paths, schema, mode="PERMISSIVE", columnNameOfCorruptRecord="record_text"
-    )
-    return rows.select(
-        *spec.columns,
-        F.col(_ORIGIN).alias("record_id"),
-        F.lit(spec.name).alias("source_table"),
-        F.substring_index(f"{_ORIGIN}.file_path", "/", -1).alias("file_name"),
-        "record_text",
-        F.when(F.col("record_text").isNotNull(), "unreadable").alias("reason"),
-    )
-
-
-def as_csv_record(columns: Sequence[str]) -> Column:
-    """The columns as the text of one CSV record."""
-    fields = F.struct(*(F.col(name).cast("string") for name in columns))
-    return F.to_csv(fields, DIALECT | _KEEP_SPACES)
+    """The typed rows of one table's files, of any size; an error if any record is faulty."""
+    with Staging(spark, spec.name) as staging:
+        lines = lines_of_files(spark, {spec.name: paths}, staging)
+        staged = stage_records(diagnose_lines(lines, staging), staging)
+        if faulty := rejected_records(staged).select("file_name", "record_no", "reason").first():
+            raise ValueError("{0} cannot be read after {1} lines: {2}".format(*faulty))
+        return staging.result(accepted_rows(staged, spec))
 
 
 def write_source_table(rows: DataFrame, spec: TableSpec, folder: str) -> None:

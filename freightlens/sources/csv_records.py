@@ -7,6 +7,8 @@ has to be told about those, so records are checked here with built-in column fun
 from __future__ import annotations
 
 import json
+from collections import defaultdict
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +26,8 @@ from freightlens.sources.schemas import (
 )
 
 HEADER_RECORD_NO = 0
+FILE = ("source_table", "file_name")
+ACCEPTED, REJECTED, SKIPPED = "accepted", "rejected", "skipped"
 
 #: A record that could not be loaded, and why.
 REJECTED_SCHEMA = (
@@ -34,69 +38,130 @@ REJECTED_SCHEMA = (
 # linear time and no stack, however long the text.
 _FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
 _WELL_QUOTED = rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
+_ENDS_RECORD = rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\r?\z"
+_ENDS_INSIDE = rf'\A(?:(?:{_FIELD}),)*+"(?:[^"]++|"")*+\z'
 
 _WHOLE = r"-?[0-9]+"
 _FRACTIONAL = rf"{_WHOLE}(?:\.[0-9]+)?"
 _DAY = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _CLOCK = r" [0-9]{2}:[0-9]{2}:[0-9]{2}"
-# How a value of each type has to be written.
-_FORMATS = {
-    T.ShortType(): _WHOLE,
-    INTEGER: _WHOLE,
-    AMOUNT: _FRACTIONAL,
-    DEGREES: _FRACTIONAL,
-    TIME: _DAY + _CLOCK,
-    T.DateType(): rf"{_DAY}(?:{_CLOCK})?",
-}
+_FRACTION = r"(?:\.[0-9]{1,6})?"
+
+
+def _formats(clock: str = _CLOCK) -> dict[T.DataType, str]:
+    """How a value of each type has to be written."""
+    return {
+        T.ShortType(): _WHOLE,
+        INTEGER: _WHOLE,
+        AMOUNT: _FRACTIONAL,
+        DEGREES: _FRACTIONAL,
+        TIME: _DAY + clock,
+        T.DateType(): rf"{_DAY}(?:{clock})?",
+    }
 
 
 def is_data_record() -> Column:
     return F.col("record_no") != HEADER_RECORD_NO
 
 
-def diagnose(records: DataFrame) -> DataFrame:
-    """The source tables' records with their ``fields``, and a ``reason`` if they cannot be loaded.
+def tables_in(rows: DataFrame) -> list[str]:
+    """Which of the nine tables some records or lines belong to."""
+    return [row.source_table for row in rows.select("source_table").distinct().collect()]
+
+
+def quoting(line: Column) -> list[Column]:
+    """How a line can take part in a record of several lines.
 
-    The reason is ``bad_quoting``, ``field_count`` or ``bad_value``; for the last, ``bad_column``
-    names the leftmost offender. Fields are taken by position, whatever the header calls them. All
-    tables are checked in the same pass.
+    ``opens``: as a record's first line, it ends inside a quoted field. ``closes``: begun inside
+    one, it ends the record (true), breaks the rules of quoting (false) or ends inside again (null).
     """
-    layout = F.try_element_at(_layouts(), F.col("source_table"))
-    offenders = F.filter(
-        layout.typed, lambda column: ~_is_valid(F.get("fields", column.position), column.type)
-    )
-    complete = F.size("fields") == layout.width
-    reason = first_match(
-        [
-            (F.col("fields").isNull(), "bad_quoting"),
-            (~complete, "field_count"),
-            (F.col("bad_column").isNotNull(), "bad_value"),
+    quoted, continued = line.contains('"'), F.concat(F.lit('"'), line)
+    closes = F.when(quoted & ~continued.rlike(_ENDS_INSIDE), continued.rlike(_ENDS_RECORD))
+    return [(quoted & line.rlike(_ENDS_INSIDE)).alias("opens"), closes.alias("closes")]
+
+
+def diagnose(
+    records: DataFrame, header: Column | None = None, fractional_seconds: bool = False
+) -> DataFrame:
+    """The source tables' records with their ``outcome``, ``fields`` and ``reason``, in one pass.
+
+    A record is rejected for ``bad_quoting``, its ``field_count`` or a ``bad_value``; for the last,
+    ``bad_column`` names the table's first offender. Headers are skipped.
+
+    Fields are taken by position, unless ``header`` has the column ``names`` of the record's file
+    and the ``positions`` of the table's columns among them. Then empty lines are skipped too, and
+    a ``repeated_header`` and the records under a ``bad_header`` are rejected.
+    """
+    layout, written = table_layout(), F.col("as_written")
+    fields, width, skipped, header_faults = written, layout.width, ~is_data_record(), []
+    if header is not None:
+        fields = F.transform(header["positions"], lambda position: F.get(written, position))
+        width, skipped = F.size(header["names"]), skipped | (F.col("record_text") == "")
+        header_faults = [
+            (header["positions"].isNull(), "bad_header"),
+            (written == header["names"], "repeated_header"),
         ]
+    formats = _formats(_CLOCK + _FRACTION * fractional_seconds)
+    offenders = F.filter(
+        layout.typed, lambda c: ~_is_valid(F.get("fields", c.position), c.type, formats)
     )
+    complete = F.size(written) == width
+    faults = [
+        (written.isNull(), "bad_quoting"),
+        (~complete, "field_count"),
+        (F.col("bad_column").isNotNull(), "bad_value"),
+    ]
+    outcome = first_match([(skipped, SKIPPED), (F.col("reason").isNull(), ACCEPTED)], REJECTED)
     return (
-        records.where(F.col("source_table").isin(*SOURCE_TABLES) & is_data_record())
-        .withColumn("fields", _computed_once(_split_fields(F.col("record_text"))))
+        records.where(F.col("source_table").isin(*SOURCE_TABLES))
+        .withColumn("as_written", _computed_once(split_fields(F.col("record_text"))))
+        .withColumn("fields", _computed_once(fields))
         .withColumn("bad_column", _computed_once(F.when(complete, F.get(offenders, 0)["name"])))
-        .select(*records.columns, "fields", reason.alias("reason"), "bad_column")
+        .withColumn("reason", first_match([*header_faults, *faults]))
+        .select(*records.columns, "fields", "reason", "bad_column", outcome.alias("outcome"))
     )
 
 
+def stage_records(diagnosed: DataFrame, staging: Staging, keep_text: bool = False) -> DataFrame:
+    """Store diagnosed records by table and outcome, so that each reader finds only its own share.
+
+    Accepted records lose their text, unless a later check may still have to quarantine them.
+    """
+    if not keep_text:
+        rejected_text = F.when(F.col("outcome") == REJECTED, F.col("record_text"))
+        diagnosed = diagnosed.withColumn("record_text", rejected_text)
+    return staging.scratch(diagnosed, "source_table", "outcome").select(*diagnosed.columns)
+
+
 def typed_records(diagnosed: DataFrame, spec: TableSpec) -> DataFrame:
-    """One table's diagnosed records, with its typed columns in place of the fields."""
+    """One table's accepted and rejected records, with its typed columns in place of the fields."""
     texts = {name: F.get("fields", position) for position, name in enumerate(spec.columns)}
-    own = diagnosed.where(F.col("source_table") == spec.name)
-    return conform_schema(own.withColumns(texts).drop("fields"), spec)
+    own = diagnosed.where((F.col("source_table") == spec.name) & (F.col("outcome") != SKIPPED))
+    return conform_schema(own.withColumns(texts).drop("fields", "outcome"), spec)
 
 
 def accepted_rows(diagnosed: DataFrame, spec: TableSpec, *origin: str) -> DataFrame:
     """One table's loadable records as its rows, after the ``origin`` columns of the record."""
-    loadable = diagnosed.where(F.col("reason").isNull())
+    loadable = diagnosed.where(F.col("outcome") == ACCEPTED)
     return typed_records(loadable, spec).select(*origin, *spec.columns)
 
 
+def accepted_rows_of_all_tables(diagnosed: DataFrame, *origin: str) -> DataFrame:
+    """The loadable records under the columns of all nine tables; those of other tables are null."""
+    sources = defaultdict(list)
+    for spec in SOURCE_TABLES.values():
+        for position, column in enumerate(spec.schema):
+            sources[column].append((F.col("source_table") == spec.name, position))
+    typed = [
+        _typed(F.get("fields", first_match(positions)), column.dataType).alias(column.name)
+        for column, positions in sources.items()
+    ]
+    return diagnosed.where(F.col("outcome") == ACCEPTED).select(*origin, *typed)
+
+
 def rejected_records(diagnosed: DataFrame) -> DataFrame:
     """The records that cannot be loaded, with their text and the reason."""
-    return diagnosed.where(F.col("reason").isNotNull()).select(*REJECTED_SCHEMA.names)
+    return diagnosed.where(F.col("outcome") == REJECTED).select(*REJECTED_SCHEMA.names)
 
 
 def conform_schema(texts: DataFrame, spec: TableSpec) -> DataFrame:
@@ -105,9 +170,11 @@ def conform_schema(texts: DataFrame, spec: TableSpec) -> DataFrame:
     Headers may have either spelling; columns that the table does not know are left alone.
     """
     renamed = texts.toDF(*map(spec.column_for, texts.columns))
-    return renamed.withColumns(
-        {c.name: F.nullif(c.name, F.lit("")).try_cast(c.dataType) for c in spec.schema}
-    )
+    return renamed.withColumns({c.name: _typed(F.col(c.name), c.dataType) for c in spec.schema})
+
+
+def _typed(text: Column, data_type: T.DataType) -> Column:
+    return F.nullif(text, F.lit("")).try_cast(data_type.simpleString())
 
 
 def _computed_once(value: Column) -> Column:
@@ -115,27 +182,30 @@ def _computed_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
-def _layouts() -> Column:
-    """A constant map from each table to its width and those of its columns that are not text."""
+def table_layout() -> Column:
+    """The ``width``, header ``spellings`` and ``typed`` columns of a record's source table."""
     layouts = {
         name: {
             "width": len(spec.columns),
+            "spellings": [[name, spec.source_headers.get(name, name)] for name in spec.columns],
             "typed": [
                 {"name": column.name, "position": position, "type": column.dataType.simpleString()}
                 for position, column in enumerate(spec.schema)
-                if column.dataType in _FORMATS
+                if column.dataType in _formats()
             ],
         }
         for name, spec in SOURCE_TABLES.items()
     }
-    layout = "struct<width: int, typed: array<struct<name: string, position: int, type: string>>>"
-    return F.from_json(F.lit(json.dumps(layouts)), f"map<string, {layout}>")
+    typed = "array<struct<name: string, position: int, type: string>>"
+    layout = f"struct<width: int, spellings: array<array<string>>, typed: {typed}>"
+    by_table = F.from_json(F.lit(json.dumps(layouts)), f"map<string, {layout}>")
+    return F.try_element_at(by_table, F.col("source_table"))
 
 
-def _is_valid(text: Column, type_name: Column) -> Column:
+def _is_valid(text: Column, type_name: Column, formats: Mapping[T.DataType, str]) -> Column:
     """Whether a field is empty, or written the way its type demands and within its range."""
     rules = [(text == "", True)]
-    for data_type, pattern in _FORMATS.items():
+    for data_type, pattern in formats.items():
         # A cast to a date would ignore an impossible time of day after it.
         value = text.try_cast(TIME if data_type == T.DateType() else data_type)
         is_valid = text.rlike(rf"\A{pattern}\z") & value.isNotNull()
@@ -143,7 +213,7 @@ def _is_valid(text: Column, type_name: Column) -> Column:
     return first_match(rules)
 
 
-def _split_fields(record: Column) -> Column:
+def split_fields(record: Column) -> Column:
     """The unquoted fields of a record; null if it is badly quoted."""
 
     def unquote(field: Column) -> Column:

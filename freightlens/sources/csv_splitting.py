@@ -1,94 +1,106 @@
-"""Cutting large CSV files into records across many tasks, although records may span lines.
+"""Joining lines into CSV records across many tasks, by one rule for files of every size.
 
-Spark reads such a file in one task, because a task that starts in the middle cannot tell whether it
-is inside a quoted field. Here every line is judged both ways: does it end inside quotes if it began
-outside (``from_outside``), and if it began inside (``from_inside``)? Those answers are chained over
-the lines of each block of the file, and then over the blocks, which settles how each block begins.
+A line is a record by itself, unless it opens a quoted field that a later line closes, with the
+whole text well quoted. Where that fails, the opening line stays alone and is rejected for its
+quoting, and the lines after it are read as usual. So a stray quote never swallows other records.
+
+Only a few flags of the lines with quotes are put in order to settle this.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-BLOCK = ("file_path", "file_block_start")
+from freightlens.operators.frames import join_groups
+from freightlens.sources.csv_records import FILE, tables_in
+from freightlens.sources.staging import Staging
 
-# A quote opens a field only at the field's start, so a stray one cannot swallow later records.
-_QUOTED_TEXT = r'"(?:[^"]++|"")*+'
-_ENDS_INSIDE = rf'\A(?:(?:{_QUOTED_TEXT}"|(?!"))[^,]*+,)*+{_QUOTED_TEXT}\z'
+#: A quote that is still open after this many lines counts as never closed.
+MAX_RECORD_LINES = 100_000
+#: The lines of a file that one task puts in order. This has no effect on the records.
+LINES_PER_ZONE = 1_000_000
 
 
-def has_multiline_records(spark: SparkSession, paths: Sequence[str]) -> bool:
-    return not spark.read.text(list(paths)).where(_leaves_quote_open(F.col("value"))).isEmpty()
+def join_lines(lines: DataFrame, staging: Staging) -> DataFrame:
+    """Each ``record_text`` with its file, its first line as ``record_no``, and its ``n_lines``."""
+    each_line = F.explode(F.sequence("record_no", "last_line")).alias("line_no")
+    members = staging.scratch(_multiline_records(lines).select(*FILE, "record_no", each_line))
+    # The lines of tables without such records need not meet the join.
+    concerned = F.col("source_table").isin(tables_in(members))
+    lines = lines.select(*FILE, "line_no", "line")
 
+    def single(alone: DataFrame) -> DataFrame:
+        return alone.select(*FILE, "line_no", "line", F.lit(1).cast("long"))
 
-def split_records(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Each ``record_text`` of the files, with its ``file_path`` and a ``record_no`` from 0."""
-    line = F.col("value")
-    in_block = Window.partitionBy(*BLOCK).orderBy("position")
-    lines = spark.read.text(list(paths), lineSep="\n").select(
-        *(f"_metadata.{name}" for name in BLOCK),
-        F.monotonically_increasing_id().alias("position"),
-        line,
-        _leaves_quote_open(line).alias("from_outside"),
-        _leaves_quote_open(F.concat(F.lit('"'), line)).alias("from_inside"),
-    )
-    lines = _chained(lines, in_block)
-
-    ends_record = (~_whichever_applies("from_outside", "from_inside")).cast("int")
-    record_no = F.col("records_before") + F.sum(ends_record).over(in_block) - ends_record
-    own_lines = F.sort_array(F.collect_list(F.struct("file_block_start", "position", line)))
-    text = F.array_join(own_lines["value"], "\n")
+    placed = join_groups(lines.where(concerned), members, [*FILE, "line_no"], "left")
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"]
     return (
-        lines.join(_block_beginnings(lines), list(BLOCK))
-        .withColumn("record_no", record_no)
-        .groupBy("file_path", "record_no")
-        .agg(F.regexp_replace(text, r"\r\z", "").alias("record_text"))
+        placed.where(F.col("record_no").isNotNull())
+        .groupBy(*FILE, "record_no")
+        .agg(F.array_join(in_order, "\n").alias("record_text"), F.count("*").alias("n_lines"))
+        .union(single(placed.where(F.col("record_no").isNull())))
+        .union(single(lines.where(~concerned)))
+        .withColumn("record_text", without_line_end(F.col("record_text")))
     )
 
 
-def _leaves_quote_open(line: Column) -> Column:
-    """Whether a line that begins a record ends in the middle of a quoted field."""
-    return line.contains('"') & line.rlike(_ENDS_INSIDE)
+def without_line_end(text: Column) -> Column:
+    return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
 
 
-def _chained(pieces: DataFrame, in_order: WindowSpec) -> DataFrame:
-    """Turn the answers for each piece of text into those for all pieces up to and including it.
+def _multiline_records(lines: DataFrame) -> DataFrame:
+    """The first line (``record_no``) and ``last_line`` of every record with several lines.
 
-    A piece either keeps the state, flips it, or ends the same way however it began. The state is
-    therefore that after the last piece of the third kind, flipped as often as there were flips.
+    A *mark* is a line that an open field cannot pass. It *answers* the mark before it if it closes
+    what that one opens. One line cannot do both, so in a chain of answers every second one ends a
+    record. Marks are numbered in zones, and one row per zone carries the chain across its edges.
     """
-    outside, inside = F.col("from_outside"), F.col("from_inside")
-    flipped, settled = F.col("flipped"), F.col("settled")
-    last_certainty = F.last(F.when(outside == inside, outside != flipped), ignorenulls=True)
+    in_zone = Window.partitionBy(*FILE, "zone").orderBy("line_no")
+    marks = (
+        lines.where(F.col("closes").isNotNull())
+        .select(*FILE, "line_no", F.struct("line_no", "opens", "closes").alias("mark"))
+        .withColumn("zone", F.expr(f"line_no div {LINES_PER_ZONE}"))
+        .withColumn("number", F.row_number().over(in_zone))
+        .withColumn("previous", F.lag("mark").over(in_zone))
+    )
+    starts_chain = (F.col("number") > 1) & ~_answers(F.col("mark"), F.col("previous"))
+    marks = marks.withColumn("chain", F.max(F.when(starts_chain, F.col("number"))).over(in_zone))
+
+    opener = F.coalesce("previous", "mark_before")
+    answers_in_a_row = F.col("number") - F.coalesce("chain", "chain_at_start")
     return (
-        pieces.withColumn("flipped", F.count_if(outside & ~inside).over(in_order) % 2 == 1)
-        .withColumn("settled", last_certainty.over(in_order))
-        .withColumn("from_outside", F.coalesce(settled, F.lit(False)) != flipped)
-        .withColumn("from_inside", F.coalesce(settled, F.lit(True)) != flipped)
-        .drop("flipped", "settled")
+        join_groups(marks, _zone_edges(marks), [*FILE, "zone"])
+        .where(answers_in_a_row % 2 == 1)
+        .select(*FILE, opener["line_no"].alias("record_no"), F.col("line_no").alias("last_line"))
     )
 
 
-def _block_beginnings(lines: DataFrame) -> DataFrame:
-    """Whether each block ``begins_inside`` quotes, and how many records end before it."""
-    blocks = lines.groupBy(*BLOCK).agg(
-        F.max_by("from_outside", "position").alias("from_outside"),
-        F.max_by("from_inside", "position").alias("from_inside"),
-        F.count_if(~F.col("from_outside")).alias("records_from_outside"),
-        F.count_if(~F.col("from_inside")).alias("records_from_inside"),
-    )
-    in_file = Window.partitionBy("file_path").orderBy("file_block_start")
-    records = _whichever_applies("records_from_outside", "records_from_inside")
+def _zone_edges(marks: DataFrame) -> DataFrame:
+    """Per zone: the mark before it, and where its first mark's chain starts, in its own numbers."""
+    in_file = Window.partitionBy(*FILE).orderBy("zone")
+    earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
+    inherited = F.max(F.col("marks_before") + F.col("last_chain")).over(earlier)
+    starts_anew = ~_answers(F.col("first"), F.col("mark_before"))
     return (
-        _chained(blocks, in_file)
-        .withColumn("begins_inside", F.lag("from_outside", 1, False).over(in_file))
-        .withColumn("records_before", F.sum(records).over(in_file) - records)
-        .select(*BLOCK, "begins_inside", "records_before")
+        marks.groupBy(*FILE, "zone")
+        .agg(
+            F.count("*").alias("marks"),
+            F.min("mark").alias("first"),
+            F.max("mark").alias("last"),
+            F.max("chain").alias("last_chain"),
+        )
+        .withColumn("mark_before", F.lag("last").over(in_file))
+        .withColumn("marks_before", F.sum("marks").over(in_file) - F.col("marks"))
+        .withColumn("last_chain", F.coalesce("last_chain", F.when(starts_anew, 1)))
+        .withColumn("inherited", inherited - F.col("marks_before"))
+        .select(
+            *(*FILE, "zone", "mark_before"),
+            F.when(starts_anew, 1).otherwise(F.col("inherited")).alias("chain_at_start"),
+        )
     )
 
 
-def _whichever_applies(if_outside: str, if_inside: str) -> Column:
-    return F.when(F.col("begins_inside"), F.col(if_inside)).otherwise(F.col(if_outside))
+def _answers(mark: Column, previous: Column) -> Column:
+    is_near = mark["line_no"] - previous["line_no"] < MAX_RECORD_LINES
+    return (previous["opens"] & mark["closes"] & is_near).eqNullSafe(True)

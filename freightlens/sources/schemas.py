@@ -215,3 +215,10 @@ CSV_RECORDS = TableSpec(
     ),
     primary_key=("record_id",),
 )
+
+#: The full text of CSV files, in blocks that may end anywhere; ``block_id`` rises within a file.
+CSV_BLOCKS = TableSpec(
+    "csv_blocks",
+    _columns(block_id=T.LongType(), source_table=TEXT, file_name=TEXT, block_text=TEXT),
+    primary_key=("block_id",),
+)

@@ -26,16 +26,16 @@ class Staging:
         self._numbers = itertools.count()
 
     def __enter__(self) -> Staging:
-        self._scratch = Storage(self._spark).temporary_folder(self._folder)
-        self._scratch_folder = self._scratch.__enter__()
+        parent, _, name = self._folder.rpartition("/")
+        self._scratch = Storage(self._spark).new_folder(parent, f"{name}-scratch-")
         return self
 
     def __exit__(self, *failure) -> None:
-        self._scratch.__exit__(*failure)
+        self._scratch.remove()
 
     def scratch(self, rows: DataFrame, *partition_by: str) -> DataFrame:
         """Compute ``rows`` now, for use inside the block."""
-        return self._store(rows, f"{self._scratch_folder}/{next(self._numbers)}", partition_by)
+        return self._store(rows, f"{self._scratch.path}/{next(self._numbers)}", partition_by)
 
     def result(self, rows: DataFrame, *partition_by: str) -> DataFrame:
         """Compute ``rows`` now, for use inside the block and after it."""

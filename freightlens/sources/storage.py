@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
+REPLACED = "_replaced"
+
 
 class Entry(NamedTuple):
     """A file or folder; ``modified`` is in milliseconds since the epoch."""
@@ -18,6 +20,13 @@ class Entry(NamedTuple):
     modified: int
 
 
+class OwnFolder(NamedTuple):
+    """A folder that this run has made, which is the only kind that the library ever removes."""
+
+    path: str
+    remove: Callable[[], object]
+
+
 class Storage:
     """Reaches paths through Hadoop, with the same settings and credentials as the session."""
 
@@ -53,24 +62,52 @@ class Storage:
         files, location = self._resolve(path)
         return files.getContentSummary(location).getLength()
 
-    def require_replaceable(self, folder: str) -> None:
-        """Guard an overwrite: fail if ``folder`` holds anything but an earlier output of Spark."""
+    def _require_replaceable(self, folder: str) -> None:
+        """Fail if ``folder`` holds anything but an earlier output of Spark."""
         files, location = self._resolve(folder)
         if files.exists(location):
             spark_files = files.globStatus(self._resolve(f"{folder}/{{part-*,_*,.*}}")[1])
             if len(spark_files) < len(files.listStatus(location)):
                 raise FileExistsError(f"{folder} holds other files and will not be replaced")
 
-    @contextmanager
-    def temporary_folder(self, parent: str) -> Iterator[str]:
-        """Make a new folder below ``parent``, and remove that folder again after use."""
-        folder = f"{parent}/scratch-{uuid.uuid4().hex}"
-        files, location = self._resolve(folder)
+    def new_folder(self, parent: str, prefix: str = "") -> OwnFolder:
+        """Make a folder with a name of its own below ``parent``."""
+        path = f"{parent}/{prefix}{uuid.uuid4().hex}"
+        files, location = self._resolve(path)
         files.mkdirs(location)
+        return OwnFolder(path, lambda: files.delete(location, True))
+
+    @contextmanager
+    def replacing(self, folder: str) -> Iterator[str]:
+        """Give a path to write to, which takes the place of ``folder`` if the block succeeds.
+
+        Until then readers see the earlier contents. These are then moved to ``_replaced`` beside
+        the folder, and kept. The switch is two renames, with a brief gap between them.
+        """
+        self._require_replaceable(folder)
+        parent, _, name = self.absolute(folder).rpartition("/")
+        drafts = self.new_folder(parent, "_draft-")
         try:
-            yield folder
+            yield f"{drafts.path}/{name}"
+            earlier = None
+            if self.exists(folder):
+                earlier = f"{self.new_folder(f'{parent}/{REPLACED}').path}/{name}"
+                self._rename(folder, earlier)
+            try:
+                self._rename(f"{drafts.path}/{name}", folder)
+            except BaseException:
+                if earlier:
+                    self._rename(earlier, folder)
+                raise
         finally:
-            files.delete(location, True)
+            drafts.remove()
+
+    def _rename(self, source: str, target: str) -> None:
+        files, location = self._resolve(target)
+        if files.exists(location):
+            raise FileExistsError(f"Another writer has created {target}")
+        if not files.rename(self._resolve(source)[1], location):
+            raise OSError(f"Could not rename {source} to {target}")
 
     def read_text(self, path: str) -> str:
         files, location = self._resolve(path)
@@ -93,6 +130,4 @@ class Storage:
         folder, _, name = path.rpartition("/")
         draft = f"{folder}/_{name}.{uuid.uuid4().hex}"
         self.write_text(draft, text)
-        files, location = self._resolve(path)
-        if files.exists(location) or not files.rename(self._resolve(draft)[1], location):
-            raise FileExistsError(f"Another writer has created {path}")
+        self._rename(draft, path)

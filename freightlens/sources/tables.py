@@ -80,3 +80,7 @@ class Tables:
     @property
     def csv_records(self) -> DataFrame:
         return self.read(schemas.CSV_RECORDS)
+
+    @property
+    def csv_blocks(self) -> DataFrame:
+        return self.read(schemas.CSV_BLOCKS)

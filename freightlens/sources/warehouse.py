@@ -6,6 +6,7 @@ import hashlib
 import threading
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from freightlens.sources.storage import Storage
 from freightlens.sources.tables import Tables, table_path
@@ -30,15 +31,29 @@ class Warehouse:
         return f"`{self.namespace}`.`{name}`"
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
-        """Store ``rows`` in place of the table's earlier contents, and return the stored table."""
+        """Store ``rows`` in place of the table's earlier contents, and return the stored table.
+
+        If the write fails, the earlier contents stay as they are.
+        """
         path = table_path(self.folder, name)
-        self._storage.require_replaceable(path)
-        with self._namespace_lock:
-            statement = "CREATE DATABASE IF NOT EXISTS IDENTIFIER(?) LOCATION ?"
-            self.spark.sql(statement, [self.namespace, self.folder])
-        rows.write.saveAsTable(self.qualified_name(name), "parquet", mode="overwrite", path=path)
+        with self._storage.replacing(path) as draft:
+            rows.write.parquet(draft)
+        self._register(self.qualified_name(name), path, rows.schema.toNullable())
         return self.spark.table(self.qualified_name(name))
 
+    def _register(self, table: str, path: str, schema: StructType) -> None:
+        catalog = self.spark.catalog
+        with self._namespace_lock:
+            if not catalog.databaseExists(f"`{self.namespace}`"):
+                statement = "CREATE DATABASE IF NOT EXISTS IDENTIFIER(?) LOCATION ?"
+                self.spark.sql(statement, [self.namespace, self.folder])
+        if catalog.tableExists(table):
+            # Dropping a table that the catalog manages would take its files along.
+            if catalog.getTable(table).tableType != "EXTERNAL":
+                raise FileExistsError(f"{table} is not a table of this warehouse")
+            self.spark.sql("DROP TABLE IDENTIFIER(?)", [table])
+        catalog.createTable(table, path, "parquet", schema)
+
     def read(self, name: str, *columns: str) -> DataFrame:
         """All or some columns of a table, also one stored by a session with another catalog."""
         if self.spark.catalog.tableExists(self.qualified_name(name)):

@@ -6,21 +6,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from freightlens.operators.frames import union_all
 from freightlens.runtime import run_concurrently
 from freightlens.sources.csv_records import (
+    ACCEPTED,
+    FILE,
+    REJECTED,
     REJECTED_SCHEMA,
     accepted_rows,
     diagnose,
-    is_data_record,
     rejected_records,
+    stage_records,
+    tables_in,
 )
 from freightlens.sources.schemas import SOURCE_TABLES
+from freightlens.sources.staging import Staging
 from freightlens.sources.versioned import BatchLog
 from freightlens.streaming.base import MicroBatchJob
 
 QUARANTINE = "quarantine"
-FILE = ("source_table", "file_name")
 _FILE_LOG_COLUMNS = "source_table string, file_name string, loaded_rows long, rejected_rows long"
 
 
@@ -42,39 +45,23 @@ class CsvIngest(MicroBatchJob):
         self.quarantine = BatchLog(spark, f"{folder}/{QUARANTINE}", REJECTED_SCHEMA)
         self.file_log = BatchLog(spark, f"{folder}/file_log", StructType.fromDDL(_FILE_LOG_COLUMNS))
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.where(F.col("source_table").isin(*SOURCE_TABLES))
-
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        # Every table takes its share from the same batch, which is read from its source once.
-        batch.persist()
-        try:
-            self._append(batch, batch_id)
-        finally:
-            batch.unpersist()
-
-    def _append(self, batch: DataFrame, batch_id: int) -> None:
-        present = [row.source_table for row in batch.select("source_table").distinct().collect()]
-        if not present:
-            return
-        diagnosed = diagnose(batch)
+        with Staging(self.spark, "batch") as staging:
+            staged = stage_records(diagnose(batch), staging)
 
-        def append(name: str) -> DataFrame:
-            """Store the batch's share of one table, and tell which files the rows came from."""
-            if name == QUARANTINE:
-                stored = self.quarantine.write(rejected_records(diagnosed), batch_id)
-                return stored.select(*FILE, F.lit(1).alias("rejected"))
-            rows = accepted_rows(diagnosed, SOURCE_TABLES[name], "file_name")
-            stored = self.tables[name].write(rows, batch_id).withColumn("source_table", F.lit(name))
-            return stored.select(*FILE, F.lit(1).alias("loaded"))
+            def append(name: str) -> None:
+                if name == QUARANTINE:
+                    self.quarantine.write(rejected_records(staged), batch_id)
+                else:
+                    rows = accepted_rows(staged, SOURCE_TABLES[name], "file_name")
+                    self.tables[name].write(rows, batch_id)
 
-        appended = run_concurrently(self.spark, append, [*present, QUARANTINE])
-        headers = batch.where(~is_data_record()).select(*FILE)
-        outcomes = union_all([*appended.values(), headers])
-        counts = outcomes.groupBy(*FILE).agg(
-            F.count("loaded").alias("loaded_rows"), F.count("rejected").alias("rejected_rows")
-        )
-        self.file_log.write(counts, batch_id)
+            run_concurrently(self.spark, append, [*tables_in(staged), QUARANTINE])
+            counts = staged.groupBy(*FILE).agg(
+                F.count_if(F.col("outcome") == ACCEPTED).alias("loaded_rows"),
+                F.count_if(F.col("outcome") == REJECTED).alias("rejected_rows"),
+            )
+            self.file_log.write(counts, batch_id)
 
     def read(self) -> DataFrame:
         """Each file's loaded and rejected rows, also for a file with nothing but a header."""

@@ -15,7 +15,13 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from freightlens.functions.orders import APPROVAL, DELIVERY, HAND_OFF, PROMISE, PURCHASE
 from freightlens.queries.presentation import plain_numbers
-from freightlens.sources.schemas import CSV_RECORDS, ORDER_UPDATES, SOURCE_TABLES, TableSpec
+from freightlens.sources.schemas import (
+    CSV_BLOCKS,
+    CSV_RECORDS,
+    ORDER_UPDATES,
+    SOURCE_TABLES,
+    TableSpec,
+)
 
 
 def _value(value: object, kind: T.DataType) -> object:
@@ -37,10 +43,13 @@ def table(spark: SparkSession, spec: TableSpec, rows: Iterable[Mapping] = ()) ->
     return spark.createDataFrame(arrow_table(spec, rows), spec.schema)
 
 
-def write_tables(folder: Path, tables: Mapping[TableSpec, list[dict]]) -> str:
-    """A data folder with every table; those not given are empty."""
-    for spec in (*SOURCE_TABLES.values(), ORDER_UPDATES, CSV_RECORDS):
-        pq.write_table(arrow_table(spec, tables.get(spec, [])), folder / f"{spec.name}.parquet")
+def write_tables(folder: Path, tables: Mapping[TableSpec, list[dict]], files: int = 1) -> str:
+    """A data folder with every table, each in as many ``files``; those not given are empty."""
+    for spec in (*SOURCE_TABLES.values(), ORDER_UPDATES, CSV_RECORDS, CSV_BLOCKS):
+        path, rows = folder / f"{spec.name}.parquet", tables.get(spec, [])
+        path.mkdir()
+        for part in range(files if rows else 1):
+            pq.write_table(arrow_table(spec, rows[part::files]), path / f"part-{part}.parquet")
     return str(folder)
 
 

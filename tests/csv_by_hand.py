@@ -32,6 +32,40 @@ def split(text: str) -> list[str] | None:
     return None if state == "quoted" else fields
 
 
+def records_of(text: str, max_lines: int = 10**9) -> list[tuple[int, str]]:
+    """The first line's number and the text of each record of a file."""
+    lines, records, start = text.removesuffix("\n").split("\n"), [], 0
+    while start < len(lines):
+        end, state = start, "start"
+        while end == start or (state == "quoted" and end < min(len(lines), start + max_lines)):
+            for character in lines[end].removesuffix("\r"):
+                state = state and NEXT_STATE[state][{'"': 0, ",": 1}.get(character, 2)]
+            end += 1
+        if state in (None, "quoted"):
+            end = start + 1
+        records.append((start, "\n".join(lines[start:end]).removesuffix("\r")))
+        start = end
+    return records
+
+
+def load_file(text: str, spec: TableSpec) -> tuple[list[tuple], list[str]]:
+    """The rows of a file with a header, and the texts of its rejected records."""
+    header, *records = (record for _, record in records_of(text.removeprefix("\ufeff")))
+    names = [spec.column_for(name) for name in split(header) or []]
+    usable = all(names.count(column) == 1 for column in spec.columns)
+    rows, rejected = [], []
+    for record in filter(None, records):
+        fields = split(record)
+        try:
+            if not usable or fields in (None, split(header)):
+                raise ValueError(record)
+            values = dict(zip(names, fields, strict=True))
+            rows.append(tuple(convert(values[c.name], c.dataType) for c in spec.schema))
+        except ValueError:
+            rejected.append(record)
+    return rows, rejected
+
+
 def convert(text: str, kind: T.DataType) -> object:
     if not text or isinstance(kind, T.StringType):
         return text or None

@@ -2,16 +2,19 @@
 
 import csv
 import random
+from collections import Counter, defaultdict
 
 import pytest
 
 from freightlens import Tables
 from freightlens.plans import load
 from freightlens.queries.exports import reviews_csv_round_trip
-from freightlens.sources import csv_files
-from freightlens.sources.csv_splitting import split_records
+from freightlens.sources import csv_files, csv_splitting
+from freightlens.sources.csv_lines import lines_of_files
 from freightlens.sources.schemas import REVIEWS, SOURCE_TABLES
+from freightlens.sources.staging import Staging
 from freightlens.sources.warehouse import Warehouse
+from tests import csv_by_hand
 from tests.builders import review, rows_of, table
 from tests.comparison import assert_same_rows
 
@@ -36,14 +39,10 @@ def with_empty_as_null(rows):
     return [tuple(None if value == "" else value for value in row) for row in rows.collect()]
 
 
-@pytest.fixture(params=["small files", "large files"])
-def reader(request, spark, monkeypatch):
-    """A session, to which in one of the two cases even the files of a test seem large."""
-    if request.param == "small files":
-        return spark
-    monkeypatch.setattr(csv_files, "SMALL_FILE_BYTES", 0)
-    monkeypatch.setattr(csv_files, "SPLITTING_COST", 0)
-    return session_with_blocks(spark, 20_000)
+@pytest.fixture(params=["whole files", "split files"])
+def reader(request, spark):
+    """A session, which in one of the two cases cuts even the files of a test between tasks."""
+    return spark if request.param == "whole files" else session_with_blocks(spark, 8_000)
 
 
 def session_with_blocks(spark, size):
@@ -56,23 +55,41 @@ def session_with_blocks(spark, size):
 def test_awkward_text_survives_a_round_trip(spark, reader, tmp_path, files):
     reviews, folder = awkward_reviews(spark), str(tmp_path / "reviews")
     csv_files.write_csv(reviews.repartition(files), folder)
-    read_back = csv_files.read_csv(reader, [folder], REVIEWS.schema)
+    read_back = csv_files.read_source_table(reader, [folder], REVIEWS)
     assert_same_rows(read_back.collect(), with_empty_as_null(reviews))
-
-
-@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-def test_records_are_found_wherever_the_blocks_of_a_file_are_cut(spark, tmp_path, line_end):
-    # Made up for the test: quoted text that looks like records, and stray quotes.
-    fields = ["a", "", '""', '"\n"', '"x,y\r\nz"', '"""\n"",""\n,"', '12" pizza', '"a"b"c']
-    fields.append('"' + "1,2,3\n" * 30 + '"')
+    as_text = csv_files.read_csv(reader, folder).select("review_id")
+    assert_same_rows(as_text.collect(), with_empty_as_null(reviews.select("review_id")))
+
+
+@pytest.mark.parametrize(("block_bytes", "zone_lines"), [(10**6, 10**6), (700, 3), (1_900, 1)])
+def test_records_are_the_same_wherever_a_file_is_cut(
+    spark, tmp_path, monkeypatch, block_bytes, zone_lines
+):
+    monkeypatch.setattr(csv_splitting, "LINES_PER_ZONE", zone_lines)
+    monkeypatch.setattr(csv_splitting, "MAX_RECORD_LINES", 20)
+    # Made up for the test: quoted text that looks like records, stray quotes, and lines that can
+    # both open and close a field.
+    fields = ["a", "", '""', '"\n"', '"x,y\r\nz"', '"""\n"",""\n,"', '12" pizza', '"a"b"c', '"open']
+    fields += ['"' + "1,2,3\n" * 12 + '"', '"\n' * 7]
     rng = random.Random(4)
-    files = {name: [",".join(rng.choices(fields, k=3)) for _ in range(40)] for name in "ab"}
-    for name, records in files.items():
-        (tmp_path / name).write_bytes(line_end.join(records).encode())
-
-    found = split_records(session_with_blocks(spark, 61), [str(tmp_path)]).collect()
-    assert sorted((path[-1], number, text) for path, number, text in found) == [
-        (name, *record) for name, records in files.items() for record in enumerate(records)
+    files = {
+        name: "".join(
+            ",".join(rng.choices(fields, k=2)) + rng.choice(["\n", "\r\n"]) for _ in range(150)
+        )
+        for name in "ab"
+    }
+    for name, text in files.items():
+        (tmp_path / name).write_bytes(text.encode())
+
+    session = session_with_blocks(spark, block_bytes)
+    with Staging(session, "lines") as staging:
+        lines = lines_of_files(session, {"any": [str(tmp_path)]}, staging)
+        assert len(lines.inputFiles()) >= sum(map(len, files.values())) / block_bytes
+        found = csv_splitting.join_lines(lines, staging).collect()
+    assert sorted((row.file_name[-1], row.record_no, row.record_text) for row in found) == [
+        (name, *record)
+        for name, text in files.items()
+        for record in csv_by_hand.records_of(text, 20)
     ]
 
 
@@ -91,12 +108,20 @@ def test_all_reviews_come_back_from_their_files(spark, small_dir):
     assert_same_rows(reviews_csv_round_trip(spark, small_dir).collect(), expected)
 
 
-def test_a_large_file_of_single_lines_is_split_between_tasks(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(csv_files, "SMALL_FILE_BYTES", 0)
-    (tmp_path / "large.csv").write_text("a,b\n" + '1,"x, ""y"""\n' * 1_000)
-    rows = csv_files.read_csv(session_with_blocks(spark, 4_096), [str(tmp_path / "large.csv")])
-    assert rows.selectExpr("spark_partition_id()").distinct().count() > 1
-    assert rows.collect() == [("1", 'x, "y"')] * 1_000
+def test_a_write_that_fails_halfway_leaves_the_earlier_table_and_export(spark, tmp_path):
+    warehouse, export = Warehouse(spark, str(tmp_path)), str(tmp_path / "export")
+    failing = spark.range(0, 1_000, numPartitions=4).selectExpr("1 div (id - 900) AS id")
+    for write, read in [
+        (lambda rows: warehouse.replace("numbers", rows), lambda: warehouse.read("numbers")),
+        (lambda rows: csv_files.write_csv(rows, export), lambda: csv_files.read_csv(spark, export)),
+    ]:
+        write(spark.range(3))
+        with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+            write(failing)
+        assert read().count() == 3
+        write(spark.range(5))
+        assert read().count() == 5
+    assert {path.name for path in tmp_path.iterdir()} == {"_replaced", "export", "numbers.parquet"}
 
 
 def test_a_folder_with_other_files_is_never_replaced(spark, tmp_path):
@@ -152,7 +177,7 @@ def test_constraints_on_files_keep_the_first_record_of_a_key(spark, delivery, tm
     with (delivery / "myshop_order_payments_dataset.csv").open("a") as file:
         file.write("unknown,1,card,1,10.50\n")
     warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
-    report = load.load_files_with_constraints(str(delivery), warehouse)
+    report = load.load_files(str(delivery), warehouse, constraints=True)
 
     assert [row for row in rows_of(report) if any(row[1:])] == [
         ("order_payments", 0, 0, 0, 0, 1, 0),
@@ -167,8 +192,68 @@ def test_constraints_on_files_keep_the_first_record_of_a_key(spark, delivery, tm
     }
 
 
-def test_a_wrong_header_stops_the_load_before_anything_is_written(spark, delivery, tmp_path):
-    (delivery / "myshop_sellers_dataset.csv").write_text("seller_id,seller_state\n")
-    with pytest.raises(ValueError, match="header of sellers"):
+def test_files_of_another_system_load_by_one_strict_rule(reader, delivery, tmp_path):
+    # Made up for the test: mixed line ends, unclosed quotes and loosely written values.
+    header = "seller_id,seller_zip_code,seller_city,seller_state"
+    sellers = [
+        f"{header}\r\n" + "lf,1,x,SP\n" * 1_000,
+        f"{header}\n" + "crlf,1,x,SP\r\n" * 1_000,
+        f'{header}\na,1,"x,SP\nb,2,c,SP\nc,3,"d",SP\n\n{header}\nd,1,x,"SP\ne,5,f,SP',
+        'seller_state,note,"seller_city",seller_zip_code_prefix,seller_id\nRJ,?,Rio,9,reversed\n',
+    ]
+    for number, text in enumerate(sellers):
+        (delivery / f"shop [{number}]_sellers_dataset.csv").write_bytes(text.encode())
+    invalid = {
+        "order_payments": ['o,1,card,1,"10,50"', "o,2,card,1,1e3"],
+        "orders": ["o,c,created,2017,,,,", "o,c,created,,,,,2017-10-20 junk"],
+    }
+    for name, records in invalid.items():
+        with (delivery / f"myshop_{name}_dataset.csv").open("a") as file:
+            file.write("\n".join(records))
+    warehouse = Warehouse(reader, str(tmp_path / "warehouse"))
+    load.load_files(str(delivery), warehouse)
+
+    assert Counter(rows_of(warehouse.tables.sellers)) == {
+        ("lf", "1", "x", "SP"): 1_000,
+        ("crlf", "1", "x", "SP"): 1_000,
+        ("b", "2", "c", "SP"): 1,
+        ("c", "3", "d", "SP"): 1,
+        ("e", "5", "f", "SP"): 1,
+        ("reversed", "9", "Rio", "RJ"): 1,
+    }
+    assert dict(rows_of(warehouse.read(load.QUARANTINE), "record_text", "reason")) == {
+        'a,1,"x,SP': "bad_quoting",
+        'd,1,x,"SP': "bad_quoting",
+        header: "repeated_header",
+        **{record: "bad_value" for records in invalid.values() for record in records},
+    }
+
+
+@pytest.mark.parametrize(
+    "header",
+    ["seller_id,seller_state", "seller_id,seller_id,seller_zip_code,seller_city,seller_state"],
+)
+def test_a_wrong_header_in_any_file_stops_the_load_before_anything_is_written(
+    spark, delivery, tmp_path, header
+):
+    (delivery / "sellers_2.csv").write_text(f"{header}\n")
+    with pytest.raises(ValueError, match="header of sellers in .*sellers_2.csv"):
         load.load_files(str(delivery), Warehouse(spark, str(tmp_path / "warehouse")))
     assert not (tmp_path / "warehouse").exists()
+
+
+def test_files_in_blocks_of_text_load_as_brute_force_loads_them(spark, medium_dir, tmp_path):
+    blocks, warehouse = Tables(spark, medium_dir).csv_blocks, Warehouse(spark, str(tmp_path))
+    load.load_blocks(blocks, warehouse)
+
+    files, rows, rejected = defaultdict(list), defaultdict(list), []
+    for block in sorted(blocks.collect()):
+        files[block.source_table, block.file_name].append(block.block_text)
+    for (name, _), texts in files.items():
+        accepted, refused = csv_by_hand.load_file("".join(texts), SOURCE_TABLES[name])
+        rows[name] += accepted
+        rejected += refused
+    for name in SOURCE_TABLES:
+        assert Counter(warehouse.read(name).collect()) == Counter(rows[name])
+    quarantined = warehouse.read(load.QUARANTINE).collect()
+    assert sorted(row.record_text for row in quarantined) == sorted(rejected)

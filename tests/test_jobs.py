@@ -12,7 +12,7 @@ from freightlens.queries.presentation import plain_numbers
 from freightlens.sources.csv_files import MissingTablesError, write_source_table
 from freightlens.sources.schemas import SOURCE_TABLES
 from freightlens.sources.warehouse import Warehouse
-from tests.comparison import assert_matches_sql, connect
+from tests.comparison import assert_matches_sql, assert_same_rows, connect
 
 
 def read_rows(folder: Path) -> list[dict]:
@@ -80,9 +80,10 @@ def test_an_export_holds_its_mart_in_order(refreshed, name, statement, order_by)
 
 
 def test_the_refresh_loads_every_row_and_its_daily_exports_agree(spark, messy_dir, refreshed):
-    counts = plain_sql("table_row_counts")
-    stored = connect(str(refreshed / "warehouse")).execute(counts).fetchall()
-    assert stored == connect(messy_dir).execute(counts).fetchall()
+    for name in SOURCE_TABLES:
+        stored = connect(str(refreshed / "warehouse")).table(name).fetchall()
+        given = connect(messy_dir).table(name).fetchall()
+        assert_same_rows(stored, [[None if cell == "" else cell for cell in row] for row in given])
 
     totals = export.control_totals(spark, str(refreshed / "exports")).collect()
     by_name = {row.export_name: row for row in totals}

@@ -10,7 +10,7 @@ from freightlens.plans import load
 from freightlens.queries import loading
 from freightlens.sources import csv_records
 from freightlens.sources.csv_files import MissingTablesError
-from freightlens.sources.schemas import CSV_RECORDS, CUSTOMERS, ORDERS, PRODUCTS, SOURCE_TABLES
+from freightlens.sources.schemas import CSV_RECORDS, CUSTOMERS, ORDERS, SOURCE_TABLES
 from freightlens.sources.warehouse import Warehouse
 from tests import csv_by_hand
 from tests.builders import rows_of, table
@@ -99,7 +99,7 @@ def test_loading_stores_and_rejects_what_brute_force_does(spark, records, tmp_pa
 
 def test_constraints_are_enforced_as_brute_force_does(spark, records, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path))
-    report = load.load_records_with_constraints(records, warehouse)
+    report = load.load_records(records, warehouse, constraints=True)
 
     loaded, fates = csv_by_hand.load_with_constraints(records.collect())
     assert rows_of(report) == sorted(
@@ -126,13 +126,24 @@ def test_a_load_replaces_the_tables_unless_the_delivery_is_incomplete(spark, tin
     assert rows_of(spark.table("shop.sellers"), "seller_id") == [("s1",), ("s1",)]
 
 
-@pytest.mark.parametrize(
-    ("query", "spec"), [(loading.conform_orders, ORDERS), (loading.conform_schema, PRODUCTS)]
-)
-def test_conformed_records_keep_their_ids(spark, small_dir, query, spec):
-    parsed = csv_by_hand.parsed_records(Tables(spark, small_dir).csv_records.collect(), spec)
-    expected = [(record.record_id, *row.values()) for record, row, _, _ in parsed if row]
-    assert_same_rows(query(spark, small_dir).collect(), [as_floats(row) for row in expected])
+def conformed_by_hand(records, spec):
+    parsed = csv_by_hand.parsed_records(records, spec)
+    return [as_floats((record.record_id, *row.values())) for record, row, _, _ in parsed if row]
+
+
+def test_conformed_orders_keep_their_ids(spark, small_dir):
+    expected = conformed_by_hand(Tables(spark, small_dir).csv_records.collect(), ORDERS)
+    assert_same_rows(loading.conform_orders(spark, small_dir).collect(), expected)
+
+
+def test_the_records_of_all_nine_tables_are_conformed(spark, small_dir):
+    records = Tables(spark, small_dir).csv_records.collect()
+    conformed = loading.conform_schema(spark, small_dir).collect()
+    for name, spec in SOURCE_TABLES.items():
+        own = [row.asDict() for row in conformed if row.source_table == name]
+        found = [tuple(row.pop(column) for column in ("record_id", *spec.columns)) for row in own]
+        assert_same_rows(found, conformed_by_hand(records, spec))
+        assert {value for row in own for value in row.values()} == {name, None}
 
 
 def as_floats(row):

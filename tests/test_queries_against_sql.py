@@ -11,6 +11,7 @@ from tests.comparison import assert_matches_sql
 
 QUERIES = named_queries()
 STATED = sorted(QUERIES.keys() & statement_names())
+LOADS = ("load_source_files", "load_csv_blocks")
 # What some jobs report in one of their columns when there is no data; the others return no rows.
 WITHOUT_DATA = {
     "export_dashboard_files": ("row_count", [0, 0, 0, 0, None, None]),
@@ -38,12 +39,13 @@ def test_query_matches_its_statement(comparisons, name):
     comparisons[name].result()
 
 
-@pytest.mark.parametrize("name", sorted(QUERIES.keys() - {*STATED, "load_source_files"}))
+@pytest.mark.parametrize("name", sorted(QUERIES.keys() - {*STATED, *LOADS}))
 def test_other_queries_cope_with_empty_tables(spark, empty_dir, name):
     column, expected = WITHOUT_DATA.get(name, (0, []))
     assert [row[column] for row in QUERIES[name](spark, empty_dir).collect()] == expected
 
 
-def test_an_empty_delivery_is_refused(spark, empty_dir):
+@pytest.mark.parametrize("name", LOADS)
+def test_an_empty_delivery_is_refused(spark, empty_dir, name):
     with pytest.raises(MissingTablesError):
-        QUERIES["load_source_files"](spark, empty_dir)
+        QUERIES[name](spark, empty_dir)
