@@ -41,6 +41,15 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return (size or 0) <= MAX_BROADCAST_BYTES
 
 
+def matching(rows: DataFrame, wanted: DataFrame, key: str, how: str = "left_semi") -> DataFrame:
+    """The ``rows`` whose key is, or with ``left_anti`` is not, in the stored rows ``wanted``.
+
+    As long as the wanted keys are few enough to broadcast, ``rows`` is not shuffled.
+    """
+    keys = wanted.select(key)
+    return rows.join(F.broadcast(keys) if fits_broadcast(keys) else keys.distinct(), key, how)
+
+
 def join_groups(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

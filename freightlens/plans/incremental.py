@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from freightlens.functions.arithmetic import weighted_sum
 from freightlens.functions.orders import day_of, is_active, is_dated, order_date
 from freightlens.operators.changes import (
     ORDER_VALUES,
@@ -13,12 +14,13 @@ from freightlens.operators.changes import (
     version_struct,
 )
 from freightlens.operators.frames import fits_broadcast
-from freightlens.operators.grain import categorized_items, order_grain
-from freightlens.operators.marts import daily_sales
+from freightlens.operators.grain import categorized_items, items_per_order, order_grain
 from freightlens.runtime import materialize
 from freightlens.sources.schemas import ORDERS
 from freightlens.sources.versioned import VersionedTable, month_period, periods_of
 
+WITHOUT_ORDER = "without-order"
+
 
 class OrderStore:
     """The latest version of every order, stored by purchase month.
@@ -80,34 +82,63 @@ class OrderStore:
 class CategoryDailyMart:
     """The daily category mart, kept in step with an ``OrderStore``.
 
-    The mart notes which version of the orders it reflects. A refresh therefore finds its own work,
-    also after a stop between the merge and the refresh, or after several merges.
+    The items are summed up once per order and category, and stored by their order's purchase month.
+    A refresh reads only the changed months of those, and the items that still wait for an order.
+
+    Both tables note which version of the orders they reflect. A refresh therefore finds its own
+    work, also after a stop at any point, or after several merges.
     """
 
     def __init__(self, orders: OrderStore, folder: str) -> None:
-        self._orders = orders.table
-        self.table = VersionedTable(orders.table.spark, folder, month_period("order_date"))
+        self._orders, spark = orders.table, orders.table.spark
+        month = month_period("order_date")
+        period = F.when(F.col("copies").isNull(), WITHOUT_ORDER).otherwise(month)
+        self._lines = VersionedTable(spark, f"{folder}/order_lines", period)
+        self.table = VersionedTable(spark, folder, month)
 
     def read(self) -> DataFrame:
         return self.table.read()
 
-    def refresh(self, items: DataFrame, products: DataFrame, categories: DataFrame) -> set[str]:
-        """Recompute the months whose orders have changed, at first all; returns those months."""
-        current = self._orders.latest()
-        if current is None:
-            raise FileNotFoundError("Load a snapshot of the orders first")
-        reflected = self.table.note("orders_version")
-        if reflected == current.number:
-            return set()
-        if reflected is None:
-            months = set(current.folders)
-        else:
-            months = current.periods_changed_since(self._orders.version(reflected))
-        demand = (
-            self._orders.read(months)
-            .where(is_active() & is_dated())
-            .select("order_id", order_date().alias("order_date"), "copies")
-        )
-        days = daily_sales(demand, categorized_items(items, products, categories), "category")
-        self.table.replace(days, months, orders_version=current.number)
+    def build(self, items: DataFrame, products: DataFrame, categories: DataFrame) -> None:
+        """Compute the whole mart: at first, and whenever the items or products have changed."""
+        version = self._orders.current().number
+        categorized = categorized_items(items, products, categories)
+        lines = items_per_order(categorized, "category", price="price")
+        self._lines.replace(_placed(lines, self._orders.read()), source_version=version)
+        self.refresh()
+
+    def refresh(self) -> set[str]:
+        """Recompute the months whose orders have changed; returns those months."""
+        version, months = _changes(self._orders, self._lines)
+        if months:
+            periods = months | {WITHOUT_ORDER}
+            lines = _placed(self._lines.read(periods), self._orders.read(months))
+            self._lines.replace(lines, periods, source_version=version)
+
+        version, periods = _changes(self._lines, self.table)
+        months = periods - {WITHOUT_ORDER}
+        if months or self.table.latest() is None:
+            revenue = weighted_sum("price_sum", "copies")
+            days = (
+                self._lines.read(months)
+                .where("is_demand")
+                .groupBy("order_date", "category")
+                .agg(F.count("*").alias("daily_orders"), revenue.alias("daily_revenue"))
+            )
+            self.table.replace(days, months, source_version=version)
         return months
+
+
+def _placed(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """Order lines with what their orders now say; all null for a line without an order."""
+    is_demand = (is_active() & is_dated()).alias("is_demand")
+    known = orders.select("order_id", order_date().alias("order_date"), "copies", is_demand)
+    return lines.select("order_id", "category", "price_sum").join(known, "order_id", "left")
+
+
+def _changes(source: VersionedTable, derived: VersionedTable) -> tuple[int, set[str]]:
+    """The version of ``source``, and its periods that changed since ``derived`` was written."""
+    current, reflected = source.current(), derived.note("source_version")
+    if reflected is None:
+        return current.number, set(current.folders)
+    return current.number, current.periods_changed_since(source.version(reflected))

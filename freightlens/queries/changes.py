@@ -30,9 +30,9 @@ def incremental_category_daily(
     orders = OrderStore(spark, f"{folder}/orders")
     mart = CategoryDailyMart(orders, f"{folder}/category_daily")
     orders.load_snapshot(t.orders)
-    mart.refresh(t.items, t.products, t.categories)
+    mart.build(t.items, t.products, t.categories)
     orders.merge(t.order_updates)
-    mart.refresh(t.items, t.products, t.categories)
+    mart.refresh()
     return plain_numbers(mart.read())
 
 

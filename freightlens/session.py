@@ -16,11 +16,6 @@ TUNING = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # The reports share building blocks, whose generated code is worth keeping.
     "spark.sql.codegen.cache.maxEntries": "1000",
-    # Streaming state lives on disk, so the heap does not limit it.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Checkpoint files go away together with the DataFrames that use them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.checkpoint.compress": "true",

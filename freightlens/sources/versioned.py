@@ -1,15 +1,16 @@
 """Parquet tables for jobs that change stored data and may be stopped at any moment.
 
 Spark's own overwrite removes the old files before the new ones are complete, and cannot write to
-a path that it is reading. These two tables avoid that by giving each version or batch a folder of
-its own. Each expects one writer at a time.
+a path that it is reading. These tables write to new folders instead, which take effect through one
+small version file, written last. Each expects one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
-import uuid
-from collections.abc import Collection
+import math
+from collections import defaultdict
+from collections.abc import Collection, Iterable
 from dataclasses import asdict, dataclass
 from typing import Any
 
@@ -17,10 +18,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from freightlens.sources.storage import Entry, Storage
+from freightlens.sources.lookup import SLOT, LookupKey
+from freightlens.sources.storage import OwnFolder, Storage
 
 PERIOD = "period"
 WHOLE_TABLE = "all"
+#: A reader may go on using a version until this many newer ones have been written.
+KEPT_VERSIONS = 20
+#: A log merges this many segments of like size into one.
+MERGED_AT_ONCE = 8
+SMALLEST_TIER_BYTES = 2**20
 
 
 def month_period(day: Column | str) -> Column:
@@ -35,7 +42,7 @@ def periods_of(rows: DataFrame, period: Column) -> set[str]:
 
 @dataclass(frozen=True)
 class Version:
-    """One complete state of a table: the folder of each period, and the writer's notes."""
+    """One complete state of a table: the folder of each part, and the writer's notes."""
 
     number: int
     schema: dict[str, Any]
@@ -46,18 +53,15 @@ class Version:
         return {period for period, _ in self.folders.items() ^ earlier.folders.items()}
 
 
-class VersionedTable:
-    """A table that is replaced as a whole or by period, and is always readable.
+class _Versioned:
+    """The version files of a table, and the retirement of the data that they no longer need."""
 
-    New data takes effect through one small version file, written last. Earlier versions stay on
-    storage, for readers that still use them.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str, period: Column | None = None) -> None:
+    def __init__(self, spark: SparkSession, folder: str, key: LookupKey | None) -> None:
         self.spark = spark
         self.folder = folder
-        self.period = period
+        self._key = key
         self._storage = Storage(spark)
+        self._last_needed: dict[OwnFolder, int] = {}
 
     def _version_file(self, number: int) -> str:
         return f"{self.folder}/versions/{number}.json"
@@ -83,17 +87,82 @@ class VersionedTable:
         current = self.latest()
         return current.notes.get(name, default) if current else default
 
+    def unused_folders(self, keep_versions: int = 2) -> list[str]:
+        """The data that none of the last versions needs, for a retention job to clear away.
+
+        A writer retires only what it has written itself, so this is what earlier runs have left.
+        Ask only while no write is under way.
+        """
+        current = self.latest()
+        last = current.number if current else 0
+        recent = map(self.version, range(max(last - keep_versions, 0) + 1, last + 1))
+        needed = {f"{self.folder}/{path}" for kept in recent for path in kept.folders.values()}
+        written = self._storage.entries(f"{self.folder}/data")
+        stored = (path for e in written for path in self._period_folders(e.path) or [e.path])
+        return [path for path in stored if path not in needed]
+
+    def _period_folders(self, path: str) -> list[str]:
+        return [e.path for e in self._storage.entries(path) if e.name.startswith(f"{PERIOD}=")]
+
+    def _write(self, rows: DataFrame, *partition_by: str) -> str:
+        """Store ``rows`` in a new folder, and return its path within the table."""
+        fresh = self._storage.new_folder(f"{self.folder}/data")
+        self._last_needed[fresh] = 0
+        writer = self._key.writer(rows) if self._key else rows.write
+        writer.partitionBy(*partition_by).parquet(fresh.path, mode="append")
+        return fresh.path.removeprefix(f"{self.folder}/")
+
+    def _read(self, schema: StructType, folders: Iterable[str]) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*(f"{self.folder}/{f}" for f in folders))
+
+    def _lookup(self, schema: StructType, folders: Iterable[str], wanted: DataFrame) -> DataFrame:
+        slotted = self._read(StructType(list(schema)).add(SLOT, "integer"), folders)
+        return self._key.find(slotted, wanted)
+
+    def _commit(self, schema: StructType, folders: dict[str, str], notes: dict[str, Any]) -> None:
+        current = self.latest()
+        number = current.number + 1 if current else 1
+        version = Version(number, schema.jsonValue(), folders, notes)
+        self._storage.create_atomically(self._version_file(number), json.dumps(asdict(version)))
+
+        in_use = {f"{self.folder}/{path.partition(f'/{PERIOD}=')[0]}" for path in folders.values()}
+        for own, last_needed in list(self._last_needed.items()):
+            if own.path in in_use:
+                self._last_needed[own] = number
+            elif number - last_needed > KEPT_VERSIONS:
+                own.remove()
+                del self._last_needed[own]
+
+
+class VersionedTable(_Versioned):
+    """A table that is replaced as a whole or by period, and is always readable."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        period: Column | None = None,
+        key: LookupKey | None = None,
+    ) -> None:
+        super().__init__(spark, folder, key)
+        self.period = period
+
+    def current(self) -> Version:
+        if version := self.latest():
+            return version
+        raise FileNotFoundError(f"No table has been stored in {self.folder} yet")
+
     def read(self, periods: Collection[str] | None = None) -> DataFrame:
         """The current rows, or only those of some periods."""
-        current = self.latest()
-        if current is None:
-            raise FileNotFoundError(f"No table has been stored in {self.folder} yet")
-        paths = [
-            f"{self.folder}/{folder}"
-            for period, folder in current.folders.items()
-            if periods is None or period in periods
-        ]
-        return self.spark.read.schema(StructType.fromJson(current.schema)).parquet(*paths)
+        current = self.current()
+        wanted = current.folders if periods is None else periods
+        folders = [folder for period, folder in current.folders.items() if period in wanted]
+        return self._read(StructType.fromJson(current.schema), folders)
+
+    def lookup(self, wanted: DataFrame) -> DataFrame:
+        """The current rows whose key is among the stored rows ``wanted``."""
+        current = self.current()
+        return self._lookup(StructType.fromJson(current.schema), current.folders.values(), wanted)
 
     def by_period(self, rows: DataFrame) -> DataFrame:
         """Arrange rows for writing: small periods in few tasks, large ones split over many."""
@@ -113,67 +182,64 @@ class VersionedTable:
         the data, so they can record exactly which input the table reflects. Rows are first put
         through ``by_period``, unless they come ``arranged``.
         """
-        written = self._write(rows if arranged or self.period is None else self.by_period(rows))
+        if self.period is None:
+            written = {WHOLE_TABLE: self._write(rows)}
+        else:
+            dated = (rows if arranged else self.by_period(rows)).withColumn(PERIOD, self.period)
+            paths = self._period_folders(f"{self.folder}/{self._write(dated, PERIOD)}")
+            written = {p.rpartition("=")[2]: p.removeprefix(f"{self.folder}/") for p in paths}
         if periods is not None and not written.keys() <= set(periods):
             raise ValueError(f"Rows lie outside the periods to replace: {sorted(written)}")
         current = self.latest()
         kept = {}
         if current and periods is not None:
             kept = {name: path for name, path in current.folders.items() if name not in periods}
-        number = current.number + 1 if current else 1
-        version = Version(number, rows.schema.jsonValue(), kept | written, notes)
-        self._storage.create_atomically(self._version_file(number), json.dumps(asdict(version)))
-
-    def unused_folders(self, keep_versions: int = 2) -> list[str]:
-        """The data that none of the last versions needs, for a retention job to clear away.
-
-        The table itself never removes anything. Ask only while no write is under way.
-        """
-        current = self.latest()
-        last = current.number if current else 0
-        recent = map(self.version, range(max(last - keep_versions, 0) + 1, last + 1))
-        needed = {f"{self.folder}/{path}" for kept in recent for path in kept.folders.values()}
-        stored = [entry.path for entry in self._storage.entries(f"{self.folder}/data")]
-        if self.period is not None:
-            stored = [entry.path for path in stored for entry in self._period_folders(path)]
-        return [path for path in stored if path not in needed]
-
-    def _period_folders(self, path: str) -> list[Entry]:
-        return [entry for entry in self._storage.entries(path) if entry.name.startswith(PERIOD)]
+        self._commit(rows.schema, kept | written, notes)
 
-    def _write(self, rows: DataFrame) -> dict[str, str]:
-        fresh = f"data/{uuid.uuid4().hex}"
-        path = f"{self.folder}/{fresh}"
-        if self.period is None:
-            rows.write.parquet(path)
-            return {WHOLE_TABLE: fresh}
-        rows.withColumn(PERIOD, self.period).write.partitionBy(PERIOD).parquet(path)
-        return {
-            entry.name.removeprefix(f"{PERIOD}="): f"{fresh}/{entry.name}"
-            for entry in self._period_folders(path)
-        }
 
+class BatchLog(_Versioned):
+    """A table that grows by batches with rising numbers. A batch that comes again counts once.
 
-class BatchLog:
-    """A table that grows by numbered batches. Writing a batch again replaces that batch."""
+    Each batch is a segment. Before a new one is added, older segments of like size are merged, so
+    their number stays small and a row is rewritten only a logarithmic number of times.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: StructType) -> None:
-        self.spark = spark
-        self.folder = folder
+    def __init__(
+        self, spark: SparkSession, folder: str, schema: StructType, key: LookupKey | None = None
+    ) -> None:
+        super().__init__(spark, folder, key)
         self.schema = schema
-        self._storage = Storage(spark)
 
     def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Store one batch, and return it as stored."""
-        path = f"{self.folder}/batch_id={batch_id}"
-        rows.select(*self.schema.fieldNames()).write.parquet(path, mode="overwrite")
-        return self.spark.read.schema(self.schema).parquet(path)
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The rows of all batches, or of those numbered below ``before``."""
-        paths = [self.folder] if self._storage.exists(self.folder) else []
-        numbered = StructType(list(self.schema)).add("batch_id", "long")
-        rows = self.spark.read.schema(numbered).parquet(*paths)
-        if before is not None:
-            rows = rows.where(F.col("batch_id") < before)
-        return rows.drop("batch_id")
+        """Store the next batch, unless it is the last one again, and return it as stored."""
+        segments, name = self._segments(), str(batch_id)
+        if any(int(last_batch) > batch_id for last_batch in segments):
+            raise ValueError(f"{self.folder} already holds batches after {batch_id}")
+        if name not in segments:
+            segments = self._merged(segments) | {name: self._write(rows.select(*self.schema.names))}
+            self._commit(self.schema, segments, {})
+        return self._read(self.schema, [segments[name]])
+
+    def read(self) -> DataFrame:
+        return self._read(self.schema, self._segments().values())
+
+    def lookup(self, wanted: DataFrame, before: int) -> DataFrame:
+        """The rows whose key is among the stored rows ``wanted``, from before the current batch."""
+        earlier = [folder for name, folder in self._segments().items() if int(name) < before]
+        return self._lookup(self.schema, earlier, wanted)
+
+    def _segments(self) -> dict[str, str]:
+        """The folder of each segment, by the number of its last batch."""
+        current = self.latest()
+        return current.folders if current else {}
+
+    def _merged(self, segments: dict[str, str]) -> dict[str, str]:
+        tiers = defaultdict(list)
+        for name, folder in segments.items():
+            size = max(self._storage.size(f"{self.folder}/{folder}") / SMALLEST_TIER_BYTES, 1)
+            tiers[math.ceil(math.log(size, MERGED_AT_ONCE))].append(name)
+        for names in tiers.values():
+            if len(names) >= MERGED_AT_ONCE:
+                rows = self._read(self.schema, [segments.pop(name) for name in names])
+                segments[max(names, key=int)] = self._write(rows.hint("rebalance"))
+        return segments

@@ -4,49 +4,37 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from freightlens.functions.orders import SECONDS_PER_HOUR, day_of, hour_of, seconds_between
-from freightlens.runtime import materialize
+from freightlens.sources.lookup import LookupKey
 from freightlens.sources.schemas import ORDER_UPDATES
+from freightlens.sources.staging import Staging
 from freightlens.sources.versioned import BatchLog, VersionedTable, month_period, periods_of
-from freightlens.streaming.base import MicroBatchJob, has_applied, thin_copies
-
-SLOT = ("hour_start", "order_status")
+from freightlens.streaming.base import MicroBatchJob, add_to_totals, has_applied
 
 
 class StatusActivityStream(MicroBatchJob):
     """Timely and late updates per hour of change and status; late ones also go to a side table.
 
-    The watermark follows the time of receipt, not of change, so a late update is still counted.
-    The feed has to come in order of receipt, give or take ``receipt_slack``. That is how long an
-    update's id is remembered to recognize its copies, which bounds the state.
+    There is no watermark, so the feed may come in any order and a copy after any time. The ids seen
+    are logged by their hour of change, which copies share, and a batch looks up its own hours only.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        late_after_hours: int = 24,
-        receipt_slack: str = "7 days",
-    ) -> None:
+    def __init__(self, spark: SparkSession, folder: str, late_after_hours: int = 24) -> None:
         super().__init__(spark, folder)
         delay = seconds_between("changed_at", "received_at")
         self._is_late = delay > late_after_hours * SECONDS_PER_HOUR
-        self._receipt_slack = receipt_slack
+        hour_number = 24 * F.unix_date(day_of("changed_at")) + F.hour("changed_at")
+        seen = StructType([ORDER_UPDATES.schema[name] for name in ("update_id", "changed_at")])
+        self._seen = BatchLog(spark, f"{folder}/seen", seen, LookupKey("update_id", hour_number))
         self.late_updates = BatchLog(spark, f"{folder}/late_updates", ORDER_UPDATES.schema)
         self.hours = VersionedTable(spark, f"{folder}/hours", month_period(day_of("hour_start")))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         if self.hours.latest() is None:
-            self.hours.replace(self._count(self.late_updates.read(before=0)))
-        # A watermark needs an instant. Wall-clock times are read as UTC, which has no gaps.
-        epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-        return (
-            thin_copies(stream)
-            .withColumn("receipt", F.timestamp_seconds(seconds_between(epoch, "received_at")))
-            .withWatermark("receipt", self._receipt_slack)
-            .dropDuplicatesWithinWatermark(["update_id"])
-        )
+            self.hours.replace(self._count(self.late_updates.read()))
+        return stream.select(*ORDER_UPDATES.columns)
 
     def _count(self, updates: DataFrame) -> DataFrame:
         return updates.groupBy(hour_of("changed_at").alias("hour_start"), "order_status").agg(
@@ -55,20 +43,17 @@ class StatusActivityStream(MicroBatchJob):
         )
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        # Reading the batch is what advances the state, so it is read once and in full, even if
-        # its counts turn out to be stored already.
-        updates = materialize(batch)
-        months = periods_of(updates, month_period(day_of("changed_at")))
-        if not months or has_applied(self.hours, batch_id):
+        if has_applied(self.hours, batch_id):
             return
-        self.late_updates.write(updates.where(self._is_late), batch_id)
-        counts = (
-            self.hours.read(months)
-            .unionByName(self._count(updates))
-            .groupBy(*SLOT)
-            .agg(*(F.sum(name).alias(name) for name in ("timely_updates", "late_updates")))
-        )
-        self.hours.replace(counts, months, batch_id=batch_id)
+        with Staging(self.spark, "batch") as staging:
+            updates = staging.scratch(batch.distinct())
+            known = self._seen.lookup(updates, before=batch_id)
+            new = staging.scratch(updates.join(known, "update_id", "left_anti"))
+            if months := periods_of(new, month_period(day_of("changed_at"))):
+                self._seen.write(new, batch_id)
+                self.late_updates.write(new.where(self._is_late), batch_id)
+                keys = ["hour_start", "order_status"]
+                add_to_totals(self.hours, self._count(new), keys, months, batch_id)
 
     def read(self) -> DataFrame:
         return self.hours.read()

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from freightlens.sources.versioned import VersionedTable
@@ -42,6 +43,20 @@ def has_applied(table: VersionedTable, batch_id: int) -> bool:
     return table.note("batch_id", default=-1) >= batch_id
 
 
+def add_to_totals(
+    table: VersionedTable,
+    gains: DataFrame,
+    keys: Sequence[str],
+    periods: Collection[str],
+    batch_id: int,
+) -> None:
+    """Add a batch's ``gains`` to the sums of the ``periods`` they fall in, noting the batch."""
+    amounts = [column for column in gains.schema if column.name not in keys]
+    sums = [F.sum(column.name).cast(column.dataType).alias(column.name) for column in amounts]
+    totals = table.read(periods).unionByName(gains).groupBy(*keys).agg(*sums)
+    table.replace(totals, periods, batch_id=batch_id)
+
+
 class MicroBatchJob(ABC):
     """A job that folds each batch of a stream into stored tables.
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from datetime import date
-from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,11 +14,13 @@ from freightlens.models.anomalies import (
     AnomalySettings,
     total_demand_features,
 )
+from freightlens.operators.frames import matching
 from freightlens.operators.grain import categorized_items, distinct_items
 from freightlens.operators.marts import dated_demand
-from freightlens.runtime import materialize
-from freightlens.sources.versioned import BatchLog, VersionedTable, month_period
-from freightlens.streaming.base import MicroBatchJob
+from freightlens.sources.lookup import LookupKey
+from freightlens.sources.staging import Staging
+from freightlens.sources.versioned import BatchLog, VersionedTable, month_period, periods_of
+from freightlens.streaming.base import MicroBatchJob, add_to_totals, has_applied
 
 SCORING_START = date(2018, 4, 1)
 
@@ -32,8 +33,8 @@ class CategoryDailyStream(MicroBatchJob):
     """Upserts daily orders and revenue per category from a stream of items.
 
     An item may come again or come years late, so no watermark could ever release it from Spark's
-    state store. Sales go to a log on shared storage instead, sorted by day, and each batch recounts
-    only the days that it touches. A recount gives the same answer however often it is repeated.
+    state store. Sales go to a log on shared storage instead. A batch looks up the purchase days and
+    earlier sales of its own orders, and adds what is new to the mart.
     """
 
     def __init__(
@@ -41,44 +42,55 @@ class CategoryDailyStream(MicroBatchJob):
     ) -> None:
         super().__init__(orders.sparkSession, folder)
         self._orders, self._products, self._categories = orders, products, categories
-        self._sales = BatchLog(self.spark, f"{folder}/sales", StructType.fromDDL(_SALE_COLUMNS))
+        by_order, sale = LookupKey("order_id"), StructType.fromDDL(_SALE_COLUMNS)
+        self._order_dates = VersionedTable(self.spark, f"{folder}/order_dates", key=by_order)
+        self._sales = BatchLog(self.spark, f"{folder}/sales", sale, by_order)
         self.mart = VersionedTable(self.spark, f"{folder}/mart", month_period("order_date"))
 
-    @cached_property
-    def _dated_orders(self) -> DataFrame:
-        """The purchase day of each active order, worked out once for all batches of this run."""
-        return materialize(dated_demand(self._orders).drop("copies"))
+    def store_orders(self) -> None:
+        """Store the purchase day of each active order, as the first start does by itself.
+
+        Call it before a later start if the orders have been reloaded since.
+        """
+        self._order_dates.replace(dated_demand(self._orders).drop("copies"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         if self.mart.latest() is None:
-            self.mart.replace(_count_days(self._sales.read()))
+            self.store_orders()
+            self.mart.replace(_gains(self._sales.read(), self._sales.read()))
         return stream.select("order_id", "order_item_id", "product_id", "price")
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        placed = self._dated_orders.join(distinct_items(batch, "product_id", "price"), "order_id")
-        sales = categorized_items(placed, self._products, self._categories)
-        logged = self._sales.write(sales.sortWithinPartitions("order_date"), batch_id)
-
-        month_of_day = dict(logged.select("order_date", self.mart.period).distinct().collect())
-        if month_of_day:
-            days = ", ".join(f"DATE '{day}'" for day in month_of_day)
-            is_touched = F.expr(f"order_date IN ({days})")
-            months = set(month_of_day.values())
-            recounted = _count_days(self._sales.read().where(is_touched))
-            self.mart.replace(self.mart.read(months).where(~is_touched).union(recounted), months)
+        if has_applied(self.mart, batch_id):
+            return
+        with Staging(self.spark, "batch") as staging:
+            items = staging.scratch(distinct_items(batch, "product_id", "price"))
+            placed = items.join(self._order_dates.lookup(items), "order_id")
+            products = matching(self._products, items, "product_id")
+            categorized = categorized_items(placed, products, self._categories)
+            sales = self._sales.write(categorized, batch_id)
+        if months := periods_of(sales, self.mart.period):
+            gains = _gains(sales, self._sales.lookup(sales, before=batch_id))
+            add_to_totals(self.mart, gains, ["order_date", "category"], months, batch_id)
 
     def read(self) -> DataFrame:
         return self.mart.read()
 
 
-def _count_days(sales: DataFrame) -> DataFrame:
+def _gains(sales: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The orders and revenue per day and category that ``sales`` add to the ``earlier`` ones."""
     return (
-        sales.distinct()
-        .groupBy("order_date", "category")
+        sales.withColumn("is_new", F.lit(True))
+        .unionByName(earlier.withColumn("is_new", F.lit(False)))
+        .groupBy(*sales.columns)
+        .agg(F.every("is_new").alias("is_new"))
+        .groupBy("order_date", "category", "order_id")
         .agg(
-            F.count_distinct("order_id").alias("daily_orders"),
-            F.sum("price").alias("daily_revenue"),
+            F.every("is_new").alias("is_first"),
+            F.sum(F.when(F.col("is_new"), F.col("price"))).alias("revenue"),
         )
+        .groupBy("order_date", "category")
+        .agg(F.count_if("is_first").alias("daily_orders"), F.sum("revenue").alias("daily_revenue"))
     )
 
 

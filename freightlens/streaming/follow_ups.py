@@ -15,11 +15,19 @@ from freightlens.functions.orders import (
     order_columns,
     seconds_between,
 )
+from freightlens.runtime import session_settings
 from freightlens.streaming.base import resumable, thin_copies
 
 ANSWER = "review_answer_timestamp"
 #: An order's reviews are spread over this many join keys, in case it has very many.
 SALTS = 8
+#: The state is never released, so it has to live on disk, whatever the session's default is.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 _MATCH_COLUMNS = f"""
     order_id string, review_id string, review_score smallint, {ANSWER} timestamp_ntz, days_late int
@@ -65,7 +73,8 @@ class LateOrderReviewsStream:
         self, orders: DataFrame, reviews: DataFrame, every: str | None = None
     ) -> StreamingQuery:
         writer = resumable(late_order_reviews(orders, reviews), self.folder, every)
-        return writer.start(self._matches, format="parquet")
+        with session_settings(reviews.sparkSession, STATE_ON_DISK):
+            return writer.start(self._matches, format="parquet")
 
     def read(self) -> DataFrame:
         return self.spark.read.schema(_MATCH_COLUMNS).parquet(self._matches)

@@ -27,7 +27,10 @@ from freightlens.functions.orders import (
     order_columns,
 )
 from freightlens.operators.changes import as_first_versions, latest_versions, version_struct
-from freightlens.sources.versioned import BatchLog, VersionedTable
+from freightlens.operators.frames import matching
+from freightlens.sources.lookup import LookupKey
+from freightlens.sources.staging import Staging
+from freightlens.sources.versioned import BatchLog, VersionedTable, periods_of
 from freightlens.streaming.base import MicroBatchJob, has_applied
 
 TRACKED = ("order_status", PURCHASE, DELIVERY, PROMISE)
@@ -39,7 +42,8 @@ class OrderVersions:
 
     def __init__(self, orders: DataFrame, folder: str) -> None:
         self._snapshot = as_first_versions(orders.select("order_id", *TRACKED))
-        self._log = BatchLog(orders.sparkSession, folder, self._snapshot.schema)
+        schema = self._snapshot.schema
+        self._log = BatchLog(orders.sparkSession, folder, schema, LookupKey("order_id"))
 
     def record_snapshot(self) -> DataFrame:
         """Log and return each order once. Reloading the source later cannot upset the figures."""
@@ -53,8 +57,7 @@ class OrderVersions:
         newest = latest_versions(updates.select(self._snapshot.columns))
         incoming = self._log.write(newest, batch_id)
         versions = (
-            self._log.read(before=batch_id)
-            .join(incoming, "order_id", "left_semi")
+            self._log.lookup(incoming, before=batch_id)
             .withColumn("is_earlier", F.lit(True))
             .unionByName(incoming, allowMissingColumns=True)
         )
@@ -133,46 +136,50 @@ class OverdueOrdersStream(MicroBatchJob):
     """The open orders that are past their promised date.
 
     Today is the day of the latest change seen, so a replay gives the same list. All open orders are
-    watched, since one falls overdue as time passes, without a change of its own.
+    stored by the week of their promise, and the list is the part before today. So an order falls
+    overdue without being rewritten, and a batch rewrites only the weeks whose orders it changes.
     """
 
     def __init__(self, orders: DataFrame, folder: str) -> None:
         super().__init__(orders.sparkSession, folder)
         self._versions = OrderVersions(orders, f"{folder}/changes")
-        self._watched = VersionedTable(self.spark, f"{folder}/open_orders")
-        self.overdue = VersionedTable(self.spark, f"{folder}/overdue")
+        week = F.trunc(PROMISE, "week").cast("string")
+        self.open_orders = VersionedTable(self.spark, f"{folder}/open_orders", week)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        if self.overdue.latest() is None:
-            self._watched.replace(_awaiting_delivery(self._versions.record_snapshot()))
-            self._list_overdue()
+        if self.open_orders.latest() is None:
+            self.open_orders.replace(_awaiting_delivery(self._versions.record_snapshot()))
         return stream
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
+        table = self.open_orders
         latest_change = batch.agg(F.max(day_of("changed_at"))).first()[0]
-        if latest_change is None:
+        if latest_change is None or has_applied(table, batch_id):
             return
-        if not has_applied(self._watched, batch_id):
-            changed = self._versions.record(batch, batch_id).select("order_id", "after.*")
-            unchanged = self._watched.read().join(changed, "order_id", "left_anti")
-            self._watched.replace(
-                unchanged.unionByName(_awaiting_delivery(changed)),
+        with Staging(self.spark, "batch") as staging:
+            changed = staging.scratch(self._versions.record(batch, batch_id))
+            leaving, entering = (
+                _awaiting_delivery(changed.select("order_id", f"{version}.*"))
+                for version in ("before", "after")
+            )
+            weeks = periods_of(leaving.union(entering), table.period)
+            staying = matching(table.read(weeks), changed, "order_id", "left_anti")
+            table.replace(
+                staying.unionByName(table.by_period(entering)),
+                weeks,
+                arranged=True,
                 batch_id=batch_id,
                 today=max(latest_change, self._today() or date.min).isoformat(),
             )
-        self._list_overdue()
 
     def _today(self) -> date | None:
-        noted = self._watched.note("today")
+        noted = self.open_orders.note("today")
         return date.fromisoformat(noted) if noted else None
 
-    def _list_overdue(self) -> None:
-        today = F.lit(self._today()).cast("date")
-        past_due = self._watched.read().where(F.col(PROMISE) < today)
-        self.overdue.replace(past_due.withColumn("days_overdue", F.datediff(today, PROMISE)))
-
     def read(self) -> DataFrame:
-        return self.overdue.read()
+        today = F.lit(self._today()).cast("date")
+        past_due = self.open_orders.read().where(F.col(PROMISE) < today)
+        return past_due.withColumn("days_overdue", F.datediff(today, PROMISE))
 
 
 def _awaiting_delivery(orders: DataFrame) -> DataFrame:

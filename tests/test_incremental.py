@@ -9,6 +9,8 @@ from freightlens import Tables
 from freightlens.operators import frames
 from freightlens.plans.incremental import CategoryDailyMart, OrderStore
 from freightlens.queries.plain_sql import plain_sql
+from freightlens.sources import versioned
+from freightlens.sources.lookup import LookupKey
 from freightlens.sources.schemas import CATEGORIES, ITEMS, ORDER_UPDATES, ORDERS, PRODUCTS
 from freightlens.sources.storage import Storage
 from freightlens.sources.versioned import BatchLog, VersionedTable
@@ -32,11 +34,26 @@ def test_a_versioned_table_replaces_only_the_named_periods(spark, tmp_path):
 
 
 def test_a_batch_that_is_written_again_counts_once(spark, tmp_path):
-    log = BatchLog(spark, str(tmp_path / "log"), spark.range(0).schema)
+    log = BatchLog(spark, str(tmp_path / "log"), spark.range(0).schema, LookupKey("id"))
     assert log.read().count() == 0
     for batch_id in (0, 1, 1):
         log.write(spark.range(3), batch_id)
-    assert (log.read().count(), log.read(before=1).count()) == (6, 3)
+    assert (log.read().count(), log.lookup(spark.range(9), before=1).count()) == (6, 3)
+
+
+def test_a_log_is_compacted_and_retires_only_what_its_own_run_wrote(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "MERGED_AT_ONCE", 3)
+    monkeypatch.setattr(versioned, "KEPT_VERSIONS", 1)
+    earlier_run, log = (
+        BatchLog(spark, str(tmp_path), spark.range(0).schema, LookupKey("id")) for _ in range(2)
+    )
+    earlier_run.write(spark.range(1), 0)
+    (inherited,) = (tmp_path / "data").iterdir()
+    for batch_id in range(1, 10):
+        log.write(spark.range(batch_id, batch_id + 1), batch_id)
+    assert sorted(log.read().collect()) == spark.range(10).collect()
+    assert log.lookup(spark.range(10), before=9).count() == 9
+    assert len(log.latest().folders) <= 3 and log.unused_folders() == [str(inherited)]
 
 
 @pytest.mark.parametrize("broadcast_bytes", [0, 2**20], ids=["large batches", "small batches"])
@@ -98,12 +115,12 @@ def test_the_mart_rewrites_old_and_new_months_and_no_others(spark, store, change
         table(spark, CATEGORIES),
     )
     mart = CategoryDailyMart(store, str(tmp_path / "mart"))
-    mart.refresh(*goods)
+    mart.build(*goods)
     march_files = mart.table.read(["2018-03"]).inputFiles()
 
     store.merge(changes)
-    assert mart.refresh(*goods) == {"2018-01", "2018-02", "2018-04", "2018-05"}
-    assert mart.refresh(*goods) == set()
+    assert mart.refresh() == {"2018-01", "2018-02", "2018-04", "2018-05"}
+    assert mart.refresh() == set()
     assert mart.table.read(["2018-03"]).inputFiles() == march_files
     assert sorted(rows_of(mart.read(), "order_date", "daily_revenue")) == [
         (date(2018, 3, 5), 20.0),

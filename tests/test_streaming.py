@@ -1,7 +1,7 @@
 """The streaming jobs, with a restart after every arrival and a crash before every last commit."""
 
 import uuid
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import pyarrow.parquet as pq
 import pytest
@@ -189,6 +189,25 @@ def test_updates_count_once_and_late_ones_are_set_aside(spark, landing, folder):
     assert sorted(rows_of(job.late_updates.read(), "update_id")) == [(2,), (3,)]
 
 
+def test_a_feed_out_of_order_loses_no_update_and_a_much_later_copy_counts_once(
+    spark, small_dir, landing, folder
+):
+    feed = [row.asDict() for row in Tables(spark, small_dir).order_updates.collect()]
+    third = len(feed) // 3
+    job = StatusActivityStream(spark, folder)
+    landing.feed(job, ORDER_UPDATES, feed[2 * third :])
+    landing.feed_with_crash(job, ORDER_UPDATES, feed[:third])
+    landing.add(ORDER_UPDATES, feed[third : 2 * third])
+    landing.add(ORDER_UPDATES, feed[::50])
+    job.start(landing.tables.stream(ORDER_UPDATES, files_per_batch=1)).awaitTermination()
+
+    delays = {row["update_id"]: row["received_at"] - row["changed_at"] for row in feed}
+    late = sorted((key,) for key, delay in delays.items() if delay > timedelta(days=1))
+    totals = job.read().agg(F.sum("timely_updates"), F.sum("late_updates")).first()
+    assert totals == (len(delays) - len(late), len(late))
+    assert sorted(rows_of(job.late_updates.read(), "update_id")) == late
+
+
 def test_a_poor_review_meets_its_late_order_whichever_comes_first(spark, landing, folder):
     def late(name):
         return order(name, "delivered", "2017-09-01", "2017-10-01 12:00", "2017-09-29")
@@ -203,7 +222,11 @@ def test_a_poor_review_meets_its_late_order_whichever_comes_first(spark, landing
     ]
     job = LateOrderReviewsStream(spark, folder)
     for orders, reviews in (([late("a")], [first]), ([late("a"), late("b")], second)):
-        job.start(landing.add(ORDERS, orders), landing.add(REVIEWS, reviews)).awaitTermination()
+        query = job.start(landing.add(ORDERS, orders), landing.add(REVIEWS, reviews))
+        query.awaitTermination()
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+    states = query.lastProgress.stateOperators
+    assert states and all("rocksdbGetCount" in state.customMetrics for state in states)
     assert sorted(rows_of(job.read(), "order_id", "review_id", "days_late")) == [
         ("a", "at the limit", 2),
         ("b", "waiting", 2),
