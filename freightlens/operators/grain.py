@@ -101,11 +101,10 @@ def categorized_items(items: DataFrame, products: DataFrame, categories: DataFra
     """
     translated = F.col("product_category_name") == F.col("category_name_portuguese")
     category = F.coalesce("category_name_english", "product_category_name", F.lit(UNCATEGORIZED))
-    return (
-        items.join(products, "product_id")
-        .join(categories, translated, "left")
-        .select(*items.columns, "product_weight_g", category.alias("category"))
+    described = products.join(categories, translated, "left").select(
+        "product_id", "product_weight_g", category.alias("category")
     )
+    return items.join(described, "product_id")
 
 
 def paid_demand(

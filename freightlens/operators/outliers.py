@@ -6,30 +6,17 @@ integer sums, so a price that lies right on a limit is judged the same way in ev
 
 from __future__ import annotations
 
-import math
-from bisect import bisect_left, bisect_right
-from itertools import accumulate
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from freightlens.functions.arithmetic import exact, float_ratio
 from freightlens.operators.frames import union_all, with_group_stats
 from freightlens.operators.grain import categorized_items
-from freightlens.runtime import materialize, ship_with_tasks
-
-ship_with_tasks(__name__)
+from freightlens.runtime import materialize
 
-#: A category with more distinct prices than this is never gathered in one task.
-MAX_PRICES_PER_TASK = 500_000
 #: Limits are rounded to this many decimals of a cent, which removes floating-point noise.
 LIMIT_DIGITS = 7
 
-_TRIMMED_SCHEMA = (
-    "category string, rounds long, kept_items long, mean_cents double, least long, greatest long"
-)
-
 
 def _price_counts(items: DataFrame, *keys: str) -> DataFrame:
     cents = (F.col("price") * 100).cast("bigint").alias("cents")
@@ -69,38 +56,24 @@ def price_outliers(items: DataFrame, deviations: float = 3) -> DataFrame:
 
 
 def price_outliers_iterated(
-    items: DataFrame,
-    products: DataFrame,
-    categories: DataFrame,
-    deviations: float = 3,
-    max_prices_per_task: int = MAX_PRICES_PER_TASK,
+    items: DataFrame, products: DataFrame, categories: DataFrame, deviations: float = 3
 ) -> DataFrame:
     """Each category's plausible prices: outliers are dropped again and again until none is left.
 
-    A huge error widens the limits enough to hide smaller ones, hence the repetition. A category
-    whose price counts fit one task runs to the end there, on prefix sums. Any other is trimmed
-    across the cluster, with one aggregation per repetition.
+    A huge error widens the limits enough to hide smaller ones, hence the repetition. Each one is
+    an aggregation over the price counts of the categories that have not yet settled.
     """
     if deviations < 1:
         raise ValueError("Less than one deviation could drop every price of a category")
     priced = categorized_items(items.where(F.col("price") > 0), products, categories)
     counts = materialize(_price_counts(priced, "category"))
-    sizes = materialize(
-        counts.groupBy("category").agg(
-            (F.count("*") <= max_prices_per_task).alias("fits_task"),
-            F.sum("items").alias("item_count"),
-            F.min("cents").alias("low"),
-            F.max("cents").alias("high"),
-        )
+    sizes = counts.groupBy("category").agg(
+        F.sum("items").alias("item_count"),
+        F.min("cents").alias("low"),
+        F.max("cents").alias("high"),
     )
-    in_tasks = (
-        counts.join(sizes.where("fits_task"), "category", "left_semi")
-        .groupBy("category")
-        .applyInPandas(lambda prices: _trim_in_task(prices, deviations), _TRIMMED_SCHEMA)
-    )
-    across_cluster = _trim_across_cluster(counts, sizes.where(~F.col("fits_task")), deviations)
     return (
-        union_all([in_tasks, *across_cluster])
+        union_all(_trim(counts, sizes, deviations))
         .join(sizes, "category")
         .select(
             "category",
@@ -114,37 +87,11 @@ def price_outliers_iterated(
     )
 
 
-def _trim_in_task(prices: pd.DataFrame, deviations: float) -> pd.DataFrame:
-    """Trim one category. The kept prices are always a slice of the sorted ones."""
-    prices = prices.sort_values("cents")
-    cents, items = prices["cents"].tolist(), prices["items"].tolist()
-    running_sums = [
-        list(accumulate((n * price**power for n, price in zip(items, cents)), initial=0))
-        for power in range(3)
-    ]
-    start, stop, repetitions = 0, len(cents), 0
-    while True:
-        count, total, squares = (sums[stop] - sums[start] for sums in running_sums)
-        mean = total / count
-        reach = deviations * math.sqrt((count * squares - total**2) / max(count * (count - 1), 1))
-        kept = (
-            bisect_left(cents, round(mean - reach, LIMIT_DIGITS), start, stop),
-            bisect_right(cents, round(mean + reach, LIMIT_DIGITS), start, stop),
-        )
-        if kept == (start, stop):
-            category = prices["category"].iloc[0]
-            least, greatest = cents[start], cents[stop - 1]
-            return pd.DataFrame([(category, repetitions, count, mean, least, greatest)])
-        (start, stop), repetitions = kept, repetitions + 1
-
-
-def _trim_across_cluster(
-    counts: DataFrame, limits: DataFrame, deviations: float
-) -> list[DataFrame]:
+def _trim(counts: DataFrame, limits: DataFrame, deviations: float) -> list[DataFrame]:
     """Trim the categories in ``limits``; returns those that settled after each repetition."""
     low, high = F.col("low"), F.col("high")
     settled: list[DataFrame] = []
-    while not limits.isEmpty():
+    while not settled or not limits.isEmpty():
         kept = materialize(
             counts.join(limits.select("category", low, high), "category")
             .where(F.col("cents").between(low, high))

@@ -108,8 +108,7 @@ def trim_by_brute_force(prices):
         kept, repetitions = inside, repetitions + 1
 
 
-@pytest.mark.parametrize("max_prices_per_task", [0, 10, 10**6])
-def test_repeated_trimming_matches_brute_force_in_tasks_and_across_them(spark, max_prices_per_task):
+def test_repeated_trimming_matches_brute_force(spark):
     rng = random.Random(3)
     prices = {
         "skewed": [round(rng.lognormvariate(4, 0.6), 2) for _ in range(200)] + [99_999_999.99],
@@ -119,10 +118,7 @@ def test_repeated_trimming_matches_brute_force_in_tasks_and_across_them(spark, m
     }
     products = [{"product_id": name, "product_category_name": name} for name in prices]
     report = price_outliers_iterated(
-        priced_items(spark, prices),
-        table(spark, PRODUCTS, products),
-        table(spark, CATEGORIES),
-        max_prices_per_task=max_prices_per_task,
+        priced_items(spark, prices), table(spark, PRODUCTS, products), table(spark, CATEGORIES)
     )
     expected = [(name, *trim_by_brute_force(values)) for name, values in prices.items()]
     assert_same_rows(rows_of(report), expected)
