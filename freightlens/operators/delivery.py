@@ -16,6 +16,7 @@ from freightlens.functions.orders import (
     POOR_SCORES,
     PROMISE,
     PURCHASE,
+    day_of,
     days_late,
     is_active,
     is_completed,
@@ -25,10 +26,11 @@ from freightlens.functions.orders import (
     is_on_time,
     lead_seconds,
     mean_days,
+    order_date,
     seconds_between,
     unrounded_mean_days,
 )
-from freightlens.operators.frames import with_group_stats
+from freightlens.operators.frames import with_group_stats, with_summary
 from freightlens.operators.grain import (
     categorized_items,
     distinct_reviews,
@@ -234,6 +236,34 @@ def promise_calibration(
     )
 
 
+def delivery_time_curve(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """The chance of delivery within each number of days, per customer state and purchase month.
+
+    Means over delivered orders flatter recent months, whose slow orders are still under way. This
+    Kaplan-Meier estimate counts such an order as waiting for as long as it has been watched, up to
+    the latest purchase day. Orders with impossible or lost delivery times are left out, and copies
+    count once. The windows see one row per day of age.
+    """
+    has_sound_delivery = F.coalesce(F.col(DELIVERY) >= F.col(PURCHASE), ~is_delivered())
+    watched = order_grain(
+        orders.where(is_active() & is_dated() & has_sound_delivery),
+        *("customer_id", "order_date", "order_month", DELIVERY),
+    )
+    age = F.datediff(F.least(day_of(DELIVERY), "today"), "order_date")
+    arrived = F.count_if(day_of(DELIVERY) <= F.col("today"))
+    cohort = Window.partitionBy("customer_state", "order_month")
+    as_old = F.sum(F.col("arrived_orders") + F.col("open_orders"))
+    still_waiting = F.product(1 - F.col("arrived_orders") / F.col("at_risk"))
+    return (
+        with_summary(watched, orders.agg(F.max(order_date()).alias("today")))
+        .join(customers, "customer_id")
+        .groupBy("customer_state", "order_month", age.alias("age_days"))
+        .agg(arrived.alias("arrived_orders"), (F.count("*") - arrived).alias("open_orders"))
+        .withColumn("at_risk", as_old.over(cohort.orderBy(F.desc("age_days"))))
+        .withColumn("arrived_share", 1 - still_waiting.over(cohort.orderBy("age_days")))
+    )
+
+
 def repeat_rate_by_first_delivery(
     orders: DataFrame, customers: DataFrame, within_days: int = 180
 ) -> DataFrame:

@@ -1,10 +1,10 @@
-"""Queries on product categories."""
+"""Queries on products and their categories."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from freightlens.operators import categories
+from freightlens.operators import categories, products
 from freightlens.queries.presentation import plain_numbers
 from freightlens.sources.tables import Tables
 
@@ -51,3 +51,9 @@ def category_seller_concentration(spark: SparkSession, data_dir: str) -> DataFra
     return plain_numbers(
         categories.seller_concentration(t.orders, t.items, t.products, t.categories)
     )
+
+
+def product_demand_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sold product's class by its weight in revenue and by the steadiness of its demand."""
+    t = Tables(spark, data_dir)
+    return plain_numbers(products.demand_classes(t.orders, t.items, t.products))

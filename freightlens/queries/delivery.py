@@ -60,6 +60,12 @@ def delivery_promise_calibration(spark: SparkSession, data_dir: str) -> DataFram
     return plain_numbers(delivery.promise_calibration(t.orders, t.customers))
 
 
+def delivery_time_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chance of delivery within each number of days, counting the orders still under way."""
+    t = Tables(spark, data_dir)
+    return plain_numbers(delivery.delivery_time_curve(t.orders, t.customers))
+
+
 def shipping_lane_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume, lateness and lead time percentiles from each seller state to each buyer state."""
     t = Tables(spark, data_dir)
