@@ -135,6 +135,51 @@ def test_busy_categories_beat_the_naive_forecast_on_held_out_days(spark, medium_
     assert 60 <= busy.coverage_pct.mean() <= 95
 
 
+def test_varied_generated_series_beat_the_naive_forecast_on_held_out_days(spark):
+    rng, series = np.random.default_rng(2024), {}
+    for number in range(24):
+        time = np.arange(rng.integers(560, 900))
+        trend = rng.uniform(8, 200) * (1 + rng.uniform(-0.4, 1.5) * time / len(time))
+        week = rng.uniform(0.7, 1.3, 7)[time % 7]
+        year = 1 + rng.uniform(0, 0.25) * np.sin(2 * np.pi * (time / 365.25 + rng.random()))
+        series[f"s{number}"] = rng.poisson(trend * week * year * rng.lognormal(0, 0.1, len(time)))
+    results = forecast.backtest(daily_series(spark, series), KEYS).toPandas()
+    assert len(results) == 24 and (results.model_mae < results.naive_mae).mean() >= 0.75
+    assert 60 <= results.coverage_pct.mean() <= 95
+
+
+def assert_within_a_factor_of_two(predicted, recent):
+    ratios = [predicted[key] / level for key, level in recent.items() if key in predicted]
+    assert ratios and all(0.5 <= ratio <= 2 for ratio in ratios)
+
+
+RECENT_LEVELS = """
+    SELECT series, count(DISTINCT order_id) FILTER (order_date > last_day - 90) / 90 AS level
+    FROM (
+        SELECT *, %s AS series, max(order_date) OVER (PARTITION BY series) AS last_day
+        FROM {order_rows}
+        JOIN {category_item_rows} USING (order_id)
+        LEFT JOIN customers USING (customer_id)
+        WHERE active
+    )
+    GROUP BY 1
+    HAVING level >= 2 AND max(order_date) - min(order_date) + 1 >= 540
+"""
+
+
+def test_category_forecasts_stay_within_a_factor_of_two_of_recent_demand(spark, medium_dir):
+    ahead = forecasts.demand_forecast(spark, medium_dir).where("is_forecast").toPandas()
+    recent = connect(medium_dir).execute(expand(RECENT_LEVELS % "category")).fetchall()
+    assert_within_a_factor_of_two(ahead.groupby("category").forecast.mean(), dict(recent))
+
+
+def test_state_forecasts_stay_within_a_factor_of_two_of_recent_demand(spark, medium_dir):
+    ahead = forecasts.forecast_by_state_category(spark, medium_dir).toPandas()
+    recent = connect(medium_dir).execute(expand(RECENT_LEVELS % "customer_state || category"))
+    predicted = ahead.groupby(ahead.state + ahead.category).forecast.mean()
+    assert_within_a_factor_of_two(predicted, dict(recent.fetchall()))
+
+
 def test_fitted_values_explain_the_history_of_busy_categories(spark, medium_dir):
     parts = forecasts.forecast_fit(spark, medium_dir).toPandas()
     assert np.isfinite(parts.fitted).all()
