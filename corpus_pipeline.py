@@ -37,7 +37,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw the standard mix. A document that is drawn twice is returned twice, a blank one never."""
+    """Draw the standard mix. A document drawn twice is returned twice, and a blank one never."""
     return standard_mix(docs).apply(docs)
 
 
