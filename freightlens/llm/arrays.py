@@ -105,6 +105,7 @@ def hash_spans(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.
     if longer.size:
         counts = (lengths[longer] - 1) >> 3
         skipped = 8 * ranges(1, counts)
-        terms = term(starts[longer].repeat(counts) + skipped, lengths[longer].repeat(counts) - skipped)
+        owners = longer.repeat(counts)
+        terms = term(starts[owners] + skipped, lengths[owners] - skipped)
         hashes[longer] += np.add.reduceat(terms, offsets_of(counts)[:-1])
     return hashes

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from freightlens.llm.expressions import text_or_empty
@@ -34,7 +34,7 @@ class ChatTemplate:
 
 
 def format_chats(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
-    """Per maximal conversation: ``conv_id``, ``n_turns``, ``n_copies``, ``text``, ``trained_spans``.
+    """Per kept conversation: ``conv_id``, ``n_turns``, ``n_copies``, ``text``, ``trained_spans``.
 
     ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``. A conversation goes if its roles and
     texts, in order, are the beginning of a longer one. Of ``n_copies`` equal conversations, the one
@@ -63,8 +63,9 @@ def _number_turns(turns: DataFrame, template: ChatTemplate) -> DataFrame:
     )
 
 
-def _so_far() -> Window:
-    return Window.partitionBy("conv_id").orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
+def _so_far() -> WindowSpec:
+    in_order = Window.partitionBy("conv_id").orderBy("position")
+    return in_order.rowsBetween(Window.unboundedPreceding, 0)
 
 
 def _prefixes(ordered: DataFrame) -> DataFrame:

@@ -30,7 +30,8 @@ def connected_components(
     steps = []
     while links.count() > task_links:
         absorbed = staging.scratch(_absorb(links, seed=len(steps)))
-        links = staging.scratch(_distinct_links(_follow(_follow(links, "a", absorbed), "b", absorbed)))
+        contracted = _follow(_follow(links, "a", absorbed), "b", absorbed)
+        links = staging.scratch(_distinct_links(contracted))
         steps.append(absorbed)
 
     roots = links.coalesce(1).mapInArrow(_solve, "node long, root long")

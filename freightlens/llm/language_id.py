@@ -103,7 +103,7 @@ def fit_language_model(
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
-    """``doc_id``, ``lang_pred`` and ``score`` for every row, also repeated ones or those with no id.
+    """``doc_id``, ``lang_pred`` and ``score`` for every row, even if repeated or without an id.
 
     Only the text counts, and all of it, however long. See ``LanguageModel.guess``.
     """
@@ -111,7 +111,9 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     return guessed.select("doc_id", "guess.*")
 
 
-def keep_recognized(documents: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
+def keep_recognized(
+    documents: DataFrame, model: LanguageModel, min_score: float = 0.5
+) -> DataFrame:
     """The rows, with all their columns, for which one learned language has over ``min_score``."""
     return documents.where(model.guess(F.col("text"))["score"] > min_score)
 

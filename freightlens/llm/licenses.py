@@ -79,7 +79,7 @@ def _template_table(
         }
         for number, wording in enumerate(wordings)
     ]
-    fields = "template: int, label: string, wording: array<string>, max_edits: int, alphabet: string"
+    fields = "template int, label string, wording array<string>, max_edits int, alphabet string"
     table = constant(rows, f"array<struct<{fields}>>")
     return documents.sparkSession.range(1, numPartitions=1).select(F.inline(table))
 

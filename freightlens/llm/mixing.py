@@ -63,7 +63,8 @@ class Mix:
         """The drawn rows with all their columns, once per use, each shard together and shuffled."""
         rows = documents.select("doc_id", F.struct(documents["*"]).alias("row"))
         drawn = rows.repartition("doc_id").dropDuplicates(["doc_id"]).join(self.draws, "doc_id")
-        return drawn.repartition("shard").sortWithinPartitions("shard", "shuffle_key").select("row.*")
+        shuffled = drawn.repartition("shard").sortWithinPartitions("shard", "shuffle_key")
+        return shuffled.select("row.*")
 
 
 def mix_sources(documents: DataFrame, weights: Weights, recipe: Recipe = Recipe()) -> Mix:
@@ -128,7 +129,8 @@ def deal_blocks(spark: SparkSession, quotas: np.ndarray, recipe: Recipe) -> Data
             for shard in batch["id"].to_pylist():
                 firsts, counts = shard_share(quotas, shards, shard, recipe.seed)
                 source = np.arange(len(quotas)).repeat(counts)
-                blocks = (ranges(firsts, counts) * factors[source] + shifts[source]) % quotas[source]
+                slots = ranges(firsts, counts)
+                blocks = (slots * factors[source] + shifts[source]) % quotas[source]
                 yield pa.record_batch(
                     {"source_no": source, "block": blocks, "shard": np.full(len(blocks), shard)}
                 )

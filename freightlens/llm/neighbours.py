@@ -65,7 +65,9 @@ class Search:
         return high
 
 
-def nearest_neighbours(vectors: DataFrame, queries: DataFrame, search: Search = Search()) -> DataFrame:
+def nearest_neighbours(
+    vectors: DataFrame, queries: DataFrame, search: Search = Search()
+) -> DataFrame:
     """``query_id``, ``rank``, ``vec_id`` and Euclidean ``distance`` of each query's k nearest.
 
     Both inputs have ``vec_id`` and ``embedding``. A query never finds its own id, and gets all
@@ -80,7 +82,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, search: Search =
         vectors = staging.scratch(_first_copies(vectors, search.k + 1))
         lengths = vectors.groupBy(F.size("embedding").alias("length")).count()
         length, total = lengths.orderBy(F.desc("count"), "length").first() or (0, 0)
-        vectors, queries = (rows.where(F.size("embedding") == length) for rows in (vectors, queries))
+        is_usual = F.size("embedding") == length
+        vectors, queries = vectors.where(is_usual), queries.where(is_usual)
 
         tree = broadcast_model(spark, _fit_cells(vectors, total, search))
         points, queries = (staging.scratch(_with_cell(r, tree, search)) for r in (vectors, queries))
@@ -89,7 +92,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, search: Search =
         blocks = max(1, math.ceil(queries.count() / search.block_rows))
 
         unbounded = queries.withColumn("bound", F.lit(math.inf))
-        at_home = staging.scratch(_best(_search(points, unbounded, cells, blocks, search), search.k))
+        at_home = _search(points, unbounded, cells, blocks, search)
+        at_home = staging.scratch(_best(at_home, search.k))
         bounds = at_home.where(F.col("rank") == search.k).select("query_id", "square")
         bounded = queries.join(bounds.toDF("vec_id", "bound"), "vec_id", "left")
         away = _other_cells(bounded.fillna(math.inf, "bound"), tree, search)
@@ -196,7 +200,8 @@ def _search_part(
     """Per query: its id, and the ids and squared distances of its best points here."""
     ids, vectors, asked = points["vec_id"].to_numpy(), _matrix(points), _matrix(queries)
     index = KdIndex(search.project(vectors))
-    each = (queries["vec_id"].to_pylist(), queries["bound"].to_pylist(), asked, search.project(asked))
+    query_ids, bounds = queries["vec_id"].to_pylist(), queries["bound"].to_pylist()
+    each = (query_ids, bounds, asked, search.project(asked))
     for query_id, bound, vector, projected in zip(*each, strict=True):
         best, squares = np.empty(0, np.int64), np.empty(0)
         for rows, seeming in index.nearest_first(projected):

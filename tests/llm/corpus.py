@@ -52,7 +52,9 @@ def document_table(rows: Iterable[str | Mapping | None]) -> pa.Table:
     return pa.Table.from_pylist([{"doc_id": n, **row} for n, row in enumerate(given)], SCHEMA)
 
 
-def documents(spark: SparkSession, rows: Iterable[str | Mapping | None], parts: int = 3) -> DataFrame:
+def documents(
+    spark: SparkSession, rows: Iterable[str | Mapping | None], parts: int = 3
+) -> DataFrame:
     """A table of documents in several partitions, with extra columns of clashing names."""
     table = spark.createDataFrame(document_table(rows)).repartition(parts)
     return table.withColumns({name: F.lit("extra") for name in CLASHING})

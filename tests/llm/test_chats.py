@@ -26,7 +26,8 @@ def test_only_maximal_conversations_stay_as_brute_force_finds_them(spark):
 
     found = format_chats(turns(spark, rows + rows[:50])).collect()
     assert sorted(row[:4] for row in found) == sorted(
-        (logs.index(log), len(log), logs.count(log), rendered(log)) for log in set(logs) - beginnings
+        (logs.index(log), len(log), logs.count(log), rendered(log))
+        for log in set(logs) - beginnings
     )
     for row in found:
         answers = [f"{text}<|im_end|>" for role, text in logs[row.conv_id] if role == "assistant"]

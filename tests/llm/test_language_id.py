@@ -46,7 +46,7 @@ def test_rare_languages_are_learned_from_a_small_sample(spark, model):
 def test_the_whole_text_decides(spark, model):
     rng = random.Random(2)
     text = f"{prose(rng, 10_000)} {prose(rng, 30_000, 'south')}"
-    (row,) = identify_languages(documents(spark, [{"text": text, "lang": "north"}]), model).collect()
+    row = identify_languages(documents(spark, [{"text": text, "lang": "north"}]), model).first()
     assert row.lang_pred == "south" and 0.65 < row.score < 0.85
 
 

@@ -42,14 +42,15 @@ def test_neighbouring_diagonals_merge_and_the_span_is_verified(spark):
         [word if place % 5 else "other" for place, word in enumerate(WORDS)],
     ]
     found = spans_of(spark, [" ".join(["intro", *words, "outro"]) for words in variants], INVENTED)
-    assert found == [[("invented", 1, 42, 1 - 3 / 40)], [("invented", 1, 41, 1 - 1 / 40)], [], [], []]
+    assert found[:2] == [[("invented", 1, 42, 1 - 3 / 40)], [("invented", 1, 41, 1 - 1 / 40)]]
+    assert found[2:] == [[], [], []]
 
 
 def test_each_standard_notice_is_found_at_the_end_of_a_long_text(spark):
     filler = prose(random.Random(0), 30_000)
     found = spans_of(spark, [f"{filler} {notice.text}" for notice in NOTICES])
     for notice, spans in zip(NOTICES, found):
-        assert (notice.label, 30_000, 1) in [(label, start, score) for label, start, _, score in spans]
+        assert (notice.label, 30_000, 1) in [(span[0], span[1], span[3]) for span in spans]
 
 
 def test_odd_texts_have_no_spans_and_repeated_rows_count_once(spark):

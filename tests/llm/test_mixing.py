@@ -18,7 +18,9 @@ def reshared(sizes, weights, share=1.5, cap=2):
     while True:
         rest = share * sum(sizes) - sum(cap * sizes[n] for n in full)
         weight = sum(w for n, w in enumerate(weights) if n not in full)
-        targets = [cap * sizes[n] if n in full else rest * w / weight for n, w in enumerate(weights)]
+        targets = [
+            cap * sizes[n] if n in full else rest * w / weight for n, w in enumerate(weights)
+        ]
         over = {n for n, target in enumerate(targets) if target > cap * sizes[n]}
         if not over:
             return targets
@@ -34,7 +36,8 @@ def test_targets_equal_those_of_sharing_the_excess_again_and_again(sources):
 def test_every_block_goes_to_one_shard_and_shards_are_even(spark):
     quotas = [500, 0, 1, 36, 210]
     dealt = deal_blocks(spark, np.array(quotas), Recipe(blocks_per_shard=20)).collect()
-    assert sorted(row[:2] for row in dealt) == [(s, b) for s, n in enumerate(quotas) for b in range(n)]
+    blocks = [(source, block) for source, quota in enumerate(quotas) for block in range(quota)]
+    assert sorted(row[:2] for row in dealt) == blocks
     assert set(Counter(row.shard for row in dealt).values()) == {19, 20}
 
 

@@ -60,15 +60,18 @@ def test_groups_match_brute_force_however_large_groups_are_cut(spark, width, thr
         chain.append(edited(rng, chain[-1], 3))
     long = prose(rng, 30_000)
     texts = [*ODD_TEXTS, *ODD_TEXTS, "Two words", "two\tWORDS", "É", long, edited(rng, long, 9)]
-    texts += [*chain, *[original] * 30, *(edited(rng, original, rng.randint(1, 9)) for _ in range(90))]
+    texts += [*chain, *[original] * 30]
+    texts += [edited(rng, original, rng.randint(1, 9)) for _ in range(90)]
     rng.shuffle(texts)
 
-    found = near_duplicate_groups(documents(spark, texts), MinHash(width, float(threshold)), block_size)
-    assert sorted(found.collect()) == brute_force(dict(enumerate(texts)), width, Fraction(threshold))
+    minhash = MinHash(width, float(threshold))
+    found = near_duplicate_groups(documents(spark, texts), minhash, block_size).collect()
+    assert sorted(found) == brute_force(dict(enumerate(texts)), width, Fraction(threshold))
 
 
 def test_a_pair_exactly_at_the_threshold_is_linked(spark):
-    texts = [" ".join(f"{tag}{n}" for n in range(k + 2)) for tag, k in zip("aabb", (100, 85, 100, 84))]
+    sizes = zip("aabb", (100, 85, 100, 84))
+    texts = [" ".join(f"{tag}{n}" for n in range(size + 2)) for tag, size in sizes]
     found = near_duplicate_groups(documents(spark, texts), MinHash(3, 0.85))
     assert sorted(found.collect()) == [(0, 100, 0), (1, 85, 0), (2, 100, 2), (3, 84, 3)]
 

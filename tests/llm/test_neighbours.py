@@ -14,7 +14,7 @@ from freightlens.llm.neighbours import Search, nearest_neighbours
 
 def table(spark, rows):
     vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
-    return vectors.withColumns({name: F.lit("extra") for name in ("cell", "rank", "bound", "place")})
+    return vectors.withColumns(dict.fromkeys(("cell", "rank", "bound", "place"), F.lit("extra")))
 
 
 def recall(found, vectors, query_ids):
@@ -48,7 +48,8 @@ def test_the_stopping_limit_is_the_chi_square_quantile():
 
 def test_recall_holds_over_many_cells_and_with_a_third_of_the_rows_equal(spark):
     rng = np.random.default_rng(1)
-    points = rng.normal(size=(20, 16))[rng.integers(0, 20, 1_500)] * 3 + rng.normal(size=(1_500, 16))
+    centres = rng.normal(size=(20, 16)) * 3
+    points = centres[rng.integers(0, 20, 1_500)] + rng.normal(size=(1_500, 16))
     points[::3] = points[0]
     vectors = dict(enumerate(points.tolist()))
     rows = table(spark, list(vectors.items()))

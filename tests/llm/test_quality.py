@@ -28,7 +28,8 @@ def measures(text):
     repeated = {at + k for at, window in enumerate(windows) if counts[window] > 1 for k in range(3)}
     failed = len(words) < 50 or 2 * len(repeated) > len(words)
     symbols = sum(map(text.count, "#*$%&|<>"))
-    return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), len(repeated), failed
+    copies = len(lines) - len(set(lines))
+    return len(words), len("".join(words)), symbols, copies, len(repeated), failed
 
 
 def test_measures_equal_those_of_plain_python(spark, references):
@@ -43,7 +44,11 @@ def test_measures_equal_those_of_plain_python(spark, references):
 
 @pytest.mark.parametrize(
     ("counts", "shares", "bits"),
-    [([2, 6], [0.25, 0.75], 0), ([5, 0], [0.0, 1.0], 1), ([3, 0], [0.5, 0.5], 1.5 - 0.75 * math.log2(3))],
+    [
+        ([2, 6], [0.25, 0.75], 0),
+        ([5, 0], [0.0, 1.0], 1),
+        ([3, 0], [0.5, 0.5], 1.5 - 0.75 * math.log2(3)),
+    ],
 )
 def test_divergences_worked_by_hand(spark, counts, shares, bits):
     divergence = jensen_shannon(F.lit(counts), F.lit(sum(counts)), F.lit(shares))
@@ -79,7 +84,9 @@ def test_without_references_the_base_rules_decide_row_by_row(spark):
     assert sorted(row.kept for row in judge_quality(rows, []).collect()) == [False, True, True]
 
 
-def test_judging_needs_no_python_and_no_shuffle_even_under_a_filter(spark, tiny_dir, references, capsys):
+def test_judging_needs_no_python_and_no_shuffle_even_under_a_filter(
+    spark, tiny_dir, references, capsys
+):
     rows = spark.read.parquet(f"{tiny_dir}/documents.parquet")
     judge_quality(rows, references).where("kept").explain("formatted")
     plan = capsys.readouterr().out

@@ -31,7 +31,9 @@ def test_the_index_finds_exactly_the_nearest_with_ties_by_row(k):
 
 def test_insults_anywhere_in_a_text_raise_its_score_and_odd_rows_stay_low(spark):
     rng = random.Random(0)
-    texts = [f"{prose(rng, 80)} {' '.join(rng.sample(INSULTS, 3 * (n % 5 == 0)))}" for n in range(300)]
+    texts = [
+        f"{prose(rng, 80)} {' '.join(rng.sample(INSULTS, 3 * (n % 5 == 0)))}" for n in range(300)
+    ]
     labels = [(n, int(n % 5 == 0)) for n in range(300)] + [(0, 0), (1, None), (None, 1), (9_999, 1)]
     new = [f"{prose(rng, 40_000)} “GRRA”, grrb!", prose(rng, 500), *ODD_TEXTS]
     rows = documents(spark, [*texts, *new, {"doc_id": 0, "text": texts[0]}, {"doc_id": None}])
