@@ -109,9 +109,9 @@ def score_toxicity(
 ) -> DataFrame:
     """Per row: ``doc_id``, a ``score`` from 0 to 1, its ``terms`` and its ``evidence``.
 
-    ``labels`` has ``doc_id`` and ``toxic`` (0 or 1). Other and null labels are ignored, and if a
-    document has both, 1 counts. Document frequencies come from all documents. ``evidence`` lists
-    the nearest examples with their cosines and labels.
+    ``labels`` has ``doc_id`` and ``toxic`` (0 or 1). Other and null labels are ignored. Copies of
+    a text are one example, which is toxic if any of its labels is. Document frequencies come from
+    all documents. ``evidence`` lists the nearest examples with their cosines and labels.
 
     A score depends on the whole text alone. A text that shares no term with any example, such as a
     null or empty one, gets the toxic rate of examples like that; with no labels at all it is 0.25.
@@ -154,10 +154,10 @@ def _draw_examples(texts: DataFrame, labels: DataFrame, limit: int) -> DataFrame
     return (
         labels.select(F.col("doc_id").cast("long"), F.col("toxic").cast("int"))
         .where(F.col("toxic").isin(0, 1))
-        .groupBy("doc_id")
-        .agg(F.max("toxic").alias("toxic"))
-        .join(texts, "doc_id", "left_semi")
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
+        .join(texts.select("doc_id", F.xxhash64("text").alias("draw")), "doc_id")
+        .groupBy("draw")
+        .agg(F.min("doc_id").alias("doc_id"), F.max("toxic").alias("toxic"))
+        .orderBy("draw")
         .limit(limit)
     )
 
