@@ -87,6 +87,7 @@ def forecast_with_anomalies(
 ) -> DataFrame:
     """The forecasts of the busiest categories, or of one, with each day's anomaly flag."""
     daily = materialize(build_mart(CATEGORY_DAILY, Tables(spark, data_dir)))
-    lines = forecast.history_and_forecast(forecast.busiest_series(daily), ["category"])
+    busiest = daily.join(forecast.top_demand_categories(daily), "category", "left_semi")
+    lines = forecast.history_and_forecast(busiest, ["category"])
     flags = anomalies.anomaly_flags(daily)
     return plain_numbers(dashboards.forecast_with_anomalies(lines, flags, category))

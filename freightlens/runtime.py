@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import atexit
 import posixpath
+import shutil
 import sys
 import tempfile
 import uuid
@@ -25,7 +27,8 @@ Result = TypeVar("Result")
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named in ``spark.checkpoint.dir``.
 
-    Only a single-machine session may leave it unset, and then gets a temporary folder.
+    Only a single-machine session may leave it unset. It then gets a new temporary folder, which
+    lasts as long as the program.
     """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
@@ -33,6 +36,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder shared by the whole cluster")
         folder = tempfile.mkdtemp(prefix="freightlens-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     # The context takes up the setting by itself only if it was made before Spark started.
     if posixpath.normpath(urlparse(folder).path) not in (context.getCheckpointDir() or ""):
         context.setCheckpointDir(folder)
