@@ -44,4 +44,6 @@ def with_evaluated(rows: DataFrame, **columns: Column) -> DataFrame:
     it again for every array element. It never does that with the output of a generator.
     """
     values = F.struct(*(column.alias(name) for name, column in columns.items()))
-    return rows.select("*", F.inline_outer(F.array(values)))
+    # A projection compiles its expressions, which a generator would only interpret.
+    computed = rows.withColumn("_values", values)
+    return computed.select(*rows.columns, F.inline_outer(F.array("_values")))

@@ -84,7 +84,7 @@ def fit_references(documents: DataFrame, common_words: int = 16) -> list[Referen
         raise ValueError(f"More than {MAX_LANGUAGES} values of lang")
 
     counts = (
-        texts.select("lang", F.explode_outer(words_of(F.lower("text"))).alias("word"))
+        texts.select("lang", F.explode_outer(words_of(F.col("text"))).alias("word"))
         .groupBy("lang", "word")
         .count()
     )
@@ -110,30 +110,33 @@ def judge_quality(
 
     ``base_failed`` marks texts with too few words, or with too many words in repeated windows of
     three. The others are kept if ``class_distance`` and ``word_distance`` are within the limits for
-    the reference that fits best, ``reference_lang``. So a missing or wrong ``lang`` does no harm.
+    ``reference_lang``. That is the document's ``lang`` if it fits, and else the one that fits best,
+    so a missing or wrong ``lang`` does no harm. Words are compared as they are written.
 
     A null or blank text has zero counts and null distances, and fails. Without references the base
     rules decide alone. Rows are judged one by one, whether or not their ids are null or repeated.
     """
-    rows = documents.select("doc_id", text_or_empty().alias("text"))
+    rows = documents.select("doc_id", "lang", text_or_empty().alias("text"))
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(SPACED_WORD))
     vocabulary = {word for reference in references for word in reference.words}
-    rows = with_evaluated(
-        _with_character_counts(rows),
-        words=words_of(F.col("text")),
-        lowered=words_of(F.lower("text")),
-        lines=lines,
-    ).select(
-        *("doc_id", "words", "classes", "n_chars", "n_symbols"),
+    rows = with_evaluated(_with_character_counts(rows), words=words_of(F.col("text")), lines=lines)
+    rows = rows.select(
+        *("doc_id", "lang", "words", "classes", "n_chars", "n_symbols"),
         F.size("words").cast("long").alias("n_words"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
-        words_among("lowered", vocabulary).alias("common"),
+        words_among("words", vocabulary).alias("common"),
     )
     rows = _with_repeated_words(rows)
 
     all_references = constant([asdict(reference) for reference in references], _REFERENCES)
-    fits = F.transform(all_references, lambda reference: _fit(reference, rules))
-    rows = with_evaluated(rows, fit=F.when(F.col("n_words") > 0, F.array_min(fits)))
+    own_reference = F.filter(all_references, lambda reference: reference["lang"] == F.col("lang"))
+
+    def best_fit(among: Column) -> Column:
+        fits = F.transform(among, lambda reference: _fit(reference, rules))
+        return F.when(F.col("n_words") > 0, F.array_min(fits))
+
+    fit = F.when(F.col("own.excess") <= 1, F.col("own")).otherwise(best_fit(all_references))
+    rows = with_evaluated(with_evaluated(rows, own=best_fit(own_reference)), fit=fit)
     base_failed = (F.col("n_words") < rules.min_words) | (
         100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     )
