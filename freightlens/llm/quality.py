@@ -28,6 +28,7 @@ CHARACTER_CLASSES = (r"[a-z\p{Ll}\p{Lo}\p{M}]", r"\s", r"\p{Lu}", r"\p{N}", r"""
 SYMBOLS = r"[#*$%&|<>]"
 REPEAT_WINDOW = 3
 MAX_LANGUAGES = 1000
+FLOOD_SHARE = 1e-4
 
 _REFERENCES = (
     "array<struct<lang: string, words: array<string>, "
@@ -64,10 +65,11 @@ class QualityRules:
 def fit_references(documents: DataFrame, common_words: int = 16) -> list[Reference]:
     """The references of the languages in ``lang``, from all documents and their whole texts.
 
-    Word shares are those of all words together. Class shares are medians over the documents, so
-    that junk does not shift them. Null is a language of its own, texts without words are ignored,
-    and ties between words go to the one that sorts first. More than ``MAX_LANGUAGES`` languages
-    are an error.
+    Junk must not shift a reference. So class shares are medians over the documents, and in the
+    word shares a text counts once if its copies make up more than ``FLOOD_SHARE`` of the rows.
+
+    Null is a language of its own, texts without words are ignored, and ties between words go to
+    the one that sorts first. More than ``MAX_LANGUAGES`` languages are an error.
     """
     texts = documents.select("lang", "text").where(F.col("text").rlike(SPACED_WORD))
     # In whole thousandths, an exact median needs no more than 1,001 counters.
@@ -84,7 +86,9 @@ def fit_references(documents: DataFrame, common_words: int = 16) -> list[Referen
         raise ValueError(f"More than {MAX_LANGUAGES} values of lang")
 
     counts = (
-        texts.select("lang", F.explode_outer(words_of(F.col("text"))).alias("word"))
+        _floods_once(documents.select("lang", "text"))
+        .select("lang", F.explode_outer(words_of(F.col("text"))).alias("word"))
+        .where(F.col("word").isNotNull())
         .groupBy("lang", "word")
         .count()
     )
@@ -165,6 +169,16 @@ def jensen_shannon(counts: Column, total: Column, shares: Column) -> Column:
     return F.greatest(summed / 2, F.lit(0.0))
 
 
+def _floods_once(texts: DataFrame) -> DataFrame:
+    """Keep one copy of each very frequent text, of which there are under ``1 / FLOOD_SHARE``."""
+    copies = texts.groupBy(F.xxhash64("text")).count()
+    floods = copies.where(F.col("count") > max(1, FLOOD_SHARE * texts.count())).collect()
+    if not floods:
+        return texts
+    is_flood = F.expr(f"xxhash64(text) IN ({', '.join(f'{key}L' for key, _ in floods)})")
+    return texts.where(~is_flood).union(texts.where(is_flood).distinct())
+
+
 def _with_character_counts(rows: DataFrame) -> DataFrame:
     """Add ``n_chars``, ``n_symbols`` and the count of each character class as ``classes``.
 
@@ -224,7 +238,9 @@ def _with_repeated_words(rows: DataFrame) -> DataFrame:
 def _fit(reference: Column, rules: QualityRules) -> Column:
     """Both distances to a reference, and ``excess``: the greater one as a share of its limit."""
     common, n_words, n_chars = F.col("common"), F.col("n_words"), F.col("n_chars")
-    counts = F.transform(reference["words"], lambda w: F.size(common) - F.size(F.array_remove(common, w)))
+    counts = F.transform(
+        reference["words"], lambda word: F.size(common) - F.size(F.array_remove(common, word))
+    )
 
     def divergences(counts: Column) -> Column:
         others = F.aggregate(counts, n_words.cast("int"), lambda rest, count: rest - count)

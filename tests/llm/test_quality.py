@@ -17,6 +17,8 @@ from tests.llm.corpus import ODD_TEXTS, SYLLABLES, by_id, documents, prose
 def references(spark):
     rng = random.Random(0)
     rows = [{"text": prose(rng, 300, lang), "lang": lang} for lang in [*SYLLABLES] * 30]
+    # Made up for the test: a third of all rows are copies of one piece of spam.
+    rows += [{"text": "buy now " * 300, "lang": "north"}] * 45
     return fit_references(documents(spark, [*rows, {"lang": "silent"}, {"text": " "}]))
 
 
