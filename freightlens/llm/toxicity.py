@@ -1,7 +1,7 @@
 """Toxicity scores from the nearest labelled examples, by exact TF-IDF cosine.
 
 A few words make a text toxic, and in a cosine over all words they would drown. So the terms are
-the words whose presence tells the labels apart. Each document's nearest examples vote by their
+the words whose presence marks the toxic examples. A document's nearest examples vote by their
 closeness, and leave-one-out votes of the examples themselves turn a vote into a probability.
 """
 
@@ -14,18 +14,20 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from freightlens.llm.block_max import BlockMaxIndex, Vector
 from freightlens.llm.expressions import text_or_empty, words_among, words_of
+from freightlens.operators.frames import matching
 from freightlens.runtime import broadcast_model, ship_with_tasks
 from freightlens.sources.staging import Staging
 
 ship_with_tasks(__name__)
 
 WORD = r"[a-z\p{L}\p{M}\p{N}]+"
+SKETCH_WORDS, SKETCH_SIZE = 4, 3
 
 _EVIDENCE = pa.struct([("doc_id", pa.int64()), ("cosine", pa.float64()), ("toxic", pa.int32())])
 _SCORED = pa.schema(
@@ -42,12 +44,14 @@ _SCORED = pa.schema(
 class ToxicitySettings:
     """At most ``max_examples`` labelled rows, drawn by hash, and ``max_terms`` words are learned.
 
-    The two bound the index that every task is sent. ``neighbours`` examples vote, and the nearest
-    ``evidence`` of them are reported.
+    The two bound the index that every task is sent. A word must be ``min_lift`` times as common
+    in toxic examples as in clean ones. ``neighbours`` examples vote, and the nearest ``evidence``
+    of them are reported.
     """
 
     max_examples: int = 30_000
     max_terms: int = 2_000
+    min_lift: float = 5
     neighbours: int = 25
     evidence: int = 3
 
@@ -123,8 +127,8 @@ def score_toxicity(
     with Staging(spark, "toxicity") as staging:
         drawn = F.broadcast(staging.scratch(_draw_examples(texts, labels, settings.max_examples)))
         labelled = texts.join(drawn, "doc_id").groupBy("doc_id", "toxic")
-        labelled = labelled.agg(F.max("text").alias("text")).select("toxic", words.alias("words"))
-        vocabulary = _telling_words(labelled, drawn, settings.max_terms)
+        labelled = labelled.agg(F.max("text").alias("text")).withColumn("words", words)
+        vocabulary = _telling_words(_independent(labelled.drop("text"), staging), settings)
 
         found = words_among("words", vocabulary).alias("terms")
         bags = staging.result(texts.withColumn("words", words).select("doc_id", found))
@@ -162,9 +166,27 @@ def _draw_examples(texts: DataFrame, labels: DataFrame, limit: int) -> DataFrame
     )
 
 
-def _telling_words(labelled: DataFrame, labels: DataFrame, limit: int) -> list[str]:
-    """The words most tied to a label by the G-test, among those that chance hardly explains."""
-    total, toxic = labels.agg(F.count("*"), F.sum("toxic")).first()
+def _independent(labelled: DataFrame, staging: Staging) -> DataFrame:
+    """The examples that share none of their smallest shingle hashes with an earlier one.
+
+    A group of near copies would otherwise tie every one of its words to its label.
+    """
+
+    def shingle(_: Column, place: Column) -> Column:
+        return F.xxhash64(*(F.get("words", place + shift) for shift in range(SKETCH_WORDS)))
+
+    starts = F.slice("words", 1, F.greatest(F.size("words") - SKETCH_WORDS + 1, F.lit(1)))
+    sketch = F.slice(F.sort_array(F.array_distinct(F.transform(starts, shingle))), 1, SKETCH_SIZE)
+    labelled = staging.scratch(labelled.withColumn("sketch", sketch))
+    hashes = labelled.select("doc_id", F.explode("sketch").alias("hash"))
+    firsts = hashes.groupBy("hash").agg(F.min("doc_id").alias("doc_id"))
+    later = staging.scratch(hashes.join(firsts, ["hash", "doc_id"], "left_anti"))
+    return matching(labelled, later, "doc_id", "left_anti")
+
+
+def _telling_words(labelled: DataFrame, settings: ToxicitySettings) -> list[str]:
+    """The words that toxic examples use far more often, beyond chance by the G-test."""
+    total, toxic = labelled.agg(F.count("*"), F.sum("toxic")).first()
     if not toxic or toxic == total:
         return []
     present, both = F.count("*"), F.sum("toxic")
@@ -178,13 +200,14 @@ def _telling_words(labelled: DataFrame, labels: DataFrame, limit: int) -> list[s
         F.when(seen > 0, seen * F.log(seen * total / (row * column))).otherwise(0.0)
         for seen, row, column in cells
     )
+    stands_out = both * (total - toxic) >= settings.min_lift * (present - both) * toxic
     telling = (
         labelled.select("toxic", F.explode(F.array_distinct("words")).alias("word"))
         .groupBy("word")
-        .agg(strength.alias("strength"))
+        .agg(F.when(stands_out, strength).alias("strength"))
         .where(F.col("strength") >= 2 * math.log(total))
         .orderBy(F.desc("strength"), "word")
-        .limit(limit)
+        .limit(settings.max_terms)
     )
     return [row["word"] for row in telling.collect()]
 
