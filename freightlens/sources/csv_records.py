@@ -45,7 +45,7 @@ _WHOLE = r"-?[0-9]+"
 _FRACTIONAL = rf"{_WHOLE}(?:\.[0-9]+)?"
 _DAY = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _CLOCK = r" [0-9]{2}:[0-9]{2}:[0-9]{2}"
-_FRACTION = r"(?:\.[0-9]{1,6})?"
+_PART_OF_SECOND = r"(?:\.[0-9]{1,6})?"
 
 
 def _formats(clock: str = _CLOCK) -> dict[T.DataType, str]:
@@ -101,7 +101,7 @@ def diagnose(
             (header["positions"].isNull(), "bad_header"),
             (written == header["names"], "repeated_header"),
         ]
-    formats = _formats(_CLOCK + _FRACTION * fractional_seconds)
+    formats = _formats(_CLOCK + _PART_OF_SECOND if fractional_seconds else _CLOCK)
     offenders = F.filter(
         layout.typed, lambda c: ~_is_valid(F.get("fields", c.position), c.type, formats)
     )
