@@ -25,7 +25,6 @@ Matcher = Callable[[pa.RecordBatch], Test]
 
 def link_within_groups(
     members: DataFrame,
-    groups: DataFrame,
     payloads: DataFrame,
     matcher: Matcher,
     block_load: int,
@@ -33,8 +32,8 @@ def link_within_groups(
 ) -> DataFrame:
     """Links (``doc_id``, ``label``) that connect exactly what the matching pairs of a group do.
 
-    ``members`` has ``group``, ``doc_id`` and ``load``; ``groups`` is the ``summarize_groups`` of
-    the groups to search; ``payloads`` has the columns that ``matcher`` reads, by ``doc_id``.
+    ``members`` has ``group``, ``doc_id`` and ``load``, and ``payloads`` has the columns that
+    ``matcher`` reads, by ``doc_id``.
 
     A group is cut into blocks of about ``block_load``. Each block also gets the group's few
     anchors, through which a mass of copies connects in linear time. Only the members left outside
@@ -51,7 +50,7 @@ def link_within_groups(
     is_anchor = F.array_contains("anchors", F.col("doc_id"))
     blocks = F.when(is_anchor, _all("blocks")).otherwise(F.array(_own("blocks")))
     placed = (
-        members.join(staging.scratch(groups), "group")
+        members.join(staging.scratch(_summarize(members)), "group")
         .withColumn("blocks", F.ceil(F.col("total_load") / block_load))
         .withColumn("block", F.explode(blocks))
         .select(
@@ -70,11 +69,11 @@ def link_within_groups(
     return links.union(connect(_visits(split, block_load, staging)).select("doc_id", "label"))
 
 
-def summarize_groups(members: DataFrame, *more: Column) -> DataFrame:
+def _summarize(members: DataFrame) -> DataFrame:
     """Per ``group``: its ``total_load``, and a few members drawn by hash as ``anchors``."""
     draws = [F.min_by("doc_id", F.xxhash64("doc_id", F.lit(draw))) for draw in range(ANCHORS)]
     return members.groupBy("group").agg(
-        F.sum("load").alias("total_load"), F.array(*draws).alias("anchors"), *more
+        F.sum("load").alias("total_load"), F.array(*draws).alias("anchors")
     )
 
 

@@ -20,9 +20,10 @@ from pyspark.sql import functions as F
 from freightlens.llm.arrays import Texts, binary_column, offsets_of, scramble, text_slices
 from freightlens.llm.components import connected_components
 from freightlens.llm.exchange import repeated_keys
-from freightlens.llm.group_links import Matcher, Test, link_within_groups, summarize_groups
+from freightlens.llm.group_links import Matcher, Test, link_within_groups
 from freightlens.llm.minhash import MinHash
 from freightlens.llm.expressions import identified_bytes
+from freightlens.operators.frames import matching
 from freightlens.runtime import ship_with_tasks
 from freightlens.sources.staging import Staging
 
@@ -59,14 +60,10 @@ def near_duplicate_groups(
                 "signature",
             )
         )
-        links = link_within_groups(
-            members.drop("signature"),
-            summarize_groups(members),
-            members.select("doc_id", "signature").join(texts, "doc_id"),
-            _similar_sets(minhash),
-            block_size,
-            staging,
+        payloads = members.select("doc_id", "signature").join(
+            matching(texts, members, "doc_id"), "doc_id"
         )
+        links = link_within_groups(members, payloads, _similar_sets(minhash), block_size, staging)
         classes = sets.join(connected_components(links, staging), "doc_id", "left").select(
             *_SET, F.coalesce("component_id", "doc_id").alias("component_id")
         )
@@ -94,15 +91,13 @@ def hamming_neighbourhoods(
             yield keys.ravel(), batch["doc_id"].to_numpy().repeat(keys.shape[1])
 
     shared = repeated_keys(signed, keys_of, signed.count() * len(minhash.key_places()))
-    members = staging.scratch(shared.select(F.col("key").alias("group"), "doc_id"))
-    members = members.withColumn("load", F.lit(1).cast("long"))
-    # Close copies share most of their keys. One of the keys with the same members is enough.
-    buckets = (
-        summarize_groups(members, F.bit_xor(F.xxhash64("doc_id")).alias("roster"))
-        .groupBy("total_load", "roster", "anchors")
-        .agg(F.min("group").alias("group"))
-    )
-    links = link_within_groups(members, buckets, signed, _close(minhash), block_size, staging)
+    shared = staging.scratch(shared.select("key", "doc_id"))
+    # Close copies share most of their keys. Searching all buckets with the same first document as
+    # one group compares such copies a few times, instead of once for every key.
+    firsts = staging.scratch(shared.groupBy("key").agg(F.min("doc_id").alias("group")))
+    members = shared.join(firsts, "key").select("group", "doc_id").distinct()
+    members = staging.scratch(members.withColumn("load", F.lit(1).cast("long")))
+    links = link_within_groups(members, signed, _close(minhash), block_size, staging)
     return connected_components(links, staging)
 
 
