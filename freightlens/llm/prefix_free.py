@@ -23,6 +23,7 @@ ship_with_tasks(__name__)
 HASH_BYTES = 4
 SPAN = np.dtype([("doc_id", "<i8"), ("start", "<i4"), ("end", "<i4")])
 _HASH_BASE = np.uint32(0x9E3779B1)
+_NAME_BYTES = 8
 _PORTION = 1 << 14
 
 
@@ -48,8 +49,9 @@ class Parsing:
     def junction(self) -> np.dtype:
         """The suffixes that start ``near`` to ``far - 1`` bytes before a trigger at ``offset``.
 
-        ``context`` is the phrase before the trigger, then the parse after it, spelt out as far as
-        ``length`` bytes of those suffixes reach, and zero elsewhere.
+        ``context`` is the phrase before the trigger, then the parse after it, as far as ``length``
+        bytes of those suffixes reach, and zero elsewhere. The parse's first phrase, which they all
+        hold in full, is named by its fingerprint; the rest is spelt out.
         """
         place = [("doc_id", "<i8"), ("offset", "<i4"), ("near", "u1"), ("far", "u1")]
         return np.dtype([*place, ("context", "u1", (self.max_gap + self.length,))])
@@ -97,6 +99,7 @@ class Parse:
 
         contexts = sliding_window_view(self._texts.data, gap + length)
         columns, depths = np.arange(-gap, length), np.arange(gap + 1)[:, None]
+        outside_phrase = (columns < 0) | (columns >= np.arange(3 * gap + HASH_BYTES)[:, None])
         for first in range(0, len(wanted), _PORTION):
             chosen = wanted[first : first + _PORTION]
             starts, owners = self.starts[chosen], self.owners[chosen]
@@ -104,7 +107,11 @@ class Parse:
             found["doc_id"], found["offset"] = doc_ids[owners], starts - bounds[owners]
             found["near"], found["far"] = near[chosen], far[chosen]
             used = (columns > -depths)[far[chosen]] & (columns < length - depths)[near[chosen]]
-            found["context"] = contexts[starts - gap] * used
+            context = contexts[starts - gap] * used
+            if self._parsing.trigger_bytes >= _NAME_BYTES:
+                context *= outside_phrase[self.ends[chosen] - starts]
+                context[:, gap : gap + _NAME_BYTES] = self.fingerprints[chosen, None].view(np.uint8)
+            found["context"] = context
             yield found, self.fingerprints[chosen]
 
 

@@ -6,7 +6,8 @@
    builds the suffix arrays of its part of the dictionary and of the parse, to the depth of the
    shortest repeat, and combines them.
 
-Fingerprints only prune and route. Every match is decided on the bytes, so the result is exact.
+No repeat is missed. In a match one phrase is known by its 64-bit fingerprint, and all other bytes
+are compared.
 """
 
 from __future__ import annotations
