@@ -186,7 +186,9 @@ def _has_earlier(ranks: np.ndarray, places: np.ndarray) -> np.ndarray:
     return places > first
 
 
-def _spans(junctions: np.ndarray, near: np.ndarray, far: np.ndarray, parsing: Parsing) -> np.ndarray:
+def _spans(
+    junctions: np.ndarray, near: np.ndarray, far: np.ndarray, parsing: Parsing
+) -> np.ndarray:
     spans = np.empty(len(junctions), SPAN)
     spans["doc_id"] = junctions["doc_id"]
     spans["start"] = junctions["offset"] - far + 1

@@ -51,7 +51,7 @@ def find_repeats(
 
     Null and short texts have no spans. Rows without an id take no part, and rows with the same id
     are one document, which is no repeat of itself. The suffixes at a phrase with more than
-    ``hot_occurrences`` are dealt out one by one, which changes the load of tasks but not the result.
+    ``hot_occurrences`` are dealt out one by one, which evens out the load and changes no result.
     """
     parsing, texts = Parsing(min_bytes), identified_bytes(documents)
     total_bytes = texts.agg(F.sum(F.length("text"))).first()[0] or 0
@@ -75,12 +75,11 @@ def cut_repeats(
     A null text counts as empty. The kept bytes may hold parts of characters.
     """
     rows = documents.select("doc_id", text_or_empty().cast("binary").alias("bytes"))
-    spans = F.coalesce("spans", F.array())
     return rows.join(find_repeats(documents, min_bytes, hot_occurrences), "doc_id", "left").select(
         "doc_id",
         F.length("bytes").cast("long").alias("n_bytes"),
-        spans.alias("spans"),
-        _outside(F.col("bytes"), spans).cast("binary").alias("kept_bytes"),
+        F.coalesce("spans", F.array()).alias("spans"),
+        _outside_spans(F.col("bytes"), whole_characters=False).cast("binary").alias("kept_bytes"),
     )
 
 
@@ -90,22 +89,14 @@ def remove_repeats(documents: DataFrame, min_bytes: int = 100) -> DataFrame:
     A character goes only if all of its bytes do, so texts stay valid. Documents that consist of
     repeats alone are dropped. Null and empty texts, and rows without an id, stay as they are.
     """
-    rows = documents.select(
-        "doc_id", F.struct(documents["*"]).withField("text", F.col("text").cast("binary")).alias("row")
-    )
-    data = F.col("row.text")
-    spans = F.transform(
-        F.coalesce("spans", F.array()),
-        lambda span: F.struct(
-            _character_edge(data, span["start"], 1).alias("start"),
-            _character_edge(data, span["end"], -1).alias("end"),
-        ),
-    )
-    first = F.get("spans", 0)
+    row = F.struct(documents["*"]).withField("text", F.col("text").cast("binary"))
+    data, first = F.col("row.text"), F.get("spans", 0)
+    text = F.when(data.isNotNull(), _outside_spans(data, whole_characters=True))
     return (
-        rows.join(find_repeats(documents, min_bytes), "doc_id", "left")
+        documents.select("doc_id", row.alias("row"))
+        .join(find_repeats(documents, min_bytes), "doc_id", "left")
         .where(first.isNull() | (first["end"] - first["start"] < F.length(data)))
-        .select(F.col("row").withField("text", F.when(data.isNotNull(), _outside(data, spans))).alias("row"))
+        .select(F.col("row").withField("text", text).alias("row"))
         .select("row.*")
     )
 
@@ -167,12 +158,21 @@ def _merge_spans(spans: DataFrame) -> DataFrame:
     )
 
 
-def _outside(data: Column, spans: Column) -> Column:
-    """The bytes of ``data`` between the ``spans``, joined into a string."""
-    starts = F.concat(F.array(F.lit(0)), spans["end"])
-    ends = F.concat(spans["start"], F.array(F.length(data)))
-    pieces = F.zip_with(starts, ends, lambda start, end: F.substring(data, start + 1, end - start))
-    return F.array_join(pieces.cast("array<string>"), "")
+def _outside_spans(data: Column, whole_characters: bool) -> Column:
+    """The bytes of ``data`` between the row's ``spans``, joined into a string."""
+    spans = F.coalesce("spans", F.array())
+
+    def kept(held: Column) -> Column:
+        starts = F.concat(F.array(F.lit(0)), spans["end"])
+        ends = F.concat(spans["start"], F.array(F.length(held)))
+        if whole_characters:
+            starts = F.transform(starts, lambda start: _character_edge(held, start, -1))
+            ends = F.transform(ends, lambda end: _character_edge(held, end, 1))
+        pieces = F.zip_with(starts, ends, lambda a, b: F.substring(held, a + 1, b - a))
+        return F.array_join(pieces.cast("array<string>"), "")
+
+    # Every read of a binary column copies all of it, whereas a lambda's argument is just held.
+    return F.transform(F.array(data), kept)[0]
 
 
 def _character_edge(data: Column, offset: Column, direction: int) -> Column:
