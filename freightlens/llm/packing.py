@@ -39,7 +39,7 @@ PIECE_SCHEMA = (
 class Packing:
     """The size of sequences, and what a cut inside a document costs, in tokens of padding.
 
-    A cut between documents is free. A sentence can be cut only at every ``mid_sentence_step``-th token,
+    A cut between documents is free. A sentence can be cut at every ``mid_sentence_step``-th token,
     so that even an endless one fits. ``end_id`` follows every document.
     """
 
@@ -71,14 +71,17 @@ def pack_documents(
     path = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
     definition = Path(path).read_text(encoding="utf-8")
     require_byte_level(definition)
-    shipped = documents.sparkSession.sparkContext.broadcast(definition)
+    shipped = documents.sparkSession.sparkContext.broadcast({"definition": definition})
 
     def pack_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = None
+        # A worker keeps a broadcast value between its tasks, and with it the fragments it knows.
+        kept = shipped.value
+        if "tokenizer" not in kept:
+            kept["tokenizer"] = FragmentTokenizer(kept["definition"])
         for batch in whole_groups(batches, "run"):
-            tokenizer = tokenizer or FragmentTokenizer(shipped.value)
             for start, end in pairwise(run_bounds(batch["run"].to_numpy())):
-                yield _pack_run(batch.slice(start, end - start), tokenizer, packing)
+                yield _pack_run(batch.slice(start, end - start), kept["tokenizer"], packing)
+                pa.default_memory_pool().release_unused()
 
     runs = _ordered_runs(identified_bytes(documents), packing.run_bytes)
     return runs.mapInArrow(pack_runs, PIECE_SCHEMA)
@@ -166,7 +169,9 @@ def _shard_of(texts: DataFrame, size: Column, shard_bytes: int) -> Column:
     return F.aggregate(halvings, F.lit(0), advance)
 
 
-def _pack_run(run: pa.RecordBatch, tokenizer: FragmentTokenizer, packing: Packing) -> pa.RecordBatch:
+def _pack_run(
+    run: pa.RecordBatch, tokenizer: FragmentTokenizer, packing: Packing
+) -> pa.RecordBatch:
     first_sequence = run["place"][0].as_py()
     run = run.sort_by([("doc_id", "ascending"), ("text", "ascending")])
     copies = ranges(0, np.diff(run_bounds(run["doc_id"].to_numpy())))

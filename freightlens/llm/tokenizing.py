@@ -15,7 +15,7 @@ from freightlens.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-MAX_KNOWN_FRAGMENTS = 1_000_000
+MAX_KNOWN_FRAGMENTS = 750_000
 _FRAGMENTS_PER_CALL = 500
 _LINE_FEED = 0x0A
 
