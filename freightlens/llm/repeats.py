@@ -63,7 +63,9 @@ def find_repeats(
 
     with Staging(documents.sparkSession, "repeats") as staging:
         phrases = repeated_keys(texts, phrases_of, 2 * total_bytes / parsing.max_gap)
-        spans = _order_suffixes(texts, staging.scratch(phrases), parsing, hot_occurrences)
+        # Half a fingerprint will do from here on, since a chance match only adds a candidate.
+        phrases = staging.scratch(phrases.withColumn("key", F.shiftright("key", 32).cast("int")))
+        spans = staging.scratch(_order_suffixes(texts, phrases, parsing, hot_occurrences))
         return staging.result(_merge_spans(spans))
 
 
@@ -110,7 +112,7 @@ def _order_suffixes(
     # Fewer than MAX_HOT_PHRASES phrases can each have more than that share of all occurrences.
     limit = max(hot_occurrences, occurrences / MAX_HOT_PHRASES)
     hot_phrases = phrases.where(F.col("occurrences") > limit).select("key").toArrow()["key"]
-    hot = spark.sparkContext.broadcast(hot_phrases.to_numpy().view(np.uint64))
+    hot = spark.sparkContext.broadcast(hot_phrases.to_numpy())
     buckets = bucket_count(spark, occurrences * parsing.junction.itemsize)
 
     def sent(records: np.ndarray, routes: np.ndarray, settled: bool) -> pa.RecordBatch:
@@ -120,11 +122,11 @@ def _order_suffixes(
     def scatter(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, SLICE_BYTES):
             parse = Parse(Texts(batch["text"], 2 * parsing.length), parsing)
-            known = batch["phrases"].flatten().to_numpy().view(np.uint64)
-            repeated = np.isin(parse.fingerprints, known)
+            known = batch["phrases"].flatten().to_numpy()
+            repeated = np.isin(_upper_half(parse.fingerprints), known)
             for junctions, routes in parse.junctions(repeated, batch["doc_id"].to_numpy()):
                 copies, spans = settle_copies(junctions, parsing)
-                crowded = np.isin(routes, hot.value)
+                crowded = np.isin(_upper_half(routes), hot.value)
                 yield sent(spans, scramble(spans["doc_id"].astype(np.uint64)), True)
                 yield sent(junctions[~copies & ~crowded], routes[~copies & ~crowded], False)
                 yield sent(*single_suffixes(junctions[~copies & crowded], parsing), False)
@@ -133,7 +135,8 @@ def _order_suffixes(
         settled = rows["settled"].to_numpy()
         junctions = unpack(rows.filter(~settled), parsing.junction)
         spans = np.append(unpack(rows.filter(settled), SPAN), repeated_spans(junctions, parsing))
-        return pa.table({name: spans[name].copy() for name in SPAN.names})
+        in_order = np.lexsort((spans["start"], spans["doc_id"]))
+        return pa.table({name: spans[name][in_order] for name in SPAN.names})
 
     per_document = phrases.repartition("doc_id").groupBy("doc_id")
     return (
@@ -144,6 +147,10 @@ def _order_suffixes(
     )
 
 
+def _upper_half(fingerprints: np.ndarray) -> np.ndarray:
+    return (fingerprints.view(np.int64) >> 32).astype(np.int32)
+
+
 def _merge_spans(spans: DataFrame) -> DataFrame:
     in_order = Window.partitionBy("doc_id").orderBy("start", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
