@@ -9,13 +9,17 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from freightlens.llm.expressions import text_or_empty
+from freightlens.operators.frames import fits_broadcast
 from freightlens.sources.staging import Staging
 
-_PREFIX = ["position", "fingerprint", "second_fingerprint"]
+_HASHES = ["fingerprint", "second_fingerprint"]
+_PREFIX = ["position", *_HASHES]
+_STRETCH = ["conv_id", "stretch"]
+_UNNUMBERED_STRETCH = 2**63 - 1
 
 
 @dataclass(frozen=True)
@@ -33,7 +37,9 @@ class ChatTemplate:
     unknown_role: str = "unknown"
 
 
-def format_chats(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+def format_chats(
+    turns: DataFrame, template: ChatTemplate = ChatTemplate(), part_turns: int = 10_000
+) -> DataFrame:
     """Per kept conversation: ``conv_id``, ``n_turns``, ``n_copies``, ``text``, ``trained_spans``.
 
     ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``. A conversation goes if its roles and
@@ -41,39 +47,99 @@ def format_chats(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> D
     with the smallest id stays. A trained span is the ``start`` and ``end``, in characters from 0,
     of a trained turn's text and closing mark.
 
+    A conversation with more than ``part_turns`` turn numbers is never gathered in one task. It is
+    compared as a whole, but comes as one row for each stretch of that many numbers. The last
+    column, ``part``, counts those rows from 0; turns and spans are those of the row's own text.
+
     Turn numbers only give the order. Null numbers come last, and ties are ordered by role and text.
     A null text is empty, and a null role is ``unknown_role``. Repeated rows count once, and rows
-    without a conversation are left out.
+    without a conversation are left out. No turns give no rows.
     """
-    ordered = _number_turns(turns, template)
+    if part_turns < 1:
+        raise ValueError("A part needs at least one turn")
+    role = F.coalesce(F.col("role"), F.lit(template.unknown_role))
+    turns = turns.select("conv_id", "turn", role.alias("role"), text_or_empty().alias("text"))
     with Staging(turns.sparkSession, "chats") as staging:
-        kept = staging.result(_maximal(staging.scratch(_prefixes(ordered))))
-    return _render(ordered.join(kept, "conv_id"), template)
+        turns = _with_stretches(turns.where(F.col("conv_id").isNotNull()), part_turns, staging)
+        digests = staging.scratch(_digests(_seated(turns)))
+        stretches = staging.scratch(_place_stretches(digests))
+        maximal = _maximal(staging.scratch(_prefixes(digests, stretches)))
+        kept = stretches.join(maximal, "conv_id").select(*_STRETCH, "part", "n_copies")
+        kept = staging.result(kept)
+    return _render(_seated(turns.join(_hinted(kept), _STRETCH), "part", "n_copies"), template)
+
+
+def _hinted(stored: DataFrame) -> DataFrame:
+    return F.broadcast(stored) if fits_broadcast(stored) else stored
+
+
+def _with_stretches(turns: DataFrame, part_turns: int, staging: Staging) -> DataFrame:
+    """Add ``stretch``, which rises with the turns and holds at most ``part_turns`` numbers."""
+    numbers = turns.select("conv_id", "turn").distinct().groupBy("conv_id").count()
+    long = staging.result(numbers.where(F.col("count") > part_turns))
+    stretch = F.coalesce(F.floor(F.col("turn") / part_turns), F.lit(_UNNUMBERED_STRETCH))
+    return turns.join(_hinted(long), "conv_id", "left").select(
+        *turns.columns, F.when(F.col("count").isNull(), 0).otherwise(stretch).alias("stretch")
+    )
 
 
-def _number_turns(turns: DataFrame, template: ChatTemplate) -> DataFrame:
-    role = F.coalesce(F.col("role"), F.lit(template.unknown_role))
-    in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "text")
+def _seated(turns: DataFrame, *carried: str) -> DataFrame:
+    """The distinct turns with their ``seat`` in the stretch, from 0, in a single shuffle."""
+    turn = F.struct(F.isnull("turn").alias("unnumbered"), "turn", "role", "text")
+    shared = [F.max(name).alias(name) for name in carried]
     return (
-        turns.select("conv_id", "turn", role.alias("role"), text_or_empty().alias("text"))
-        .where(F.col("conv_id").isNotNull())
-        .distinct()
-        .withColumn("position", F.row_number().over(in_order))
-        .withColumn("is_last", F.lead("role").over(in_order).isNull())
+        turns.groupBy(_STRETCH)
+        .agg(F.sort_array(F.collect_set(turn)).alias("turns"), *shared)
+        .select(*_STRETCH, *carried, F.posexplode("turns").alias("seat", "turn"))
+        .select(*_STRETCH, *carried, "seat", "turn.role", "turn.text")
     )
 
 
+def _digests(seated: DataFrame) -> DataFrame:
+    """Each turn as 128 bits, so that no text travels while conversations are compared."""
+    content = (F.length("role"), "role", "text")
+    hashes = [F.xxhash64(F.lit(name), *content).alias(name) for name in _HASHES]
+    return seated.select(*_STRETCH, "seat", *hashes)
+
+
 def _so_far() -> WindowSpec:
-    in_order = Window.partitionBy("conv_id").orderBy("position")
-    return in_order.rowsBetween(Window.unboundedPreceding, 0)
+    return Window.partitionBy(_STRETCH).orderBy("seat").rowsBetween(Window.unboundedPreceding, 0)
+
 
+def _earlier_stretches(total: Column) -> Column:
+    in_order = Window.partitionBy("conv_id").orderBy("stretch")
+    return F.coalesce(total.over(in_order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
 
-def _prefixes(ordered: DataFrame) -> DataFrame:
-    """After each turn, 128 bits that stand for all turns so far, each at its position."""
-    content = ("position", F.length("role"), "role", "text")
-    rolling = [F.bit_xor(F.xxhash64(F.lit(name), *content)).over(_so_far()) for name in _PREFIX[1:]]
-    return ordered.select("conv_id", "is_last", "position", *rolling).toDF(
-        "conv_id", "is_last", *_PREFIX
+
+def _place_stretches(digests: DataFrame) -> DataFrame:
+    """Per stretch: its ``part`` number, the turns ``before`` it and the whole ``length``."""
+    sizes = digests.groupBy(_STRETCH).count()
+    return sizes.select(
+        *_STRETCH,
+        _earlier_stretches(F.count("*")).alias("part"),
+        _earlier_stretches(F.sum("count")).alias("before"),
+        F.sum("count").over(Window.partitionBy("conv_id")).alias("length"),
+    )
+
+
+def _prefixes(digests: DataFrame, stretches: DataFrame) -> DataFrame:
+    """After each turn, 128 bits that stand for all turns so far, each at its position.
+
+    The hash rolls within each stretch, and starts from the total of the earlier ones.
+    """
+    terms = (
+        digests.join(stretches, _STRETCH)
+        .withColumn("position", F.col("before") + F.col("seat") + 1)
+        .withColumns({name: F.xxhash64("position", name) for name in _HASHES})
+    )
+    totals = terms.groupBy(_STRETCH).agg(*(F.bit_xor(name).alias(name) for name in _HASHES))
+    start = F.struct(*(_earlier_stretches(F.bit_xor(name)).alias(name) for name in _HASHES))
+    rolling = [
+        F.bit_xor(name).over(_so_far()).bitwiseXOR(F.col("start")[name]).alias(name)
+        for name in _HASHES
+    ]
+    return terms.join(totals.select(*_STRETCH, start.alias("start")), _STRETCH).select(
+        "conv_id", (F.col("position") == F.col("length")).alias("is_last"), "position", *rolling
     )
 
 
@@ -90,16 +156,16 @@ def _render(turns: DataFrame, template: ChatTemplate) -> DataFrame:
     heading = F.concat(F.lit(template.open_turn), "role", F.lit(template.after_role))
     end = F.sum(F.length("rendered")).over(_so_far()) - len(template.after_turn)
     span = F.struct((F.col("end") - F.length(body)).alias("start"), "end")
-    rendered = F.sort_array(F.collect_list(F.struct("position", "rendered")))["rendered"]
+    rendered = F.sort_array(F.collect_list(F.struct("seat", "rendered")))["rendered"]
     spans = F.collect_list(F.when(F.col("role") == template.trained_role, span))
     return (
         turns.withColumn("rendered", F.concat(heading, body, F.lit(template.after_turn)))
         .withColumn("end", end)
-        .groupBy("conv_id")
+        .groupBy(*_STRETCH, "part", "n_copies")
         .agg(
             F.count("*").alias("n_turns"),
-            F.max("n_copies").alias("n_copies"),
             F.array_join(rendered, "").alias("text"),
             F.sort_array(spans).alias("trained_spans"),
         )
+        .select("conv_id", "n_turns", "n_copies", "text", "trained_spans", "part")
     )

@@ -114,7 +114,7 @@ def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training text of every conversation that is not the beginning of another."""
     chats = format_chats(_read(spark, data_dir, "conversations"))
     return chats.select(
-        *("conv_id", "n_turns", "n_copies", "text"),
+        *("conv_id", "part", "n_turns", "n_copies", "text"),
         _total_length("trained_spans").alias("trained_chars"),
         F.to_json("trained_spans").alias("trained_spans"),
     )

@@ -43,3 +43,31 @@ def test_nulls_ties_and_very_long_conversations(spark):
         1: rendered([("user", "a"), ("user", "b"), ("unknown", ""), ("user", "last")]),
         2: rendered(long),
     }
+
+
+def test_long_conversations_come_in_parts_and_are_still_compared_whole(spark):
+    long = [(("user", "assistant")[n % 2], f"turn {n}") for n in range(95)]
+    forked = [("user", "another opening"), *long[1:60]]
+    rows = [(1, at - 20, *turn) for at, turn in enumerate(long[:-1])] + [(1, None, *long[-1])]
+    # A copy and two snapshots, numbered so that each is cut at other places or not at all.
+    for conv_id, step, length in [(2, 3, 95), (3, 7, 60), (4, 1_000, 10)]:
+        rows += [(conv_id, step * at, *turn) for at, turn in enumerate(long[:length])]
+    rows += [(5, at, *turn) for at, turn in enumerate(forked)]
+    rows += [(6, 0, "user", "short"), (6, 500, "user", "but often logged")] * 200
+
+    found = format_chats(turns(spark, rows), part_turns=10).orderBy("part").collect()
+    parts = {n: [row for row in found if row.conv_id == n] for n in {row.conv_id for row in found}}
+    assert {n: "".join(row.text for row in own) for n, own in parts.items()} == {
+        1: rendered(long),
+        5: rendered(forked),
+        6: rendered([("user", "short"), ("user", "but often logged")]),
+    }
+    assert [(row.part, row.n_copies) for row in parts[1]] == [(part, 2) for part in range(11)]
+    assert len(parts[6]) == 1 and max(row.n_turns for row in found) == 10
+    trained = [row.text[start:end] for row in parts[1] for start, end in row.trained_spans]
+    assert trained == [f"{text}<|im_end|>" for _, text in long[1::2]]
+
+
+def test_rendering_shuffles_the_texts_once(spark, capsys):
+    format_chats(turns(spark, [(n, 0, "user", f"hello {n}") for n in range(20)])).explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
