@@ -58,7 +58,10 @@ class FragmentTokenizer:
     def _ids_of(self, fragments: pa.Array) -> pa.Array:
         if len(self._known) > MAX_KNOWN_FRAGMENTS:
             self._forget()
-        places = pc.index_in(fragments, self._known).fill_null(-1).to_numpy().copy()
+        # Arrow hashes the second argument, so the known fragments, which are many more, come first.
+        asked = pc.index_in(self._known, fragments)
+        places = np.full(len(fragments), -1)
+        places[asked.drop_null().to_numpy()] = np.flatnonzero(asked.is_valid())
         missing = np.flatnonzero(places < 0)
         places[missing] = len(self._known) + np.arange(len(missing))
         new = fragments.take(missing)
