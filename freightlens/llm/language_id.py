@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from freightlens.llm.arrays import Texts, offsets_of, ranges, text_slices
+from freightlens.llm.batch_size import prefer_small_batches
 from freightlens.llm.byte_network import WIDEST, WINDOW_BYTES, ByteNetwork, train_network
 from freightlens.runtime import ship_with_tasks
 
@@ -107,6 +108,7 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
     Only the text counts, and all of it, however long. See ``LanguageModel.guess``.
     """
+    prefer_small_batches(documents.sparkSession)
     guessed = documents.select("doc_id", model.guess(F.col("text")).alias("guess"))
     return guessed.select("doc_id", "guess.*")
 
@@ -115,6 +117,7 @@ def keep_recognized(
     documents: DataFrame, model: LanguageModel, min_score: float = 0.5
 ) -> DataFrame:
     """The rows, with all their columns, for which one learned language has over ``min_score``."""
+    prefer_small_batches(documents.sparkSession)
     return documents.where(model.guess(F.col("text"))["score"] > min_score)
 
 

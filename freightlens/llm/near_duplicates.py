@@ -18,11 +18,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from freightlens.llm.arrays import Texts, binary_column, offsets_of, scramble, text_slices
+from freightlens.llm.batch_size import prefer_small_batches
 from freightlens.llm.components import connected_components
 from freightlens.llm.exchange import repeated_keys
+from freightlens.llm.expressions import identified_bytes
 from freightlens.llm.group_links import Matcher, Test, link_within_groups
 from freightlens.llm.minhash import MinHash
-from freightlens.llm.expressions import identified_bytes
 from freightlens.operators.frames import matching
 from freightlens.runtime import ship_with_tasks
 from freightlens.sources.staging import Staging
@@ -43,6 +44,7 @@ def near_duplicate_groups(
     result. ``block_size`` is how many documents of ordinary length a task compares at a time; it
     has no effect on the result.
     """
+    prefer_small_batches(documents.sparkSession)
     texts = identified_bytes(documents)
     with Staging(documents.sparkSession, "near-duplicates") as staging:
         signed = staging.scratch(_sign(texts, minhash))

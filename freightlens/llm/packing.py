@@ -20,8 +20,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from freightlens.llm.arrays import Texts, binary_column, ranges, run_bounds, whole_groups
-from freightlens.llm.tokenizing import FragmentTokenizer, require_byte_level
+from freightlens.llm.batch_size import prefer_small_batches
 from freightlens.llm.expressions import constant, identified_bytes
+from freightlens.llm.tokenizing import FragmentTokenizer, require_byte_level
 from freightlens.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -83,6 +84,7 @@ def pack_documents(
                 yield _pack_run(batch.slice(start, end - start), kept["tokenizer"], packing)
                 pa.default_memory_pool().release_unused()
 
+    prefer_small_batches(documents.sparkSession)
     runs = _ordered_runs(identified_bytes(documents), packing.run_bytes)
     return runs.mapInArrow(pack_runs, PIECE_SCHEMA)
 

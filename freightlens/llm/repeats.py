@@ -20,7 +20,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from freightlens.llm.arrays import Texts, scramble, text_slices
+from freightlens.llm.batch_size import prefer_small_batches
 from freightlens.llm.exchange import PACKED_SCHEMA, bucket_count, pack, repeated_keys, unpack
+from freightlens.llm.expressions import identified_bytes, text_or_empty
 from freightlens.llm.prefix_free import (
     SPAN,
     Parse,
@@ -29,7 +31,6 @@ from freightlens.llm.prefix_free import (
     settle_copies,
     single_suffixes,
 )
-from freightlens.llm.expressions import identified_bytes, text_or_empty
 from freightlens.runtime import ship_with_tasks
 from freightlens.sources.staging import Staging
 
@@ -53,6 +54,7 @@ def find_repeats(
     are one document, which is no repeat of itself. The suffixes at a phrase with more than
     ``hot_occurrences`` are dealt out one by one, which evens out the load and changes no result.
     """
+    prefer_small_batches(documents.sparkSession)
     parsing, texts = Parsing(min_bytes), identified_bytes(documents)
     total_bytes = texts.agg(F.sum(F.length("text"))).first()[0] or 0
 
