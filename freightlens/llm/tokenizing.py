@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from freightlens.llm.arrays import SPACE, Texts, binary_column, offsets_of
 from freightlens.runtime import ship_with_tasks
@@ -39,7 +40,10 @@ class FragmentTokenizer:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._forget()
+        self._token_bytes = _token_bytes(self._tokenizer)
+        self._known = pa.array([], pa.binary())
+        self._known_ids = pa.array([], pa.list_(pa.uint32()))
+        self._uses = np.empty(0, np.int32)
 
     def encode(self, texts: Texts) -> Tokens:
         cuts = _fragment_bounds(texts)
@@ -51,17 +55,20 @@ class FragmentTokenizer:
         text_ends = ids_before[np.searchsorted(cuts, texts.bounds[1:])]
         return Tokens(ids.values.to_numpy(), text_ends, ids_before[stops])
 
-    def _forget(self) -> None:
-        self._known = pa.array([], pa.binary())
-        self._known_ids = pa.array([], pa.list_(pa.uint32()))
+    def _forget_least_used(self) -> None:
+        kept = np.argsort(-self._uses, kind="stable")[: MAX_KNOWN_FRAGMENTS * 2 // 3]
+        self._known, self._known_ids = self._known.take(kept), self._known_ids.take(kept)
+        # Halving lets the fragments of later texts displace those of earlier ones.
+        self._uses = self._uses[kept] // 2
 
     def _ids_of(self, fragments: pa.Array) -> pa.Array:
         if len(self._known) > MAX_KNOWN_FRAGMENTS:
-            self._forget()
+            self._forget_least_used()
         # Arrow hashes the second argument, so the known fragments, which are many more, come first.
         asked = pc.index_in(self._known, fragments)
+        used = np.flatnonzero(asked.is_valid())
         places = np.full(len(fragments), -1)
-        places[asked.drop_null().to_numpy()] = np.flatnonzero(asked.is_valid())
+        places[asked.drop_null().to_numpy()] = used
         missing = np.flatnonzero(places < 0)
         places[missing] = len(self._known) + np.arange(len(missing))
         new = fragments.take(missing)
@@ -70,30 +77,49 @@ class FragmentTokenizer:
         learned = [self._tokenize(words[start : start + _FRAGMENTS_PER_CALL]) for start in starts]
         self._known = pa.concat_arrays([self._known, new])
         self._known_ids = pa.concat_arrays([self._known_ids, *learned])
+        self._uses = np.pad(self._uses, (0, len(missing)))
+        self._uses[places] += 1
         return self._known_ids.take(places)
 
     def _tokenize(self, words: list[str]) -> pa.Array:
-        encoded = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        offsets = offsets_of(np.bincount(encoded.word_ids, minlength=len(words)))
-        return pa.ListArray.from_arrays(offsets.astype(np.int32), np.array(encoded.ids, np.uint32))
+        (encoded,) = self._tokenizer.encode_batch_fast(
+            [words], is_pretokenized=True, add_special_tokens=False
+        )
+        ids = np.array(encoded.ids, np.uint32)
+        # The fast call does not say which word a token is from, but the tokens' lengths do.
+        word_bounds = offsets_of([len(word.encode()) for word in words])
+        offsets = offsets_of(self._token_bytes[ids]).searchsorted(word_bounds)
+        return pa.ListArray.from_arrays(offsets.astype(np.int32), ids)
 
 
 def require_byte_level(definition: str) -> None:
     """Fail unless cutting texts into fragments leaves this tokenizer's ids unchanged."""
     settings = json.loads(definition)
     splitter, added = settings["pre_tokenizer"] or {}, settings["added_tokens"]
+    model = settings["model"]
     markers = Texts(pa.array([token["content"] for token in added], pa.string()))
     if (
         settings["normalizer"]
         or splitter.get("type") != "ByteLevel"
         or splitter["add_prefix_space"]
         or not splitter.get("use_regex", True)
-        or any(token["rstrip"] or token["single_word"] for token in added)
+        or any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
+        or model.get("continuing_subword_prefix")
+        or model.get("end_of_word_suffix")
+        or not all(byte in model["vocab"] for byte in ByteLevel.alphabet())
         or len(_fragment_bounds(markers)) > len(markers.bounds)
     ):
         raise ValueError("Packing needs a plain byte-level BPE tokenizer")
 
 
+def _token_bytes(tokenizer: Tokenizer) -> np.ndarray:
+    """How many bytes of text each id stands for. The vocabulary has one character for each byte."""
+    lengths = {number: len(token) for token, number in tokenizer.get_vocab().items()}
+    for number, token in tokenizer.get_added_tokens_decoder().items():
+        lengths[number] = len(token.content.encode())
+    return np.bincount(list(lengths), list(lengths.values())).astype(np.int32)
+
+
 def _fragment_bounds(texts: Texts) -> np.ndarray:
     """Places that no token crosses: after a word, before its punctuation and after its line."""
     data = texts.data

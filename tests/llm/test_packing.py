@@ -14,7 +14,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from freightlens.llm import queries
+from freightlens.llm import queries, tokenizing
 from freightlens.llm.arrays import Texts
 from freightlens.llm.packing import Packing, assemble_sequences, best_cuts, pack_documents
 from freightlens.llm.tokenizing import FragmentTokenizer
@@ -47,6 +47,13 @@ def test_fragments_give_the_ids_of_the_whole_text(fragments, ids_of, texts):
     assert found == [ids_of(text) for text in texts]
 
 
+def test_forgetting_fragments_changes_no_ids(definition, ids_of, monkeypatch):
+    monkeypatch.setattr(tokenizing, "MAX_KNOWN_FRAGMENTS", 100)
+    rng, forgetful = random.Random(0), FragmentTokenizer(definition)
+    for text in (prose(rng, 300) for _ in range(10)):
+        assert forgetful.encode(Texts(pa.array([text]))).ids.tolist() == ids_of(text)
+
+
 @given(st.lists(st.tuples(st.integers(1, 20), st.sampled_from([0, 3, 30])), min_size=1))
 def test_the_queue_finds_the_cheapest_cuts(steps):
     places = [0, *accumulate(length for length, _ in steps)]
