@@ -7,8 +7,9 @@ here is Spark SQL, and judging a document takes no shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,8 +20,8 @@ from freightlens.llm.expressions import (
     text_or_empty,
     with_evaluated,
     words_among,
-    words_of,
 )
+from freightlens.sources.staging import Staging
 
 # Lower-case and caseless letters, white space, capitals, digits and the punctuation of prose.
 # A last class holds all other characters.
@@ -30,6 +31,8 @@ REPEAT_WINDOW = 3
 MAX_LANGUAGES = 1000
 FLOOD_SHARE = 1e-4
 
+# Per language: its common words, and their shares followed by that of all other words.
+_WordShares = dict[str | None, tuple[list[str], list[float]]]
 _REFERENCES = (
     "array<struct<lang: string, words: array<string>, "
     "word_shares: array<double>, class_shares: array<double>>>"
@@ -71,40 +74,8 @@ def fit_references(documents: DataFrame, common_words: int = 16) -> list[Referen
     Null is a language of its own, texts without words are ignored, and ties between words go to
     the one that sorts first. More than ``MAX_LANGUAGES`` languages are an error.
     """
-    texts = documents.select("lang", "text").where(F.col("text").rlike(SPACED_WORD))
-    # In whole thousandths, an exact median needs no more than 1,001 counters.
-    medians = [
-        F.median(F.ceil(1000.0 * F.col("classes")[number] / F.col("n_chars")))
-        for number in range(len(CHARACTER_CLASSES) + 1)
-    ]
-    by_language = _with_character_counts(texts).groupBy("lang").agg(F.array(*medians))
-    class_shares = {
-        lang: [median / (sum(typical) or 1) for median in typical]
-        for lang, typical in by_language.limit(MAX_LANGUAGES + 1).collect()
-    }
-    if len(class_shares) > MAX_LANGUAGES:
-        raise ValueError(f"More than {MAX_LANGUAGES} values of lang")
-
-    counts = (
-        _floods_once(documents.select("lang", "text"))
-        .select("lang", F.explode_outer(words_of(F.col("text"))).alias("word"))
-        .where(F.col("word").isNotNull())
-        .groupBy("lang", "word")
-        .count()
-    )
-    totals = counts.groupBy("lang").agg(F.lit(None).alias("word"), F.sum("count").alias("count"))
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
-    top = counts.withColumn("rank", rank).where(F.col("rank") <= common_words).drop("rank")
-    found = sorted(top.union(totals).collect(), key=lambda row: (-row["count"], row["word"] or ""))
-
-    references = []
-    for lang in sorted(class_shares, key=lambda lang: (lang is None, lang)):
-        total, *common = (row for row in found if row["lang"] == lang)
-        tally = [row["count"] for row in common]
-        word_shares = [count / total["count"] for count in (*tally, total["count"] - sum(tally))]
-        words = [row["word"] for row in common]
-        references.append(Reference(lang, words, word_shares, class_shares[lang]))
-    return references
+    words = _common_words(documents, common_words)
+    return _references(_with_character_counts(documents.select("lang", "text")), words)
 
 
 def judge_quality(
@@ -120,18 +91,76 @@ def judge_quality(
     A null or blank text has zero counts and null distances, and fails. Without references the base
     rules decide alone. Rows are judged one by one, whether or not their ids are null or repeated.
     """
+    vocabulary = {word for reference in references for word in reference.words}
+    return _verdicts(_measure(documents, vocabulary), references, rules)
+
+
+def fit_and_judge(
+    documents: DataFrame, rules: QualityRules = QualityRules(), common_words: int = 16
+) -> DataFrame:
+    """``judge_quality`` by the references of the same documents, which are measured only once."""
+    words = _common_words(documents, common_words)
+    vocabulary = {word for common, _ in words.values() for word in common}
+    with Staging(documents.sparkSession, "quality") as staging:
+        measures = staging.result(_measure(documents, vocabulary))
+    return _verdicts(measures, _references(measures, words), rules)
+
+
+def _common_words(documents: DataFrame, number: int) -> _WordShares:
+    counts = (
+        _floods_once(documents.select("lang", "text"))
+        .select("lang", F.explode_outer(_between_spaces(F.col("text"))).alias("word"))
+        .where(F.col("word") != "")
+        .groupBy("lang", "word")
+        .count()
+    )
+    totals = counts.groupBy("lang").agg(F.lit(None).alias("word"), F.sum("count").alias("count"))
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
+    top = counts.withColumn("rank", rank).where(F.col("rank") <= number).drop("rank")
+    found = top.union(totals).orderBy("lang", F.desc("count"), "word")
+
+    shares = {}
+    rows = found.limit(MAX_LANGUAGES * (number + 1) + 1).collect()
+    for lang, (total, *common) in groupby(rows, lambda row: row["lang"]):
+        tally = [row["count"] for row in common]
+        word_shares = [count / total["count"] for count in (*tally, total["count"] - sum(tally))]
+        shares[lang] = [row["word"] for row in common], word_shares
+    if len(shares) > MAX_LANGUAGES:
+        raise ValueError(f"More than {MAX_LANGUAGES} values of lang")
+    return shares
+
+
+def _references(counted: DataFrame, words: _WordShares) -> list[Reference]:
+    """Complete each language's ``words`` by the median class shares of its ``counted`` texts."""
+    # In whole thousandths, an exact median needs no more than 1,001 counters.
+    medians = [
+        F.median(F.ceil(1000.0 * F.col("classes")[number] / F.col("n_chars")))
+        for number in range(len(CHARACTER_CLASSES) + 1)
+    ]
+    worded = counted.where(F.col("n_chars") > F.col("classes")[1])
+    typical = worded.groupBy("lang").agg(F.array(*medians)).orderBy(F.asc_nulls_last("lang"))
+    return [
+        Reference(lang, *words[lang], [share / (sum(shares) or 1) for share in shares])
+        for lang, shares in typical.collect()
+    ]
+
+
+def _measure(documents: DataFrame, vocabulary: set[str]) -> DataFrame:
+    """Each row's counts, and as ``common`` those of its words that are in ``vocabulary``."""
     rows = documents.select("doc_id", "lang", text_or_empty().alias("text"))
+    words = F.array_remove(_between_spaces(F.col("text")), "")
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(SPACED_WORD))
-    vocabulary = {word for reference in references for word in reference.words}
-    rows = with_evaluated(_with_character_counts(rows), words=words_of(F.col("text")), lines=lines)
+    rows = with_evaluated(_with_character_counts(rows), words=words, lines=lines)
     rows = rows.select(
         *("doc_id", "lang", "words", "classes", "n_chars", "n_symbols"),
         F.size("words").cast("long").alias("n_words"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         words_among("words", vocabulary).alias("common"),
     )
-    rows = _with_repeated_words(rows)
+    return _with_repeated_words(rows)
+
 
+def _verdicts(rows: DataFrame, references: Sequence[Reference], rules: QualityRules) -> DataFrame:
     all_references = constant([asdict(reference) for reference in references], _REFERENCES)
     own_reference = F.filter(all_references, lambda reference: reference["lang"] == F.col("lang"))
 
@@ -169,6 +198,11 @@ def jensen_shannon(counts: Column, total: Column, shares: Column) -> Column:
     return F.greatest(summed / 2, F.lit(0.0))
 
 
+def _between_spaces(text: Column) -> Column:
+    """The words, and empty strings where white space repeats. One separator splits fastest."""
+    return F.split(F.regexp_replace(text, r"[\x09-\x0D]", " "), " ")
+
+
 def _floods_once(texts: DataFrame) -> DataFrame:
     """Keep one copy of each very frequent text, of which there are under ``1 / FLOOD_SHARE``."""
     copies = texts.groupBy(F.xxhash64("text")).count()
@@ -183,18 +217,21 @@ def _with_character_counts(rows: DataFrame) -> DataFrame:
     """Add ``n_chars``, ``n_symbols`` and the count of each character class as ``classes``.
 
     Classes are stripped off one by one, the most frequent first, so that later ones scan little.
+    Plain spaces are counted apart, which lets one match take the letters of many words.
     """
-    columns, remainders = rows.columns, ["text"]
-    for number, pattern in enumerate(CHARACTER_CLASSES):
-        rows = rows.withColumn(f"rest{number}", F.regexp_replace(remainders[-1], f"{pattern}+", ""))
-        remainders.append(f"rest{number}")
+    columns, remainders = rows.columns, [f"rest{n}" for n in range(len(CHARACTER_CLASSES))]
+    rows = rows.withColumn("unspaced", F.replace("text", F.lit(" ")))
+    for source, name, pattern in zip(["unspaced", *remainders], remainders, CHARACTER_CLASSES):
+        rows = rows.withColumn(name, F.regexp_replace(source, f"{pattern}+", ""))
+    spaces = F.octet_length("text") - F.octet_length("unspaced")
+    first, *later = (F.length(name) for name in remainders)
     rows = with_evaluated(
         rows,
-        left=F.array(*(F.length(name) for name in remainders), F.lit(0)),
+        left=F.array(F.length("text"), first + spaces, *later, F.lit(0)),
         n_symbols=F.regexp_count(remainders[-1], F.lit(SYMBOLS)).cast("long"),
     )
     left = F.col("left")
-    classes = F.array(*(left[k] - left[k + 1] for k in range(len(remainders))))
+    classes = F.array(*(left[k] - left[k + 1] for k in range(len(remainders) + 1)))
     return rows.select(*columns, "n_symbols", left[0].alias("n_chars"), classes.alias("classes"))
 
 
@@ -208,15 +245,15 @@ def _with_repeated_words(rows: DataFrame) -> DataFrame:
     def window(place: Column) -> list[Column]:
         return [F.get("words", place + shift) for shift in range(REPEAT_WINDOW)]
 
-    def with_twin(array: str, key) -> Column:
-        def has_twin(item: Column, index: Column) -> Column:
-            before, after = F.get(array, index - 1), F.get(array, index + 1)
-            return (key(item) == key(before)) | (key(item) == key(after))
+    def with_twin(array: str, alike: Callable[[Column, Column], Column]) -> Column:
+        def members(pairs: Column) -> Column:
+            return F.concat(pairs["0"], pairs["1"])
 
-        return F.filter(array, has_twin)
+        pairs = F.filter(_windows(array, 2), lambda pair: alike(pair["0"], pair["1"]))
+        return F.transform(F.array(pairs), members)[0]
 
-    def tagged(_: Column, place: Column) -> Column:
-        return F.shiftleft(F.xxhash64(*window(place)), 32).bitwiseOR(place)
+    def tagged(words: Column, place: Column) -> Column:
+        return F.shiftleft(F.xxhash64(words), 32).bitwiseOR(place)
 
     def spelled(tag: Column) -> Column:
         place = tag.bitwiseAND(0x7FFFFFFF).cast("int")
@@ -225,16 +262,24 @@ def _with_repeated_words(rows: DataFrame) -> DataFrame:
     def newly_covered(place: Column, index: Column) -> Column:
         return F.least(place - F.get("places", index - 1), F.lit(REPEAT_WINDOW))
 
-    firsts = F.slice("words", 1, F.greatest(F.size("words") - REPEAT_WINDOW + 1, F.lit(0)))
-    rows = with_evaluated(rows, tags=F.sort_array(F.transform(firsts, tagged)))
-    suspects = with_twin("tags", lambda tag: F.shiftright(tag, 32))
-    rows = with_evaluated(rows, suspects=F.sort_array(F.transform(suspects, spelled)))
-    repeats = with_twin("suspects", lambda suspect: suspect["text"])
+    tags = F.transform(_windows("words", REPEAT_WINDOW), tagged)
+    rows = with_evaluated(rows, tags=F.sort_array(tags))
+    suspects = with_twin("tags", lambda a, b: F.shiftright(a.bitwiseXOR(b), 32) == 0)
+    suspects = F.transform(F.array_distinct(suspects), spelled)
+    rows = with_evaluated(rows, suspects=F.sort_array(suspects))
+    # A place between two twins is listed twice, and covers nothing new the second time.
+    repeats = with_twin("suspects", lambda a, b: a["text"] == b["text"])
     rows = with_evaluated(rows.drop("words", "tags"), places=F.sort_array(repeats["place"]))
     covered = F.aggregate(F.transform("places", newly_covered), F.lit(0), lambda a, b: a + b)
     return with_evaluated(rows, n_repeat_words=covered.cast("long")).drop("suspects", "places")
 
 
+def _windows(array: str, width: int) -> Column:
+    """Every ``width`` consecutive elements, as a struct whose fields are numbered from 0."""
+    count = F.greatest(F.size(array) - width + 1, F.lit(0))
+    return F.arrays_zip(*(F.slice(array, 1 + shift, count) for shift in range(width)))
+
+
 def _fit(reference: Column, rules: QualityRules) -> Column:
     """Both distances to a reference, and ``excess``: the greater one as a share of its limit."""
     common, n_words, n_chars = F.col("common"), F.col("n_words"), F.col("n_chars")

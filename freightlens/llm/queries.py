@@ -17,7 +17,7 @@ from freightlens.llm.mixing import Mix, Recipe, mix_sources
 from freightlens.llm.near_duplicates import near_duplicate_groups
 from freightlens.llm.neighbours import nearest_neighbours
 from freightlens.llm.packing import pack_documents
-from freightlens.llm.quality import fit_references, judge_quality
+from freightlens.llm.quality import fit_and_judge
 from freightlens.llm.repeats import cut_repeats
 from freightlens.llm.toxicity import score_toxicity
 from freightlens.sources.tables import table_path
@@ -72,8 +72,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's measures of quality, and whether it reads like prose of the corpus."""
-    documents = _read(spark, data_dir, "documents")
-    return judge_quality(documents, fit_references(documents))
+    return fit_and_judge(_read(spark, data_dir, "documents"))
 
 
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from freightlens.llm import queries
-from freightlens.llm.quality import fit_references, jensen_shannon, judge_quality
+from freightlens.llm.quality import fit_and_judge, fit_references, jensen_shannon, judge_quality
 from tests.comparison import assert_matches_sql
 from tests.llm.corpus import ODD_TEXTS, SYLLABLES, by_id, documents, prose
 
@@ -86,6 +86,13 @@ def test_without_references_the_base_rules_decide_row_by_row(spark):
     assert sorted(row.kept for row in judge_quality(rows, []).collect()) == [False, True, True]
 
 
+def test_measuring_once_gives_the_verdicts_of_fitting_and_judging_apart(spark):
+    rng = random.Random(4)
+    rows = [{"text": prose(rng, 100, lang), "lang": lang} for lang in [*SYLLABLES] * 5]
+    rows = documents(spark, [*rows, *ODD_TEXTS])
+    assert by_id(fit_and_judge(rows)) == by_id(judge_quality(rows, fit_references(rows)))
+
+
 def test_judging_needs_no_python_and_no_shuffle_even_under_a_filter(
     spark, tiny_dir, references, capsys
 ):
