@@ -146,7 +146,7 @@ def _references(counted: DataFrame, words: _WordShares) -> list[Reference]:
 
 
 def _measure(documents: DataFrame, vocabulary: set[str]) -> DataFrame:
-    """Each row's counts, and as ``common`` those of its words that are in ``vocabulary``."""
+    """Each row's counts, and as ``common`` its words in ``vocabulary``, each between spaces."""
     rows = documents.select("doc_id", "lang", text_or_empty().alias("text"))
     words = F.array_remove(_between_spaces(F.col("text")), "")
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(SPACED_WORD))
@@ -155,7 +155,7 @@ def _measure(documents: DataFrame, vocabulary: set[str]) -> DataFrame:
         *("doc_id", "lang", "words", "classes", "n_chars", "n_symbols"),
         F.size("words").cast("long").alias("n_words"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
-        words_among("words", vocabulary).alias("common"),
+        _spaced(F.array_join(words_among("words", vocabulary), "  ")).alias("common"),
     )
     return _with_repeated_words(rows)
 
@@ -203,6 +203,10 @@ def _between_spaces(text: Column) -> Column:
     return F.split(F.regexp_replace(text, r"[\x09-\x0D]", " "), " ")
 
 
+def _spaced(text: Column) -> Column:
+    return F.concat(F.lit(" "), text, F.lit(" "))
+
+
 def _floods_once(texts: DataFrame) -> DataFrame:
     """Keep one copy of each very frequent text, of which there are under ``1 / FLOOD_SHARE``."""
     copies = texts.groupBy(F.xxhash64("text")).count()
@@ -238,8 +242,9 @@ def _with_character_counts(rows: DataFrame) -> DataFrame:
 def _with_repeated_words(rows: DataFrame) -> DataFrame:
     """Replace ``words`` by ``n_repeat_words``: the words in windows that occur twice or more.
 
-    Sorting numbers that hold a window's hash above its place finds the suspects cheaply. Only they
-    are then sorted by their words, which makes the count exact.
+    If all windows differ in their hashes, there is no repeat. Otherwise, sorting numbers that hold
+    a window's hash above its place finds the suspects cheaply. Only they are then sorted by their
+    words, which makes the count exact.
     """
 
     def window(place: Column) -> list[Column]:
@@ -252,8 +257,8 @@ def _with_repeated_words(rows: DataFrame) -> DataFrame:
         pairs = F.filter(_windows(array, 2), lambda pair: alike(pair["0"], pair["1"]))
         return F.transform(F.array(pairs), members)[0]
 
-    def tagged(words: Column, place: Column) -> Column:
-        return F.shiftleft(F.xxhash64(words), 32).bitwiseOR(place)
+    def tagged(hashed: Column, place: Column) -> Column:
+        return F.shiftleft(hashed, 32).bitwiseOR(place)
 
     def spelled(tag: Column) -> Column:
         place = tag.bitwiseAND(0x7FFFFFFF).cast("int")
@@ -262,8 +267,11 @@ def _with_repeated_words(rows: DataFrame) -> DataFrame:
     def newly_covered(place: Column, index: Column) -> Column:
         return F.least(place - F.get("places", index - 1), F.lit(REPEAT_WINDOW))
 
-    tags = F.transform(_windows("words", REPEAT_WINDOW), tagged)
-    rows = with_evaluated(rows, tags=F.sort_array(tags))
+    hashes = F.transform(_windows("words", REPEAT_WINDOW), lambda words: F.xxhash64(words))
+    rows = with_evaluated(rows, hashes=hashes)
+    all_differ = F.size(F.array_distinct("hashes")) == F.size("hashes")
+    tags = F.when(all_differ, F.array()).otherwise(F.sort_array(F.transform("hashes", tagged)))
+    rows = with_evaluated(rows, tags=tags).drop("hashes")
     suspects = with_twin("tags", lambda a, b: F.shiftright(a.bitwiseXOR(b), 32) == 0)
     suspects = F.transform(F.array_distinct(suspects), spelled)
     rows = with_evaluated(rows, suspects=F.sort_array(suspects))
@@ -283,9 +291,10 @@ def _windows(array: str, width: int) -> Column:
 def _fit(reference: Column, rules: QualityRules) -> Column:
     """Both distances to a reference, and ``excess``: the greater one as a share of its limit."""
     common, n_words, n_chars = F.col("common"), F.col("n_words"), F.col("n_chars")
-    counts = F.transform(
-        reference["words"], lambda word: F.size(common) - F.size(F.array_remove(common, word))
-    )
+
+    def occurrences(word: Column) -> Column:
+        removed = F.octet_length(common) - F.octet_length(F.replace(common, _spaced(word)))
+        return (removed / (F.octet_length(word) + 2)).cast("int")
 
     def divergences(counts: Column) -> Column:
         others = F.aggregate(counts, n_words.cast("int"), lambda rest, count: rest - count)
@@ -308,5 +317,6 @@ def _fit(reference: Column, rules: QualityRules) -> Column:
             reference["lang"].alias("reference_lang"),
         )
 
+    counts = F.transform(reference["words"], occurrences)
     # Arrays of one element hand each intermediate value on, so that it is computed once.
     return F.transform(F.transform(F.array(counts), divergences), verdict)[0]
