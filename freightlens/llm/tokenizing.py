@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 from typing import NamedTuple
 
 import numpy as np
@@ -19,6 +20,8 @@ ship_with_tasks(__name__)
 MAX_KNOWN_FRAGMENTS = 750_000
 _FRAGMENTS_PER_CALL = 500
 _LINE_FEED = 0x0A
+_PLAIN_WORD = "^ ?[A-Za-z]*$"
+_SPACE_IN_VOCABULARY = "Ġ"
 
 
 class Tokens(NamedTuple):
@@ -70,17 +73,31 @@ class FragmentTokenizer:
         places = np.full(len(fragments), -1)
         places[asked.drop_null().to_numpy()] = used
         missing = np.flatnonzero(places < 0)
-        places[missing] = len(self._known) + np.arange(len(missing))
-        new = fragments.take(missing)
-        words = [fragment.decode(errors="replace") for fragment in new.to_numpy(False)]
+        plain = pc.match_substring_regex(fragments.take(missing), _PLAIN_WORD).to_numpy(False)
+        others = fragments.take(missing[~plain]).to_numpy(False)
+        words = [fragment.decode(errors="replace") for fragment in others]
         starts = range(0, len(words), _FRAGMENTS_PER_CALL)
-        learned = [self._tokenize(words[start : start + _FRAGMENTS_PER_CALL]) for start in starts]
-        self._known = pa.concat_arrays([self._known, new])
+        learned = [self._tokenize_plain(fragments.take(missing[plain]))]
+        learned += [self._tokenize(words[start : start + _FRAGMENTS_PER_CALL]) for start in starts]
+
+        missing = np.append(missing[plain], missing[~plain])
+        places[missing] = len(self._known) + np.arange(len(missing))
+        self._known = pa.concat_arrays([self._known, fragments.take(missing)])
         self._known_ids = pa.concat_arrays([self._known_ids, *learned])
         self._uses = np.pad(self._uses, (0, len(missing)))
         self._uses[places] += 1
         return self._known_ids.take(places)
 
+    def _tokenize_plain(self, words: pa.Array) -> pa.Array:
+        """The pattern never splits a plain word, so it can go straight to the merges."""
+        spelled = pc.replace_substring(words.cast(pa.string()), " ", _SPACE_IN_VOCABULARY)
+        merge = self._tokenizer.model.tokenize
+        ids, offsets = [], [0]
+        for word in spelled.to_numpy(False):
+            ids += [token.id for token in merge(word)]
+            offsets.append(len(ids))
+        return pa.ListArray.from_arrays(np.array(offsets, np.int32), np.array(ids, np.uint32))
+
     def _tokenize(self, words: list[str]) -> pa.Array:
         (encoded,) = self._tokenizer.encode_batch_fast(
             [words], is_pretokenized=True, add_special_tokens=False
@@ -104,6 +121,7 @@ def require_byte_level(definition: str) -> None:
         or splitter["add_prefix_space"]
         or not splitter.get("use_regex", True)
         or any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
+        or any(re.fullmatch(_PLAIN_WORD, token["content"]) for token in added)
         or model.get("continuing_subword_prefix")
         or model.get("end_of_word_suffix")
         or not all(byte in model["vocab"] for byte in ByteLevel.alphabet())
