@@ -26,6 +26,7 @@ from freightlens.operators.grain import (
 
 #: What each dimension adds to ``rollup_level`` when it is summed over.
 ROLLUP_BITS = {"order_month": 4, "state": 2, "category": 1}
+_BUYER_MARKS = [f"stands_for_buyer_{level}" for level in range(2 ** len(ROLLUP_BITS))]
 
 
 def order_facts(
@@ -120,9 +121,9 @@ def demand_rollup(
     """Exact orders, buyers and revenue by month, state and category, with every subtotal.
 
     A cube with two distinct counts would shuffle each row 24 times. Instead, one category of each
-    order is marked to stand for the order, which makes order counts additive. The rows are then
-    reduced and placed by buyer, and only after that expanded to the eight levels, so buyers are
-    told apart without another shuffle.
+    order is marked to stand for the order, and one row of each buyer to stand for the buyer in
+    each subtotal. That makes both counts additive, so only the totals per month, state and
+    category are expanded to the eight levels, however many buyers there are.
     """
     unique_items = distinct_items(items, "product_id", "price")
     lines = items_per_order(
@@ -140,23 +141,49 @@ def demand_rollup(
             F.count_if("stands_for_order").alias("orders"),
             F.sum("price_sum").alias("revenue"),
         )
-        .repartition("customer_unique_id")
+    )
+    cells = (
+        _with_buyer_marks(purchases)
+        .groupBy(*ROLLUP_BITS)
+        .agg(
+            *(F.sum(name).alias(name) for name in ("orders_in_category", "orders", "revenue")),
+            F.array(*map(F.count_if, _BUYER_MARKS)).alias("buyers_by_level"),
+        )
     )
 
     def keeps(dimension: str) -> Column:
         return F.col("rollup_level").bitwiseAND(ROLLUP_BITS[dimension]) == 0
 
-    levels = list(range(2 ** len(ROLLUP_BITS)))
     order_count = F.when(keeps("category"), F.col("orders_in_category")).otherwise(F.col("orders"))
     return (
-        purchases.withColumn("rollup_level", F.explode(F.lit(levels)))
+        cells.select("*", F.posexplode("buyers_by_level").alias("rollup_level", "buyers"))
         .withColumns({name: F.when(keeps(name), F.col(name)) for name in ROLLUP_BITS})
-        .groupBy("customer_unique_id", "rollup_level", *ROLLUP_BITS)
-        .agg(F.sum(order_count).alias("orders"), F.sum("revenue").alias("revenue"))
         .groupBy("rollup_level", *ROLLUP_BITS)
         .agg(
-            F.sum("orders").alias("total_orders"),
-            F.count("customer_unique_id").alias("unique_customers"),
+            F.sum(order_count).alias("total_orders"),
+            F.sum("buyers").alias("unique_customers"),
             F.sum("revenue").alias("total_revenue"),
         )
     )
+
+
+def _with_buyer_marks(purchases: DataFrame) -> DataFrame:
+    """Add a mark per rollup level: whether the row is its buyer's first in that level's subtotal.
+
+    One sort serves every level that keeps only its leading dimensions, so the three rotations of
+    the dimensions serve all eight. A buyer has at most one row per month, state and category.
+    """
+    buyer, dimensions = F.col("customer_unique_id"), list(ROLLUP_BITS)
+    for start in range(len(dimensions)):
+        rotation = dimensions[start:] + dimensions[:start]
+        in_order = Window.partitionBy(buyer).orderBy(*rotation)
+        level, is_first = sum(ROLLUP_BITS.values()), F.row_number().over(in_order) == 1
+        firsts = {level: is_first}
+        for name in rotation:
+            level -= ROLLUP_BITS[name]
+            is_first |= ~F.col(name).eqNullSafe(F.lag(name).over(in_order))
+            firsts[level] = is_first
+        purchases = purchases.withColumns(
+            {_BUYER_MARKS[level]: buyer.isNotNull() & first for level, first in firsts.items()}
+        )
+    return purchases

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import tempfile
+from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
 from pathlib import Path
@@ -34,6 +35,15 @@ class TaskLog:
     def most_rows_shuffled_to_a_task(self) -> int:
         return max(self._per_task("Shuffle Read Metrics", "Total Records Read"))
 
+    @property
+    def most_rows_from_an_operator(self) -> int:
+        rows = Counter()
+        for task in (e["Task Info"] for e in self.events if "Task Metrics" in e):
+            for metric in task["Accumulables"]:
+                if metric["Name"] == "number of output rows":
+                    rows[metric["ID"]] += int(metric["Update"])
+        return max(rows.values())
+
     @property
     def final_plans(self) -> list[str]:
         """For each query, the operators that ran in the end, one per line."""

@@ -108,6 +108,21 @@ def test_hot_and_null_references_are_split_when_constraints_are_enforced(
     assert "".join(log.final_plans).count("skew=true") == 2
 
 
+def test_subtotals_do_not_multiply_the_rows_of_buyers(spark, tmp_path):
+    buyers = range(2_000)
+    tables = {
+        ORDERS: [order(f"o{n}", "delivered", "2018-01-01", customer=f"c{n}") for n in buyers],
+        ITEMS: [item(f"o{n}", product="p", price=1) for n in buyers],
+        CUSTOMERS: [{"customer_id": f"c{n}", "customer_unique_id": f"u{n}"} for n in buyers],
+        PRODUCTS: [{"product_id": "p"}],
+    }
+    data_dir = write_tables(tmp_path, tables)
+    with logged_tasks(spark, tmp_path) as log:
+        report = named_queries()["demand_rollup"](spark, data_dir).collect()
+    assert [row.unique_customers for row in report] == [len(buyers)] * 8
+    assert log.most_rows_from_an_operator == len(buyers)
+
+
 def history(spark, folder, days):
     """Twenty orders a day up to 2018-06-30, each with an item and an update."""
     dates = [(date(2018, 6, 30) - timedelta(n // 20)).isoformat() for n in range(20 * days)]
