@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from freightlens.functions.bands import first_match
+from freightlens.runtime import session_settings
 from freightlens.sources.schemas import (
     AMOUNT,
     CSV_RECORDS,
@@ -24,10 +25,18 @@ from freightlens.sources.schemas import (
     TIME,
     TableSpec,
 )
+from freightlens.sources.staging import Staging
 
 HEADER_RECORD_NO = 0
 FILE = ("source_table", "file_name")
-ACCEPTED, REJECTED, SKIPPED = "accepted", "rejected", "skipped"
+ACCEPTED, REJECTED, SKIPPED = OUTCOMES = "accepted", "rejected", "skipped"
+
+# Spark sorts a task's records by folder as soon as its open files reach this limit, so the limit
+# lies above the number of folders. Each open file buffers one row group, which is kept small.
+_WRITE_WITHOUT_SORTING = {
+    "spark.sql.maxConcurrentOutputFileWriters": str(len(SOURCE_TABLES) * len(OUTCOMES) + 1),
+    "parquet.block.size": str(8 * 2**20),
+}
 
 #: A record that could not be loaded, and why.
 REJECTED_SCHEMA = (
@@ -125,12 +134,14 @@ def diagnose(
 def stage_records(diagnosed: DataFrame, staging: Staging, keep_text: bool = False) -> DataFrame:
     """Store diagnosed records by table and outcome, so that each reader finds only its own share.
 
-    Accepted records lose their text, unless a later check may still have to quarantine them.
+    Accepted records lose their text, unless a later check may still have to quarantine them. A task
+    writes each record as it is parsed, so its memory does not grow with the number of its records.
     """
     if not keep_text:
         rejected_text = F.when(F.col("outcome") == REJECTED, F.col("record_text"))
         diagnosed = diagnosed.withColumn("record_text", rejected_text)
-    return staging.scratch(diagnosed, "source_table", "outcome").select(*diagnosed.columns)
+    with session_settings(diagnosed.sparkSession, _WRITE_WITHOUT_SORTING):
+        return staging.scratch(diagnosed, "source_table", "outcome").select(*diagnosed.columns)
 
 
 def typed_records(diagnosed: DataFrame, spec: TableSpec) -> DataFrame:

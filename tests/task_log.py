@@ -44,6 +44,12 @@ class TaskLog:
                     rows[metric["ID"]] += int(metric["Update"])
         return max(rows.values())
 
+    @property
+    def most_memory_of_a_task(self) -> int:
+        """The bytes that it took for sorting and hashing."""
+        tasks = [e["Task Metrics"] for e in self.events if "Task Metrics" in e]
+        return max(task["Peak On Heap Execution Memory"] for task in tasks)
+
     @property
     def final_plans(self) -> list[str]:
         """For each query, the operators that ran in the end, one per line."""

@@ -11,14 +11,17 @@ from freightlens.plans import load
 from freightlens.plans.incremental import CategoryDailyMart, OrderStore
 from freightlens.queries.catalog import named_queries
 from freightlens.sources import lookup
+from freightlens.sources.csv_records import diagnose, stage_records
 from freightlens.sources.schemas import (
     CATEGORIES,
+    CSV_RECORDS,
     CUSTOMERS,
     ITEMS,
     ORDER_UPDATES,
     ORDERS,
     PRODUCTS,
     SELLERS,
+    SOURCE_TABLES,
 )
 from freightlens.sources.staging import Staging
 from freightlens.sources.versioned import VersionedTable
@@ -215,3 +218,22 @@ def test_a_load_parses_its_records_once(spark, tiny_dir, tmp_path, job):
     with logged_tasks(spark, tmp_path) as log:
         job(Tables(spark, tiny_dir).csv_records, str(tmp_path / "tables"))
     assert "".join(log.final_plans).count("regexp_extract_all") == 1
+
+
+def test_a_task_stages_records_of_every_table_and_outcome_without_holding_them(spark, tmp_path):
+    # Made up for the test: each file has a header, a record of empty fields and a corrupted one.
+    records = [
+        {"source_table": name, "file_name": f"f{file}", "record_no": number, "record_text": text}
+        for file in range(5)
+        for name, spec in SOURCE_TABLES.items()
+        for number, text in enumerate(["header", "," * (len(spec.columns) - 1), '"'])
+    ]
+    diagnosed = diagnose(Tables(spark, write_tables(tmp_path, {CSV_RECORDS: records})).csv_records)
+    settings = spark.conf.getAll
+    with Staging(spark, "records") as staging:
+        with logged_tasks(spark, tmp_path) as log:
+            staged = stage_records(diagnosed, staging)
+        shares = staged.groupBy("source_table", "outcome").count().collect()
+    assert [share["count"] for share in shares] == [5] * 27
+    assert log.most_memory_of_a_task == 0
+    assert spark.conf.getAll == settings
