@@ -2,6 +2,7 @@
 
 import csv
 import random
+import re
 from collections import Counter, defaultdict
 
 import pytest
@@ -17,6 +18,7 @@ from freightlens.sources.warehouse import Warehouse
 from tests import csv_by_hand
 from tests.builders import review, rows_of, table
 from tests.comparison import assert_same_rows
+from tests.task_log import logged_tasks
 
 # Made up for the tests: texts that CSV writers and readers tend to get wrong.
 AWKWARD_TEXTS = [
@@ -169,6 +171,18 @@ def test_files_load_with_either_header_and_bad_records_are_set_aside(reader, del
     assert sorted(rejected) == [("o2,one,card,1,1",), ("o3,1",)]
 
 
+def test_files_load_without_sorting_their_parsed_records(spark, delivery, tmp_path):
+    # Made up for the test: a plain record, one of two lines and a corrupted one.
+    with (delivery / "myshop_sellers_dataset.csv").open("a") as file:
+        file.write('s,1,x,SP\nt,2,"two\nlines",RJ\nu,3\n')
+    with logged_tasks(spark, tmp_path) as log:
+        report = load.load_files(str(delivery), Warehouse(spark, str(tmp_path / "warehouse")))
+
+    assert rows_of(report.where("row_count > 0")) == [("sellers", 2, 1, 0)]
+    (staging,) = [plan for plan in log.final_plans if " AS outcome" in plan]
+    assert not re.search(r"^Sort \[.*outcome", staging, re.MULTILINE)
+
+
 def test_constraints_on_files_keep_the_first_record_of_a_key(spark, delivery, tmp_path):
     # Made up for the test: repeated keys, an orphan and a corrupted record.
     header = "seller_id,seller_zip_code,seller_city,seller_state\n"
