@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from freightlens.operators.frames import join_groups
+from freightlens.operators.frames import fits_broadcast, join_groups
 from freightlens.sources.csv_records import FILE, tables_in
 from freightlens.sources.staging import Staging
 
@@ -20,20 +20,21 @@ from freightlens.sources.staging import Staging
 MAX_RECORD_LINES = 100_000
 #: The lines of a file that one task puts in order. This has no effect on the records.
 LINES_PER_ZONE = 1_000_000
+#: The lines of a file that look up their records in one row. This has no effect on them either.
+LINES_PER_PAGE = 4_096
 
 
 def join_lines(lines: DataFrame, staging: Staging) -> DataFrame:
     """Each ``record_text`` with its file, its first line as ``record_no``, and its ``n_lines``."""
-    each_line = F.explode(F.sequence("record_no", "last_line")).alias("line_no")
-    members = staging.scratch(_multiline_records(lines).select(*FILE, "record_no", each_line))
+    pages = staging.scratch(_pages(_multiline_records(lines)))
     # The lines of tables without such records need not meet the join.
-    concerned = F.col("source_table").isin(tables_in(members))
+    concerned = F.col("source_table").isin(tables_in(pages))
     lines = lines.select(*FILE, "line_no", "line")
 
     def single(alone: DataFrame) -> DataFrame:
         return alone.select(*FILE, "line_no", "line", F.lit(1).cast("long"))
 
-    placed = join_groups(lines.where(concerned), members, [*FILE, "line_no"], "left")
+    placed = _with_record_no(lines.where(concerned), pages)
     in_order = F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"]
     return (
         placed.where(F.col("record_no").isNotNull())
@@ -49,6 +50,52 @@ def without_line_end(text: Column) -> Column:
     return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
 
 
+def _with_record_no(lines: DataFrame, pages: DataFrame) -> DataFrame:
+    """Add the first line of each line's record as ``record_no``; null for a line that is alone."""
+    # Spark would go by the size of the compressed files, and a broadcast table cannot spill.
+    pages = F.broadcast(pages) if fits_broadcast(pages) else pages.hint("merge")
+    line_no = F.col("line_no")
+    return (
+        join_groups(lines.withColumn("page", _page_of(line_no)), pages, [*FILE, "page"], "left")
+        .withColumn("record_no", line_no - F.try_element_at("lines_before", _place_of(line_no)))
+        .select(*lines.columns, "record_no")
+    )
+
+
+def _pages(records: DataFrame) -> DataFrame:
+    """One row per ``page`` of a file that has lines of the ``records``, named by its first line.
+
+    ``lines_before`` maps the place of each such line on the page to the number of earlier lines in
+    its record. That takes eight bytes a line, where a row per line would repeat the file's path.
+    """
+    first, last, page = F.col("record_no"), F.col("last_line"), F.col("page")
+
+    def entries(record: Column) -> Column:
+        start = F.greatest(record.record_no, page)
+        end = F.least(record.last_line, page + LINES_PER_PAGE - 1)
+        return F.transform(
+            F.sequence(start, end),
+            lambda line_no: F.struct(_place_of(line_no), (line_no - record.record_no).cast("int")),
+        )
+
+    each_page = F.explode(F.sequence(_page_of(first), _page_of(last), F.lit(LINES_PER_PAGE)))
+    lines_before = F.map_from_entries(F.flatten(F.transform("records", entries)))
+    return (
+        records.withColumn("page", each_page)
+        .groupBy(*FILE, "page")
+        .agg(F.collect_list(F.struct(first, last)).alias("records"))
+        .select(*FILE, "page", lines_before.alias("lines_before"))
+    )
+
+
+def _page_of(line_no: Column) -> Column:
+    return line_no - _place_of(line_no)
+
+
+def _place_of(line_no: Column) -> Column:
+    return F.pmod(line_no, LINES_PER_PAGE).cast("int")
+
+
 def _multiline_records(lines: DataFrame) -> DataFrame:
     """The first line (``record_no``) and ``last_line`` of every record with several lines.
 

@@ -50,6 +50,12 @@ class TaskLog:
         tasks = [e["Task Metrics"] for e in self.events if "Task Metrics" in e]
         return max(task["Peak On Heap Execution Memory"] for task in tasks)
 
+    @property
+    def most_memory_with_broadcasts(self) -> int:
+        """The bytes that a task's operators held, with the broadcast tables of its joins."""
+        tasks = [e["Task Metrics"] for e in self.events if "Task Metrics" in e]
+        return max(task["Peak Execution Memory"] for task in tasks)
+
     @property
     def final_plans(self) -> list[str]:
         """For each query, the operators that ran in the end, one per line."""

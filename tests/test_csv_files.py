@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from freightlens import Tables
+from freightlens.operators import frames
 from freightlens.plans import load
 from freightlens.queries.exports import reviews_csv_round_trip
 from freightlens.sources import csv_files, csv_splitting
@@ -95,6 +96,45 @@ def test_records_are_the_same_wherever_a_file_is_cut(
     ]
 
 
+def joined_lines(spark, path):
+    """A file's numbered records, and what the tasks did to join its lines."""
+    with Staging(spark, "lines") as staging:
+        lines = lines_of_files(spark, {"any": [str(path)]}, staging)
+        with logged_tasks(spark, path.parent) as log:
+            records = rows_of(csv_splitting.join_lines(lines, staging), "record_no", "record_text")
+    return sorted(records), log
+
+
+def test_the_memory_of_a_task_does_not_follow_the_lines_in_quoted_fields(spark, tmp_path):
+    memory = []
+    for length in (30, 3_000):
+        # Made up for the test: a hundred records of that many lines.
+        record, path = '1,"' + "text\n" * (length - 1) + '"', tmp_path / f"{length}.csv"
+        path.write_text(f"{record}\n" * 100)
+        records, log = joined_lines(spark, path)
+        assert records == [(number * length, record) for number in range(100)]
+        memory.append(log.most_memory_with_broadcasts)
+    assert memory[1] < 1.2 * memory[0]
+
+
+@pytest.mark.parametrize("page_lines", [1, 5])
+@pytest.mark.parametrize("fits", [True, False])
+def test_records_cross_pages_which_are_broadcast_only_if_they_fit(
+    spark, tmp_path, monkeypatch, page_lines, fits
+):
+    monkeypatch.setattr(csv_splitting, "LINES_PER_PAGE", page_lines)
+    if not fits:
+        monkeypatch.setattr(frames, "MAX_BROADCAST_BYTES", 100)
+    # Made up for the test: records of one to fifteen lines, between plain and corrupted ones.
+    text = "".join(f'{n},"' + f"line {n}\n" * n + '"\nplain,x\n12" pizza,x\n' for n in range(15))
+    (tmp_path / "file.csv").write_text(text)
+    records, log = joined_lines(spark, tmp_path / "file.csv")
+
+    assert records == list(csv_by_hand.records_of(text, csv_splitting.MAX_RECORD_LINES))
+    joins = re.findall(r"^(\w+Join) .*\bpage#", log.final_plans[-1], re.MULTILINE)
+    assert set(joins) == {"BroadcastHashJoin" if fits else "SortMergeJoin"}
+
+
 def test_a_standard_reader_accepts_the_files(spark, tmp_path):
     csv_files.write_csv(awkward_reviews(spark), str(tmp_path / "reviews"))
     csv.field_size_limit(10**6)
